@@ -21,10 +21,11 @@ from tallykit.operators.records import latest_versions
 
 
 class VersionedTable:
-    """A table keyed by ``key`` whose rows are replaced by later ``version`` values."""
+    """A table keyed by ``key`` (one column or several) whose rows are replaced by later ``version`` values."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str, version: str, load_col: str):
-        self.spark, self.path, self.key, self.version, self.load_col = spark, path, key, version, load_col
+    def __init__(self, spark: SparkSession, path: str, key, version: str, load_col: str):
+        self.spark, self.path, self.version, self.load_col = spark, path, version, load_col
+        self.keys = [key] if isinstance(key, str) else list(key)
         self.changes_path = f"{path}/changes"
         self.commits_path = f"{path}/_commits"
 
@@ -36,14 +37,17 @@ class VersionedTable:
             return []
         return sorted(r["load"] for r in rows)
 
-    def merge(self, loads: DataFrame) -> None:
-        """Merge rows of one or more loads (tagged by the load column) and commit each load."""
+    def merge(self, loads: DataFrame, ids: list | None = None) -> None:
+        """Merge rows of one or more loads (tagged by the load column) and commit each load.
+
+        ``ids`` names the loads the rows belong to, when the caller knows them.
+        """
         load_col = self.load_col
-        ids = [r[0] for r in loads.select(load_col).distinct().collect()]
+        if ids is None:
+            ids = [r[0] for r in loads.select(load_col).distinct().collect()]
         if not ids:
             return
-        reduced = latest_versions(loads.withColumn("__merge_key", F.struct(load_col, self.key)),
-                                  "__merge_key", self.version).drop("__merge_key")
+        reduced = latest_versions(loads, [load_col, *self.keys], self.version)
         (reduced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .partitionBy(self.load_col).parquet(self.changes_path))
         commits = self.spark.createDataFrame([(i,) for i in sorted(ids)], ["load"])
@@ -64,7 +68,7 @@ class VersionedTable:
         pending = [x for x in loads if last is None or x > last]
         for start in range(0, len(pending), loads_per_job):
             group = pending[start:start + loads_per_job]
-            self.merge(landed.filter(F.col(load_col).isin(group)))
+            self.merge(landed.filter(F.col(load_col).isin(group)), group)
         return pending
 
     def current(self) -> DataFrame:
@@ -73,4 +77,4 @@ class VersionedTable:
         changes = self.spark.read.parquet(self.changes_path)
         if done:
             changes = changes.filter(F.col(self.load_col) <= F.lit(done[-1]))
-        return latest_versions(changes, self.key, self.version)
+        return latest_versions(changes, self.keys, self.version)

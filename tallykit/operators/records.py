@@ -17,15 +17,18 @@ from pyspark.sql import functions as F
 from tallykit.operators.joins import broadcast_if_bounded
 
 
-def latest_versions(df: DataFrame, key: str, order_by: str) -> DataFrame:
-    """One row per ``key`` value: the row with the greatest ``order_by``.
+def latest_versions(df: DataFrame, key, order_by: str) -> DataFrame:
+    """One row per ``key`` value (a column or list of columns): the row with the greatest ``order_by``.
 
     Rows sharing key and ordering value must be identical (copies), which
-    makes the choice fixed. A null key is a group of its own.
+    makes the choice fixed. A null key is a group of its own; an empty key
+    list keeps the single latest row.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     cols = df.columns
     packed = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order_by)).alias("v")
-    return df.groupBy(F.col(key).alias("__key")).agg(packed).select(*[F.col(f"v.{c}").alias(c) for c in cols])
+    grouped = df.groupBy(*[F.col(k).alias(f"__key{i}") for i, k in enumerate(keys)]).agg(packed)
+    return grouped.select(*[F.col(f"v.{c}").alias(c) for c in cols])
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

@@ -55,19 +55,22 @@ def item_weight_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_daily_loads(spark: SparkSession, data_dir: str, target_dir: str | None = None,
-                      loads_per_job: int = 31) -> DataFrame:
-    """Merge the sales rows, load by load in ``load_batch`` order, into a table keyed by record id.
-
-    The rows are first split into daily loads (one scan, one folder per
-    load). Pending loads are then merged in ascending order, up to
-    ``loads_per_job`` per Spark job; every load gets its own change folder and
-    commit marker, so a restart resumes after the last committed load and
-    merging a load again changes nothing. Returns the final target.
+                      loads_per_group: int = 31) -> DataFrame:
+    """Merge the sales rows, daily load by daily load, into a table keyed by record id.
+
+    The rows are first split into groups of ``loads_per_group`` consecutive
+    daily loads (one scan, one folder per group, so each merge reads only its
+    own folder). Groups are merged in ascending ``load_batch`` order, one
+    Spark job each; every group gets its own change folder and commit record,
+    so a restart resumes after the last committed group and merging one again
+    changes nothing. Returns the final target, one row per record id.
     """
     target_dir = target_dir or new_run_dir(spark, "merge_daily_loads")
     table = VersionedTable(spark, f"{target_dir}/target", key="record_id", version="ingested_at",
-                           load_col="load_batch")
+                           load_col="load_group")
     landing = f"{target_dir}/landing"
-    sales(spark, data_dir).write.partitionBy("load_batch").parquet(landing)
-    table.merge_landed_loads(landing, loads_per_job)
-    return table.current().select(*sales(spark, data_dir).columns)
+    df = sales(spark, data_dir)
+    grouped = df.withColumn("load_group", F.floor(F.col("load_batch") / loads_per_group).cast("int"))
+    grouped.write.partitionBy("load_group").parquet(landing)
+    table.merge_landed_loads(landing, loads_per_job=1)
+    return table.current().select(*df.columns)

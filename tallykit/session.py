@@ -3,7 +3,7 @@
 Jobs in this library never pick a machine-local scratch folder. Anything they
 write for lineage cutting or hand-off goes under the shared folder the cluster
 names as its checkpoint directory (``spark.checkpoint.dir``), read from the
-running session.
+running session, or else under the cluster's table warehouse.
 """
 
 from __future__ import annotations
@@ -36,22 +36,54 @@ def build_session(app_name: str = "tallykit", master: str | None = None,
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
-
-    Raises when the cluster names none: writing to a folder only one machine
-    sees would lose data when an executor goes away.
-    """
+def checkpoint_root(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder the session names, if any."""
     directory = spark.sparkContext.getCheckpointDir()
     if not directory:
         directory = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not directory:
-        raise RuntimeError(
-            "no shared checkpoint folder: set spark.checkpoint.dir or call "
-            "SparkContext.setCheckpointDir before running jobs that write")
-    return directory.rstrip("/")
+    return directory.rstrip("/") if directory else None
+
+
+def output_root(spark: SparkSession) -> str:
+    """Where jobs write what they produce when the caller names no folder.
+
+    The session's shared checkpoint folder, else the cluster's table
+    warehouse; both are locations the cluster configures for all executors.
+    """
+    return checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder path for one run of a job, under the checkpoint root."""
-    return f"{checkpoint_root(spark)}/tallykit/{job}/run-{uuid.uuid4().hex[:12]}"
+    """A fresh folder path for one run of a job."""
+    return f"{output_root(spark)}/tallykit/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on the executors' Python workers.
+
+    Zips the installed package once per application and hands it to
+    ``SparkContext.addPyFile``, which distributes it with the job. Needed by
+    the jobs that run Python on executors (CSV files, workbooks, forecasts)
+    when the cluster's Python does not already have the package installed.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    fd, path = tempfile.mkstemp(prefix="tallykit-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(path)
+    _SHIPPED.add(app)
