@@ -62,14 +62,24 @@ def missing_values(df: DataFrame) -> DataFrame:
 
 
 def approx_column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per column: exact nulls and a HyperLogLog++ estimate of distinct non-null values."""
-    aggs = []
-    for i, c in enumerate(df.columns):
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"n{i}"),
-                 F.approx_count_distinct(F.col(c), rsd).alias(f"d{i}")]
-    row = df.agg(*aggs)
-    items = [[F.lit(c), F.col(f"n{i}"), F.col(f"d{i}")] for i, c in enumerate(df.columns)]
-    return _reshape(row, items, ["column_name", "null_count", "approx_distinct"])
+    """Per column: exact nulls and a HyperLogLog++ estimate of distinct non-null values.
+
+    Each row is turned into one (column, 64-bit value hash) pair per column
+    and the sketch is grouped by column. One sketch column keeps the
+    aggregation buffer small; a sketch per column side by side would make
+    Spark generate and compile code for every register of every sketch.
+    Only one partial sketch per column per task is shuffled.
+    """
+    pairs = F.array(*[F.struct(F.lit(i).alias("i"),
+                               F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("h"))
+                      for i, c in enumerate(df.columns)])
+    long = df.select(F.inline(pairs))
+    stats = long.groupBy("i").agg((F.count(F.lit(1)) - F.count("h")).alias("null_count"),
+                                  F.approx_count_distinct("h", rsd).alias("approx_distinct"))
+    names = df.sparkSession.createDataFrame(list(enumerate(df.columns)), "i int, column_name string")
+    return names.join(stats, "i", "left").select(
+        "column_name", F.coalesce("null_count", F.lit(0)).cast("bigint").alias("null_count"),
+        F.coalesce("approx_distinct", F.lit(0)).cast("bigint").alias("approx_distinct")).orderBy("i")
 
 
 def duplicate_count(df: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 
 from tallykit.sources import catalog
+from tallykit.sources.csv_files import parse_csv_files
 from tallykit.sources.excel import read_workbooks
 from tallykit.sources.router import route_landed_files
 from tallykit.sources.sinks import read_csv_like, write_csv
@@ -22,6 +23,12 @@ def read_sales_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_workbooks(read_table(spark, data_dir, "workbook_files"), "path", "content")
 
 
+def read_feed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of every landed CSV file as text under the common header, missing tokens null."""
+    records = parse_csv_files(read_table(spark, data_dir, "feed_files"), "file_name", "content")
+    return records.withColumnRenamed("_file", "file_name").withColumnRenamed("_record", "record_no")
+
+
 def read_by_extension(spark: SparkSession, data_dir: str) -> DataFrame:
     """(path, reader, records) of every landed CSV file and workbook."""
     return route_landed_files(read_table(spark, data_dir, "feed_files"),

@@ -35,6 +35,8 @@ def write_csv(df: DataFrame, path: str, replace: bool = True) -> None:
 
 def read_csv_like(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Read a folder written by :func:`write_csv`, cast back to the schema of ``like``."""
+    # Spark nulls any field equal to nullValue, the quoted "" included, unless
+    # nullValue is a string that never occurs; unquoted empty fields stay null.
     raw = (spark.read.options(**_CSV_OPTIONS).option("multiLine", "true")
-           .option("inferSchema", "false").csv(path))
+           .option("nullValue", "\u0000").option("inferSchema", "false").csv(path))
     return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in like.schema.fields])
