@@ -15,7 +15,7 @@ Steps, in the order ``clean_table`` applies them:
 
 Steps 3, 6 and 7 decide the output schema from the data. ``clean_table``
 takes all three decisions from one aggregate over the deduplicated rows, which
-it materialises once (checkpointed to the session's shared checkpoint folder)
+it materialises once (as Parquet under the session's shared checkpoint folder)
 so that neither the statistics pass nor the final projection recomputes the
 de-duplication shuffle.
 """
@@ -25,7 +25,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from fractions import Fraction
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +32,7 @@ from pyspark.sql import types as T
 from tallykit.functions.dates import DATE_FORMATS, DateFormat, parse_with_format
 from tallykit.functions.numeric import DECIMAL_NUMERAL, DEFAULT_SYMBOLS, INTEGER_NUMERAL, strip_symbols
 from tallykit.functions.text import MISSING_TOKENS, normalize_names, null_if_missing, trim_unicode
+from tallykit.session import new_run_dir
 
 # Name fragments that mark a text column as holding dates (substring test on
 # the lower-cased name).
@@ -43,16 +43,16 @@ def string_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` by writing it once.
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Cut the lineage of ``df`` by writing it once as Parquet and reading it back.
 
-    Uses a reliable checkpoint in the session's shared checkpoint folder; when
-    the session names none, keeps the rows in executor memory and disk
-    instead (recomputed from lineage if an executor is lost).
+    The table goes to a fresh folder under the session's shared checkpoint
+    folder (or the warehouse), so it survives the loss of any executor, and
+    unlike ``DataFrame.checkpoint`` the rows are computed only once.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = f"{new_run_dir(df.sparkSession, name)}/rows"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 # -- 1. names ---------------------------------------------------------------
@@ -258,7 +258,7 @@ def clean(df: DataFrame, threshold: float = 0.8, symbols: str = DEFAULT_SYMBOLS,
     named = normalize_column_names(df)
     copies = "__copies"
     grouped = drop_empty_rows(named).groupBy(*named.columns).agg(F.count(F.lit(1)).alias(copies))
-    with_copies = materialize(grouped)
+    with_copies = materialize(grouped, "clean")
     deduped = with_copies.drop(copies)
 
     text = string_columns(deduped)

@@ -1,17 +1,18 @@
 """Data-quality profiles: shape, per-column nulls and distinct values, duplicates, statistics.
 
-Each profile is one aggregate over the table whose single result row is
-reshaped into one row per column with ``inline``; nothing is collected to the
-driver. Exact distinct counts over many columns make Spark expand each row
-once per counted column before the shuffle (map-side de-duplication keeps the
-expanded rows to distinct values per task); the ``approx_`` variants keep a
-fixed-size sketch per column instead and need no expansion.
+Profiles return one row per column and collect nothing to the driver. Exact
+distinct counts turn the table into long form, one (column, value) row per
+cell, which collapses map-side to distinct pairs per task before the shuffle;
+the shuffled rows stay two fields wide whatever the table's width. The
+``approx_`` variants keep one fixed-size sketch per column instead, so their
+shuffle does not grow with the distinct values at all.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallykit.functions.numeric import mean_rounded, percent_of
 
@@ -32,24 +33,63 @@ def table_shape(df: DataFrame) -> DataFrame:
         "column_count", F.lit(len(df.columns)).cast("int"))
 
 
-def null_counts(df: DataFrame, distinct: bool = False, approx: bool = False) -> DataFrame:
-    """One row: total rows, and per column ``n<i>`` nulls and optionally ``d<i>`` distinct values."""
+def null_counts(df: DataFrame) -> DataFrame:
+    """One row: total ``rows`` and per column ``n<i>`` nulls, from one aggregate."""
     aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, c in enumerate(df.columns):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"n{i}"))
-        if distinct:
-            d = F.approx_count_distinct(F.col(c), 0.01) if approx else F.count_distinct(F.col(c))
-            aggs.append(d.alias(f"d{i}"))
+    aggs += [F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(df.columns)]
     return df.agg(*aggs)
 
 
+def _value_text(df: DataFrame, c: str) -> Column:
+    """An exact text key for a value: equal values give equal text, different values different text.
+
+    Floating zero is normalised (-0.0 equals 0.0, as in Spark's grouping).
+    """
+    dt = df.schema[c].dataType
+    col = F.col(c)
+    if isinstance(dt, (T.FloatType, T.DoubleType)):
+        col = F.when(col == 0, F.lit(0.0)).otherwise(col)
+    if isinstance(dt, (T.ArrayType, T.MapType, T.StructType)):
+        return F.to_json(col)
+    return col.cast("string")
+
+
+def value_pairs(df: DataFrame, weight: Column | None = None) -> DataFrame:
+    """One (column index, value text, weight) row per cell: the table in long form."""
+    w = weight if weight is not None else F.lit(1).cast("bigint")
+    cells = [F.struct(F.lit(i).alias("i"), _value_text(df, c).alias("v"), w.alias("w"))
+             for i, c in enumerate(df.columns)]
+    return df.select(F.inline(F.array(*cells)))
+
+
+def per_column_counts(df: DataFrame, weight: Column | None = None) -> DataFrame:
+    """Per column index ``i``: ``rows``, ``nulls`` and ``distinct`` non-null values.
+
+    Two aggregations over the long form: (column, value) pairs collapse
+    map-side to distinct pairs per task, then each column's pairs are counted.
+    The shuffled rows are two narrow fields wide, whatever the table's width.
+    """
+    pairs = value_pairs(df, weight).groupBy("i", "v").agg(F.sum("w").alias("n"))
+    return pairs.groupBy("i").agg(F.sum("n").alias("rows"),
+                                  F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+                                  F.count("v").alias("distinct"))
+
+
+def _with_names(df: DataFrame, counts: DataFrame) -> DataFrame:
+    spark = df.sparkSession
+    names = spark.createDataFrame([(i, c, _type_name(df, c)) for i, c in enumerate(df.columns)],
+                                  "i int, column_name string, data_type string")
+    return names.join(counts, "i", "left")
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: Spark SQL type, nulls, null percent (one place, half to even), distinct values."""
-    row = null_counts(df, distinct=True)
-    items = [[F.lit(c), F.lit(_type_name(df, c)), F.col(f"n{i}"),
-              percent_of(F.col(f"n{i}"), F.col("rows"), 1, half_even=True), F.col(f"d{i}")]
-             for i, c in enumerate(df.columns)]
-    return _reshape(row, items, ["column_name", "data_type", "null_count", "null_pct", "distinct_count"])
+    out = _with_names(df, per_column_counts(df))
+    return out.select(
+        "column_name", "data_type",
+        F.coalesce("nulls", F.lit(0)).cast("bigint").alias("null_count"),
+        percent_of(F.col("nulls"), F.col("rows"), 1, half_even=True).alias("null_pct"),
+        F.coalesce("distinct", F.lit(0)).cast("bigint").alias("distinct_count")).orderBy("i")
 
 
 def missing_values(df: DataFrame) -> DataFrame:
@@ -134,44 +174,55 @@ def approx_summary_stats(df: DataFrame, col: str, accuracy: int = 10000) -> Data
                     "max")
 
 
-def grouped_profile_row(df: DataFrame) -> DataFrame:
-    """One row of statistics taken over the table's distinct rows and their copy counts.
+def _grouped_counts(df: DataFrame) -> DataFrame:
+    """Per column: nulls and distinct values, with the table's rows and duplicate rows on every row.
 
-    ``rows``, ``duplicate_rows`` and per column ``n<i>`` (nulls) and ``d<i>``
-    (distinct non-null values). Grouping first collapses copies map-side, and
-    the per-column statistics then read distinct rows only.
+    Identical rows are first grouped with their copy counts (copies collapse
+    map-side); the long form of those distinct rows, weighted by copies,
+    gives every column's counts. Two extra index values carry the table's
+    row count (-1) and distinct-row count (-2); a window over the few result
+    rows spreads them onto every column's row.
     """
     copies = "__copies"
     grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies))
-    aggs = [F.sum(copies).alias("rows"), F.sum(F.col(copies) - 1).alias("duplicate_rows")]
-    for i, c in enumerate(df.columns):
-        aggs += [F.coalesce(F.sum(F.when(F.col(c).isNull(), F.col(copies))), F.lit(0)).alias(f"n{i}"),
-                 F.count_distinct(F.col(c)).alias(f"d{i}")]
-    row = grouped.agg(*aggs)
-    return row.select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in row.columns])
+    cells = [F.struct(F.lit(i).alias("i"), _value_text(df, c).alias("v"), F.col(copies).alias("w"))
+             for i, c in enumerate(df.columns)]
+    cells += [F.struct(F.lit(-1).alias("i"), F.lit("").alias("v"), F.col(copies).alias("w")),
+              F.struct(F.lit(-2).alias("i"), F.lit("").alias("v"), F.lit(1).cast("bigint").alias("w"))]
+    pairs = grouped.select(F.inline(F.array(*cells))).groupBy("i", "v").agg(F.sum("w").alias("n"))
+    counts = pairs.groupBy("i").agg(F.sum("n").alias("rows"),
+                                    F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+                                    F.count("v").alias("distinct"))
+    everything = Window.partitionBy()
+    total = F.max(F.when(F.col("i") == -1, F.col("rows"))).over(everything)
+    distinct_rows = F.max(F.when(F.col("i") == -2, F.col("rows"))).over(everything)
+    spread = counts.select("i", "nulls", "distinct", F.coalesce(total, F.lit(0)).cast("bigint").alias("total_rows"),
+                           F.coalesce(total - distinct_rows, F.lit(0)).cast("bigint").alias("duplicate_rows"))
+    return _with_names(df, spread.filter(F.col("i") >= 0))
 
 
 def stage_profile(df: DataFrame, stage: str) -> DataFrame:
     """The cleaning audit's profile of one stage.
 
     Per column: type, nulls, distinct values; and on every row the stage's
-    total rows and duplicate rows, all from one grouped aggregate.
+    total rows and duplicate rows, all from one grouped pass.
     """
-    row = grouped_profile_row(df)
-    items = [[F.lit(stage), F.lit(c), F.lit(_type_name(df, c)), F.col(f"n{i}"), F.col(f"d{i}"),
-              F.col("rows"), F.col("duplicate_rows")]
-             for i, c in enumerate(df.columns)]
-    return _reshape(row, items, ["stage", "column_name", "data_type", "null_count", "distinct_count",
-                                 "total_rows", "duplicate_rows"])
+    out = _grouped_counts(df)
+    return out.select(F.lit(stage).alias("stage"), "column_name", "data_type",
+                      F.coalesce("nulls", F.lit(0)).cast("bigint").alias("null_count"),
+                      F.coalesce("distinct", F.lit(0)).cast("bigint").alias("distinct_count"),
+                      F.coalesce("total_rows", F.lit(0)).cast("bigint").alias("total_rows"),
+                      F.coalesce("duplicate_rows", F.lit(0)).cast("bigint").alias("duplicate_rows")).orderBy("i")
 
 
 def inspect_profile(df: DataFrame) -> DataFrame:
     """The inspect report: per column type, nulls, null percent (half to even) and distinct
     values, with the table's rows, columns and duplicate rows on every row."""
-    row = grouped_profile_row(df)
-    items = [[F.lit(c), F.lit(_type_name(df, c)), F.col(f"n{i}"),
-              percent_of(F.col(f"n{i}"), F.col("rows"), 1, half_even=True), F.col(f"d{i}"),
-              F.col("rows"), F.lit(len(df.columns)).cast("bigint"), F.col("duplicate_rows")]
-             for i, c in enumerate(df.columns)]
-    return _reshape(row, items, ["column_name", "data_type", "null_count", "null_pct", "distinct_count",
-                                 "total_rows", "total_columns", "duplicate_rows"])
+    out = _grouped_counts(df)
+    return out.select("column_name", "data_type",
+                      F.coalesce("nulls", F.lit(0)).cast("bigint").alias("null_count"),
+                      percent_of(F.col("nulls"), F.col("total_rows"), 1, half_even=True).alias("null_pct"),
+                      F.coalesce("distinct", F.lit(0)).cast("bigint").alias("distinct_count"),
+                      F.coalesce("total_rows", F.lit(0)).cast("bigint").alias("total_rows"),
+                      F.lit(len(df.columns)).cast("bigint").alias("total_columns"),
+                      F.coalesce("duplicate_rows", F.lit(0)).cast("bigint").alias("duplicate_rows")).orderBy("i")

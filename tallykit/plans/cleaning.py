@@ -82,12 +82,17 @@ class CleaningRun:
     output_path: str
 
 
-def run_cleaning(raw: DataFrame, output_dir: str) -> CleaningRun:
+def run_cleaning(raw: DataFrame, output_dir: str, materialize_raw: bool = False) -> CleaningRun:
     """Profile raw rows, null the missing tokens, clean, write CSV, profile again.
 
-    Both profiles are saved as Parquet next to the cleaned CSV folder.
+    Both profiles are saved as Parquet next to the cleaned CSV folder. With
+    ``materialize_raw`` the raw rows (parsed from files, say) are written once
+    first, so that parsing is not repeated by the profile and the cleaning.
     """
     spark = raw.sparkSession
+    if materialize_raw:
+        raw.write.mode("errorifexists").parquet(f"{output_dir}/raw")
+        raw = spark.read.parquet(f"{output_dir}/raw")
     before = inspect_profile(raw)
     before.write.mode("errorifexists").parquet(f"{output_dir}/profile_before")
     result = steps.clean(steps.null_missing_tokens(raw))
@@ -124,7 +129,7 @@ def clean_feed_files(spark: SparkSession, data_dir: str, output_dir: str | None
     files = read_table(spark, data_dir, "feed_files")
     records = parse_csv_files(files, "file_name", "content")
     raw = steps.normalize_column_names(records.drop("_file", "_record"))
-    return run_cleaning(raw, output_dir).cleaned
+    return run_cleaning(raw, output_dir, materialize_raw=True).cleaned
 
 
 def clean_workbook_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -133,4 +138,4 @@ def clean_workbook_folder(spark: SparkSession, data_dir: str, output_dir: str |
     books = read_table(spark, data_dir, "workbook_files")
     rows = read_workbooks(books, "path", "content")
     raw = steps.normalize_column_names(rows.drop("_file", "_row"))
-    return run_cleaning(raw, output_dir).cleaned
+    return run_cleaning(raw, output_dir, materialize_raw=True).cleaned
