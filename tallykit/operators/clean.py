@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from tallykit.functions.dates import DATE_FORMATS, DateFormat, parse_with_format
 from tallykit.functions.numeric import DECIMAL_NUMERAL, DEFAULT_SYMBOLS, INTEGER_NUMERAL, strip_symbols
 from tallykit.functions.text import MISSING_TOKENS, normalize_names, null_if_missing, trim_unicode
-from tallykit.session import new_run_dir
+from tallykit.session import materialize
 
 # Name fragments that mark a text column as holding dates (substring test on
 # the lower-cased name).
@@ -43,18 +43,6 @@ def string_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
 
 
-def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
-    """Cut the lineage of ``df`` by writing it once as Parquet and reading it back.
-
-    The table goes to a fresh folder under the session's shared checkpoint
-    folder (or the warehouse), so it survives the loss of any executor, and
-    unlike ``DataFrame.checkpoint`` the rows are computed only once.
-    """
-    path = f"{new_run_dir(df.sparkSession, name)}/rows"
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 # -- 1. names ---------------------------------------------------------------
 
 def normalize_column_names(df: DataFrame) -> DataFrame:

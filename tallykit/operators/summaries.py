@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallykit.session import materialize
+
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                  T.DoubleType, T.DecimalType, T.BooleanType)
 DATE_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
@@ -183,18 +185,39 @@ def _kpi_rows(per_x: DataFrame, numeric: bool, categorical_average: bool) -> Dat
     return k.select(F.inline(packed)).select(*_figure("kpi", F.col("label"), F.col("value")))
 
 
-def _per_x(df: DataFrame, x: str, y: str, numeric: bool, count_rows: bool) -> DataFrame:
-    """One aggregate per x (null x included): rows, and sum/count of y or non-null y count."""
+def _summary_groups(df: DataFrame, x: str, y: str, numeric: bool, count_rows: bool,
+                    date_col: str | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """The per-category aggregate and, with ``date_col``, the per-month one, from one scan.
+
+    Both groupings come from one grouping-sets aggregate whose small result
+    is written once; every figure is then cut from that table, so the source
+    is scanned once however many sections use it. Per category (null
+    included): rows, and the sum and count of a numeric measure or the
+    non-null count of a text one, plus the bar value.
+    """
     aggs = [F.count(F.lit(1)).alias("rows")]
     if numeric:
         m = _measure(df, y)
         aggs += [F.sum(m).alias("sum_y"), F.count(m).alias("n_y")]
     else:
         aggs += [F.count(F.col(y)).alias("n_y")]
-    out = df.groupBy(F.col(x).alias("x")).agg(*aggs)
+    if date_col is None:
+        grouped = df.groupBy(F.col(x).alias("x")).agg(*aggs).withColumn("gid", F.lit(1))
+    else:
+        src = df.select(F.col(x).alias("x"), F.trunc(F.col(date_col).cast("date"), "month").alias("month"), y)
+        grouped = (src.groupingSets([[F.col("x")], [F.col("month")]], "x", "month")
+                      .agg(*aggs, F.grouping_id("x", "month").alias("gid")))
+    grouped = materialize(grouped, "summary_groups")
+    per_x = grouped.filter(F.col("gid") == 1)
     if numeric:
-        return out.withColumn("bar", F.coalesce(F.col("sum_y").cast("double"), F.lit(0.0)))
-    return out.withColumn("bar", (F.col("rows") if count_rows else F.col("n_y")).cast("double"))
+        per_x = per_x.withColumn("bar", F.coalesce(F.col("sum_y").cast("double"), F.lit(0.0)))
+    else:
+        per_x = per_x.withColumn("bar", (F.col("rows") if count_rows else F.col("n_y")).cast("double"))
+    monthly = None
+    if date_col is not None and numeric:
+        monthly = (grouped.filter((F.col("gid") == 2) & F.col("month").isNotNull())
+                          .select("month", F.col("sum_y").alias("total")))
+    return per_x, monthly
 
 
 def _top_and_share(per_x: DataFrame, top_n: int, share_n: int, top_section: str,
@@ -215,19 +238,24 @@ def dashboard_dataset(df: DataFrame, x: str | None = None, y: str | None = None,
     total_y), ``bar`` (top groups by sum, or by non-null count for a text
     measure), ``pie`` (shares of the first ``pie_n`` bars) and ``monthly`` (the
     gap-filled series over the detected date column, labelled by month end).
-    The whole table is used unless ``max_rows`` caps it.
+    The whole table is used unless ``max_rows`` caps it. The table is scanned
+    once; the grouped rows behind all sections are written once (small).
     """
     x = x or df.columns[0]
     y = y or (df.columns[1] if len(df.columns) > 1 else df.columns[0])
     if max_rows is not None:
         df = df.limit(max_rows)
     numeric = is_numeric(df, y)
-    per_x = _per_x(df, x, y, numeric, count_rows=False).cache()
+    date_col = pick_time_axis(df) if numeric else None
+    if date_col is not None and isinstance(df.schema[date_col].dataType, T.StringType):
+        from tallykit.operators.clean import parse_dates_best_format
+        df = parse_dates_best_format(df, [date_col])
+    per_x, monthly = _summary_groups(df, x, y, numeric, count_rows=False, date_col=date_col)
     kpi = _kpi_rows(per_x, numeric, categorical_average=False)
     bar, pie = _top_and_share(per_x, bar_n, pie_n, "bar", "pie")
     parts = [kpi, bar, pie]
-    if numeric and pick_time_axis(df) is not None:
-        series = auto_time_series(df, y, "total")
+    if monthly is not None:
+        series = _monthly_filled(monthly, "total", _zero_like(df, y))
         parts.append(series.select(*_figure("monthly", F.date_format("month_end", "yyyy-MM-dd"),
                                             F.col("total"))))
     figures = parts[0]
@@ -246,7 +274,7 @@ def report_dataset(df: DataFrame, x: str, y: str, top_n: int = 15, share_n: int
     ``share`` (each of the first ``share_n`` top rows over their sum).
     """
     numeric = is_numeric(df, y)
-    per_x = _per_x(df, x, y, numeric, count_rows=True).cache()
+    per_x, _ = _summary_groups(df, x, y, numeric, count_rows=True)
     kpi = _kpi_rows(per_x, numeric, categorical_average=not numeric)
     top, share = _top_and_share(per_x, top_n, share_n, "top", "share")
     return Summary(kpi.unionByName(top).unionByName(share), df.limit(sample_n))
