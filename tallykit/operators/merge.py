@@ -9,6 +9,9 @@ read-modify-write of the target, and makes merging idempotent:
 - merging a load again overwrites its change folder with the same rows;
 - a merge that fails before its commit is simply merged again on restart;
 - the order of loads cannot change the result, as the latest version wins.
+
+``compact`` writes the current table as a snapshot; reads then combine the
+newest snapshot with the changes committed after it.
 """
 
 from __future__ import annotations
@@ -71,10 +74,46 @@ class VersionedTable:
             self.merge(landed.filter(F.col(load_col).isin(group)), group)
         return pending
 
+    def _snapshot(self) -> tuple[DataFrame | None, object]:
+        """The latest compacted snapshot and the last load it covers, if any."""
+        try:
+            marks = self.spark.read.parquet(f"{self.path}/_snapshots").orderBy(F.col("upto").desc()).first()
+        except AnalysisException:
+            return None, None
+        if marks is None:
+            return None, None
+        return self.spark.read.parquet(marks["path"]), marks["upto"]
+
     def current(self) -> DataFrame:
-        """The latest version of every key over the committed loads."""
+        """The latest version of every key over the committed loads.
+
+        Reads the newest snapshot (if any) plus the changes committed after it.
+        """
         done = self.committed_loads()
-        changes = self.spark.read.parquet(self.changes_path)
-        if done:
+        snapshot, upto = self._snapshot()
+        try:
+            changes = self.spark.read.parquet(self.changes_path)
+        except AnalysisException:
+            changes = None
+        if changes is not None and done:
             changes = changes.filter(F.col(self.load_col) <= F.lit(done[-1]))
-        return latest_versions(changes, self.keys, self.version)
+        if changes is not None and upto is not None:
+            changes = changes.filter(F.col(self.load_col) > F.lit(upto))
+        parts = [p for p in (snapshot, changes) if p is not None]
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return latest_versions(rows, self.keys, self.version)
+
+    def compact(self) -> None:
+        """Write the current table as a snapshot covering every committed load.
+
+        Later reads start from the snapshot, so their cost follows the table
+        size and the changes since, not the whole history. Old change folders
+        stay in place (nothing is deleted) and are skipped by reads.
+        """
+        done = self.committed_loads()
+        if not done:
+            return
+        path = f"{self.path}/snapshots/upto={done[-1]}"
+        self.current().write.mode("overwrite").parquet(path)
+        mark = self.spark.createDataFrame([(done[-1], path)], ["upto", "path"])
+        mark.write.mode("append").parquet(f"{self.path}/_snapshots")

@@ -119,8 +119,11 @@ def _cell_text(c: ET.Element, shared: list[str], date_styles: set[int]) -> str |
     return _number_text(v.text)
 
 
-def decode_first_sheet(data: bytes) -> list[tuple[int, dict[int, str]]]:
-    """(row number, {column index: text}) for every row of the first sheet holding a value."""
+def decode_first_sheet(data: bytes, max_rows: int | None = None) -> list[tuple[int, dict[int, str]]]:
+    """(row number, {column index: text}) for every row of the first sheet holding a value.
+
+    ``max_rows`` stops after that many such rows (the header needs one).
+    """
     with zipfile.ZipFile(io.BytesIO(data)) as z:
         shared, date_styles = _shared_strings(z), _date_styles(z)
         rows = []
@@ -136,6 +139,8 @@ def decode_first_sheet(data: bytes) -> list[tuple[int, dict[int, str]]]:
                 if cells:
                     rows.append((int(elem.get("r")), cells))
                 elem.clear()
+                if max_rows is not None and len(rows) >= max_rows:
+                    break
     return rows
 
 
@@ -151,7 +156,7 @@ def workbook_headers(books: DataFrame, path_col: str, content_col: str) -> DataF
     def heads(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             yield pd.DataFrame({"path": pdf[path_col],
-                                "header": [_header(decode_first_sheet(b)) for b in pdf[content_col]]})
+                                "header": [_header(decode_first_sheet(b, max_rows=1)) for b in pdf[content_col]]})
     schema = T.StructType([T.StructField("path", T.StringType()),
                            T.StructField("header", T.ArrayType(T.StringType()))])
     return books.select(path_col, content_col).mapInPandas(heads, schema)

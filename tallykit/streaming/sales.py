@@ -127,13 +127,20 @@ def start_dedup(stream: DataFrame, out_dir: str, delay: str = "1 day",
 
 
 def start_latest_records(stream: DataFrame, out_dir: str, key: str = "record_id",
-                         version: str = "ingested_at", available_now: bool = True) -> StreamingQuery:
-    """Upsert each micro-batch into a table holding the latest version per key."""
+                         version: str = "ingested_at", available_now: bool = True,
+                         compact_every: int = 100) -> StreamingQuery:
+    """Upsert each micro-batch into a table holding the latest version per key.
+
+    Every ``compact_every`` batches the table is compacted into a snapshot,
+    so reads do not grow with the number of batches.
+    """
     spark = stream.sparkSession
     table = VersionedTable(spark, f"{out_dir}/target", key=key, version=version, load_col=BATCH)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")), [batch_id])
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            table.compact()
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{out_dir}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -93,3 +93,6 @@ def test_versioned_table_merges_idempotently(spark, data_dir, tmp_path_factory):
     got = sorted((r.k, r.v) for r in table.current().collect())
     assert got == [(1, "b"), (2, "c")]
     assert table.committed_loads() == [0, 1, 2]
+    table.compact()
+    table.merge(spark.createDataFrame([(2, "d", 5, 3)], "k int, v string, version int, load int"))
+    assert sorted((r.k, r.v) for r in table.current().collect()) == [(1, "b"), (2, "d")]
