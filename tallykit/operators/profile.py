@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallykit.functions.numeric import mean_rounded, percent_of
+from tallykit.session import materialize
 
 
 def _type_name(df: DataFrame, c: str) -> str:
@@ -137,23 +138,74 @@ def key_overview(df: DataFrame, key: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("total_rows"), F.count_distinct(F.col(key)).alias("unique_records"))
 
 
+def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> list[float | None]:
+    """Exact quantiles with linear interpolation, without gathering the values in one task.
+
+    For fraction q the result is the value at position q * (n - 1) of the
+    ascending non-null values (from 0), interpolated between neighbours.
+    Values are first reduced to (value, count) pairs, which are
+    range-partitioned and written once; one small job counts each range, and
+    a second reads the few values at the wanted positions from within their
+    ranges. Memory per task follows the distinct values of one range.
+    """
+    spark = df.sparkSession
+    counts = (df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
+                .groupBy("v").agg(F.count(F.lit(1)).alias("c")))
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranged = materialize(counts.repartitionByRange(parts, "v").withColumn("pid", F.spark_partition_id()),
+                         "quantiles")
+    sizes = sorted((r.pid, r.n) for r in ranged.groupBy("pid").agg(F.sum("c").alias("n")).collect())
+    n = sum(size for _, size in sizes)
+    if n == 0:
+        return [None for _ in probs]
+    wanted = set()
+    for q in probs:
+        pos = q * (n - 1)
+        wanted.update({int(pos // 1), min(n - 1, int(pos // 1) + 1)})
+    offsets, start = {}, 0
+    for pid, size in sizes:
+        offsets[pid] = start
+        start += size
+    # The range holding each wanted position.
+    home = {p: next(pid for pid, size in sizes if offsets[pid] <= p < offsets[pid] + size) for p in wanted}
+    in_range = Window.partitionBy("pid").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = (ranged.filter(F.col("pid").isin(sorted(set(home.values()))))
+                 .withColumn("end", F.sum("c").over(in_range)))
+    hits = None
+    for p, pid in home.items():
+        local = p - offsets[pid]
+        cond = (F.col("pid") == pid) & (F.col("end") - F.col("c") <= local) & (F.col("end") > local)
+        hits = cond if hits is None else (hits | cond)
+    found = cum.filter(hits).select("pid", "v", "c", "end").collect()
+    value_at = {p: r.v for p, pid in home.items() for r in found
+                if r.pid == pid and r.end - r.c <= p - offsets[pid] < r.end}
+    out = []
+    for q in probs:
+        pos = q * (n - 1)
+        lo = int(pos // 1)
+        hi = min(n - 1, lo + 1)
+        frac = pos - lo
+        out.append(value_at[lo] + (value_at[hi] - value_at[lo]) * frac)
+    return out
+
+
 def summary_stats(df: DataFrame, col: str) -> DataFrame:
     """count, mean, std_dev (sample), min, exact interpolated quartiles and max of a numeric column.
 
     Mean and deviation are rounded to two places (the mean exactly, half away
-    from zero). ``percentile`` keeps one counter per distinct value, so its
-    memory follows the distinct values (cents for money), not the rows.
+    from zero). The quartiles come from :func:`exact_quantiles`, which spreads
+    the distinct values over range partitions instead of one buffer.
     """
     c = F.col(col)
     exact_sum = F.sum(c.cast("decimal(38,6)")) if df.schema[col].dataType.typeName() != "decimal" else F.sum(c)
+    p25, median, p75 = exact_quantiles(df, col, [0.25, 0.5, 0.75])
     k = df.agg(F.count(c).alias("count"), exact_sum.alias("s"),
                F.stddev_samp(c.cast("double")).alias("sd"),
-               F.min(c).cast("double").alias("min"), F.max(c).cast("double").alias("max"),
-               F.percentile(c.cast("double"), [0.25, 0.5, 0.75]).alias("q"))
+               F.min(c).cast("double").alias("min"), F.max(c).cast("double").alias("max"))
     return k.select("count", mean_rounded("s", "count").alias("mean"),
                     F.round("sd", 2).alias("std_dev"), "min",
-                    F.col("q")[0].alias("p25"), F.col("q")[1].alias("median"), F.col("q")[2].alias("p75"),
-                    "max")
+                    F.lit(p25).cast("double").alias("p25"), F.lit(median).cast("double").alias("median"),
+                    F.lit(p75).cast("double").alias("p75"), "max")
 
 
 def approx_summary_stats(df: DataFrame, col: str, accuracy: int = 10000) -> DataFrame:

@@ -209,3 +209,13 @@ def test_exact_money_sums(spark):
                                "k string, s decimal(12,2)")
     r = analytics.category_summary(df, "k", "s").first()
     assert r.total_amount == Decimal("0.35") and r.avg_amount == 0.12
+
+
+def test_exact_quantiles_match_interpolation(spark):
+    import numpy as np
+    values = [3.5, 1.0, 1.0, 7.25, 2.0, 2.0, 2.0, 10.0, -4.0, 0.0, 5.5]
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "v double").repartition(3)
+    got = profile.exact_quantiles(df, "v", [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0])
+    assert got == pytest.approx(list(np.quantile(values, [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0])))
+    empty = spark.createDataFrame([(None,)], "v double")
+    assert profile.exact_quantiles(empty, "v", [0.5]) == [None]
