@@ -98,7 +98,9 @@ def running_total(df: DataFrame, date_col: str, amount: str, keys: Sequence[str]
     monthly = _monthly_sums(df, date_col, amount, keys, keep_null_month, "monthly_total")
     w = (Window.partitionBy(*keys).orderBy(F.col("month").asc_nulls_last())
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    out = monthly.withColumn("running_total", F.sum("monthly_total").over(w))
+    # A running sum of sums is the same amount as a direct sum; keep the direct sum's type.
+    total_type = monthly.schema["monthly_total"].dataType
+    out = monthly.withColumn("running_total", F.sum("monthly_total").over(w).cast(total_type))
     return out.orderBy(*keys, F.col("month").asc_nulls_last())
 
 

@@ -97,9 +97,11 @@ def sales_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     per_outlet = _per_outlet(sales(spark, data_dir))
     joined = per_outlet.join(outlets(spark, data_dir).select("outlet_id", "city"), "outlet_id", "left")
+    # Summing the per-outlet sums gives the direct sum; keep the direct sum's type.
+    total_type = per_outlet.schema["total_sales"].dataType
     out = joined.groupBy("city").agg(F.count("outlet_id").alias("outlets_with_sales"),
                                      F.sum("items").alias("total_items"),
-                                     F.sum("total_sales").alias("total_sales"))
+                                     F.sum("total_sales").cast(total_type).alias("total_sales"))
     return out.orderBy(F.col("total_sales").desc_nulls_last(), F.col("city").asc_nulls_first())
 
 

@@ -34,27 +34,28 @@ def read_auto(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path) if reader_for(path) == "csv" else read_excel(spark, path)
 
 
+def _extension(col: str):
+    return F.lower(F.regexp_extract(F.col(col), r"(\.[^./]*)$", 1))
+
+
 def route_landed_files(csv_files: DataFrame, workbooks: DataFrame,
                        csv_name: str = "file_name", csv_content: str = "content",
                        book_name: str = "path", book_content: str = "content") -> DataFrame:
     """(path, reader, records) for every landed file, each parsed by the reader its extension names.
 
-    Fails with ValueError when a name has another extension (checked on the
-    names only, before any file is parsed).
+    Text files are routed to the CSV reader and binary files to the workbook
+    reader; a name whose lower-cased extension names no reader, or the other
+    reader, fails the job with ValueError before any file is parsed.
     """
-    names = (csv_files.select(F.col(csv_name).alias("path"))
-             .unionByName(workbooks.select(F.col(book_name).alias("path"))))
-    ext = F.lower(F.regexp_extract("path", r"(\.[^./]*)$", 1))
-    bad = names.filter(~ext.isin(list(READERS))).select("path").limit(5).collect()
+    text_readers = csv_files.select(F.col(csv_name).alias("path"), _extension(csv_name).alias("ext"))
+    book_readers = workbooks.select(F.col(book_name).alias("path"), _extension(book_name).alias("ext"))
+    csv_exts = [e for e, r in READERS.items() if r == "csv"]
+    book_exts = [e for e, r in READERS.items() if r == "excel"]
+    bad = (text_readers.filter(~F.col("ext").isin(csv_exts))
+           .unionByName(book_readers.filter(~F.col("ext").isin(book_exts)))
+           .select("path").limit(5).collect())
     if bad:
-        raise ValueError(f"unsupported file types: {[r['path'] for r in bad]}")
-    routed_csv = csv_files.filter(F.lower(F.regexp_extract(csv_name, r"(\.[^./]*)$", 1)) == ".csv")
-    routed_books = workbooks.filter(F.lower(F.regexp_extract(book_name, r"(\.[^./]*)$", 1)).isin(".xlsx", ".xls"))
-    routed_csv_from_books = workbooks.filter(F.lower(F.regexp_extract(book_name, r"(\.[^./]*)$", 1)) == ".csv")
-    routed_books_from_csv = csv_files.filter(
-        F.lower(F.regexp_extract(csv_name, r"(\.[^./]*)$", 1)).isin(".xlsx", ".xls"))
-    if routed_csv_from_books.limit(1).count() or routed_books_from_csv.limit(1).count():
-        raise ValueError("a CSV name among the workbooks or a workbook name among the CSV files")
-    counts_csv = csv_record_counts(routed_csv, csv_name, csv_content).withColumn("reader", F.lit("csv"))
-    counts_books = workbook_record_counts(routed_books, book_name, book_content).withColumn("reader", F.lit("excel"))
+        raise ValueError(f"no reader for these files: {[r['path'] for r in bad]}")
+    counts_csv = csv_record_counts(csv_files, csv_name, csv_content).withColumn("reader", F.lit("csv"))
+    counts_books = workbook_record_counts(workbooks, book_name, book_content).withColumn("reader", F.lit("excel"))
     return counts_csv.unionByName(counts_books).select("path", "reader", "records")

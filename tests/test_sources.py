@@ -147,3 +147,14 @@ def test_run_sql_script_returns_last_result(spark):
               "CREATE OR REPLACE TEMPORARY VIEW tallykit_doubled AS SELECT id * 2 AS x FROM tallykit_numbers;\n"
               "SELECT sum(x) AS s FROM tallykit_doubled")
     assert catalog.run_sql_script(spark, script).first().s == 12
+
+
+def test_route_landed_files_counts_and_rejects(spark):
+    from tallykit.sources.router import route_landed_files
+    files = spark.createDataFrame([("a.csv", FILE_A), ("b.CSV", FILE_B)], "file_name string, content string")
+    books = spark.createDataFrame([("w/a.xlsx", bytearray(BOOK))], "path string, content binary")
+    got = {(r.path, r.reader, r.records) for r in route_landed_files(files, books).collect()}
+    assert got == {("a.csv", "csv", 2), ("b.CSV", "csv", 1), ("w/a.xlsx", "excel", 3)}
+    odd = spark.createDataFrame([("notes.txt", "x")], "file_name string, content string")
+    with pytest.raises(ValueError):
+        route_landed_files(odd, books)
