@@ -7,10 +7,13 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode whitespace (spaces, tabs, line breaks, no-break
-# spaces); (?U) turns on Unicode character classes in the JVM regex engine,
-# which plain F.trim does not use.
-OUTER_WHITESPACE = r"(?U)^\s+|\s+$"
+# The characters with the Unicode White_Space property: tab, line feed, vertical
+# tab, form feed, carriage return, space, next line, no-break space, ogham
+# space mark, the spaces U+2000 to U+200A, line and paragraph separators,
+# narrow no-break space, medium mathematical space and ideographic space.
+UNICODE_WHITESPACE = ("\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+                      + "".join(chr(c) for c in range(0x2000, 0x200B))
+                      + "\u2028\u2029\u202f\u205f\u3000")
 
 # Field values a CSV reader takes as missing: the empty string and the usual
 # spellings of NA, NULL, None and NaN.
@@ -25,8 +28,12 @@ def _col(c) -> Column:
 
 
 def trim_unicode(value) -> Column:
-    """Strip outer Unicode whitespace; null stays null, blank becomes ''."""
-    return F.regexp_replace(_col(value), OUTER_WHITESPACE, "")
+    """Strip outer Unicode whitespace; null stays null, blank becomes ''.
+
+    A character-set trim, not a regex: the JVM regex engine with Unicode
+    classes costs several times more per value.
+    """
+    return F.trim(_col(value), F.lit(UNICODE_WHITESPACE))
 
 
 def null_if_missing(value, tokens=MISSING_TOKENS) -> Column:
