@@ -40,16 +40,17 @@ def flag_unknown_references(facts: DataFrame, refs: Sequence[tuple[str, DataFram
     """Add a ``reason`` naming the references each fact row fails, null when all are known.
 
     ``refs`` holds (fact column, master table, master column, reason label).
-    A null id is unknown. Each master is reduced to its distinct ids first;
-    ids proven small are broadcast, others joined by shuffle (adaptive
-    execution splits skewed keys).
+    A null id is unknown. Each master is reduced to its distinct ids first.
+    Adaptive execution measures that reduced side at run time and broadcasts
+    it when it is below the broadcast threshold; otherwise the join is
+    shuffled and skewed key partitions (a best-selling item) are split.
     """
     out = facts
     flags = []
     for i, (col, master, master_col, label) in enumerate(refs):
         flag, idc = f"__known_{i}", f"__id_{i}"
         ids = master.select(F.col(master_col).alias(idc)).where(F.col(idc).isNotNull()).distinct()
-        ids = broadcast_if_bounded(ids.withColumn(flag, F.lit(True)))
+        ids = ids.withColumn(flag, F.lit(True))
         out = out.join(ids, F.col(col) == F.col(idc), "left").drop(idc)
         flags.append((flag, label))
     unknown = [F.col(flag).isNull() for flag, _ in flags]
@@ -86,9 +87,11 @@ def fill_from_catalogue(facts: DataFrame, catalogue: DataFrame, key: str, column
 
     Catalogue rows per key must agree; the first non-null value per key is
     used. ``filled_name`` is true exactly where a catalogue value was used.
+    The catalogue is reduced to one row per key first; adaptive execution
+    broadcasts it when its measured size allows.
     """
     ref = catalogue.groupBy(key).agg(F.first(column, ignorenulls=True).alias("__ref"))
-    joined = facts.join(broadcast_if_bounded(ref), key, "left")
+    joined = facts.join(ref, key, "left")
     return (joined.withColumn(filled_name, F.col(column).isNull() & F.col("__ref").isNotNull())
                   .withColumn(column, F.coalesce(F.col(column), F.col("__ref")))
                   .drop("__ref"))

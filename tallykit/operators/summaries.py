@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallykit.session import materialize
+from pyspark import StorageLevel
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                  T.DoubleType, T.DecimalType, T.BooleanType)
@@ -156,10 +156,19 @@ def auto_time_series(df: DataFrame, y: str, total_name: str = "total") -> DataFr
 
 @dataclass
 class Summary:
-    """Figures as (section, label, value) rows plus a preview of stored rows."""
+    """Figures as (section, label, value) rows plus a preview of stored rows.
+
+    ``release()`` frees the persisted group rows behind the figures once they
+    have been written or collected.
+    """
 
     figures: DataFrame
     preview: DataFrame
+    groups: DataFrame | None = None
+
+    def release(self) -> None:
+        if self.groups is not None:
+            self.groups.unpersist()
 
 
 def _figure(section: str, label: Column, value: Column) -> list[Column]:
@@ -186,14 +195,15 @@ def _kpi_rows(per_x: DataFrame, numeric: bool, categorical_average: bool) -> Dat
 
 
 def _summary_groups(df: DataFrame, x: str, y: str, numeric: bool, count_rows: bool,
-                    date_col: str | None = None) -> tuple[DataFrame, DataFrame | None]:
+                    date_col: str | None = None) -> tuple[DataFrame, DataFrame | None, DataFrame]:
     """The per-category aggregate and, with ``date_col``, the per-month one, from one scan.
 
     Both groupings come from one grouping-sets aggregate whose small result
-    is written once; every figure is then cut from that table, so the source
-    is scanned once however many sections use it. Per category (null
-    included): rows, and the sum and count of a numeric measure or the
-    non-null count of a text one, plus the bar value.
+    (one row per category and month) is persisted; every figure is then cut
+    from it, so the source is scanned once however many sections use it. Per
+    category (null included): rows, and the sum and count of a numeric
+    measure or the non-null count of a text one, plus the bar value. Returns
+    the persisted frame too, for :meth:`Summary.release`.
     """
     aggs = [F.count(F.lit(1)).alias("rows")]
     if numeric:
@@ -207,7 +217,7 @@ def _summary_groups(df: DataFrame, x: str, y: str, numeric: bool, count_rows: bo
         src = df.select(F.col(x).alias("x"), F.trunc(F.col(date_col).cast("date"), "month").alias("month"), y)
         grouped = (src.groupingSets([[F.col("x")], [F.col("month")]], "x", "month")
                       .agg(*aggs, F.grouping_id("x", "month").alias("gid")))
-    grouped = materialize(grouped, "summary_groups")
+    grouped = grouped.persist(StorageLevel.MEMORY_AND_DISK)
     per_x = grouped.filter(F.col("gid") == 1)
     if numeric:
         per_x = per_x.withColumn("bar", F.coalesce(F.col("sum_y").cast("double"), F.lit(0.0)))
@@ -217,7 +227,7 @@ def _summary_groups(df: DataFrame, x: str, y: str, numeric: bool, count_rows: bo
     if date_col is not None and numeric:
         monthly = (grouped.filter((F.col("gid") == 2) & F.col("month").isNotNull())
                           .select("month", F.col("sum_y").alias("total")))
-    return per_x, monthly
+    return per_x, monthly, grouped
 
 
 def _top_and_share(per_x: DataFrame, top_n: int, share_n: int, top_section: str,
@@ -239,7 +249,7 @@ def dashboard_dataset(df: DataFrame, x: str | None = None, y: str | None = None,
     measure), ``pie`` (shares of the first ``pie_n`` bars) and ``monthly`` (the
     gap-filled series over the detected date column, labelled by month end).
     The whole table is used unless ``max_rows`` caps it. The table is scanned
-    once; the grouped rows behind all sections are written once (small).
+    once; the grouped rows behind all sections are persisted (small).
     """
     x = x or df.columns[0]
     y = y or (df.columns[1] if len(df.columns) > 1 else df.columns[0])
@@ -250,7 +260,7 @@ def dashboard_dataset(df: DataFrame, x: str | None = None, y: str | None = None,
     if date_col is not None and isinstance(df.schema[date_col].dataType, T.StringType):
         from tallykit.operators.clean import parse_dates_best_format
         df = parse_dates_best_format(df, [date_col])
-    per_x, monthly = _summary_groups(df, x, y, numeric, count_rows=False, date_col=date_col)
+    per_x, monthly, grouped = _summary_groups(df, x, y, numeric, count_rows=False, date_col=date_col)
     kpi = _kpi_rows(per_x, numeric, categorical_average=False)
     bar, pie = _top_and_share(per_x, bar_n, pie_n, "bar", "pie")
     parts = [kpi, bar, pie]
@@ -261,7 +271,7 @@ def dashboard_dataset(df: DataFrame, x: str | None = None, y: str | None = None,
     figures = parts[0]
     for p in parts[1:]:
         figures = figures.unionByName(p)
-    return Summary(figures, df.limit(preview_n))
+    return Summary(figures, df.limit(preview_n), grouped)
 
 
 def report_dataset(df: DataFrame, x: str, y: str, top_n: int = 15, share_n: int = 8,
@@ -274,7 +284,7 @@ def report_dataset(df: DataFrame, x: str, y: str, top_n: int = 15, share_n: int
     ``share`` (each of the first ``share_n`` top rows over their sum).
     """
     numeric = is_numeric(df, y)
-    per_x, _ = _summary_groups(df, x, y, numeric, count_rows=True)
+    per_x, _, grouped = _summary_groups(df, x, y, numeric, count_rows=True)
     kpi = _kpi_rows(per_x, numeric, categorical_average=not numeric)
     top, share = _top_and_share(per_x, top_n, share_n, "top", "share")
-    return Summary(kpi.unionByName(top).unionByName(share), df.limit(sample_n))
+    return Summary(kpi.unionByName(top).unionByName(share), df.limit(sample_n), grouped)

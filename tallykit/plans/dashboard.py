@@ -58,6 +58,7 @@ def auto_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def _deliver(spark: SparkSession, summary: summaries.Summary, output_dir: str, preview_name: str) -> DataFrame:
     summary.figures.write.mode("errorifexists").parquet(f"{output_dir}/figures")
     summary.preview.write.mode("errorifexists").parquet(f"{output_dir}/{preview_name}")
+    summary.release()
     return spark.read.parquet(f"{output_dir}/figures")
 
 
@@ -83,6 +84,7 @@ def report_build(spark: SparkSession, data_dir: str, x: str = "outlet_type", y:
     output_dir = output_dir or new_run_dir(spark, "report_build")
     summary = summaries.report_dataset(sales(spark, data_dir), x, y)
     summary.figures.write.mode("errorifexists").parquet(f"{output_dir}/figures")
+    summary.release()
     figures = spark.read.parquet(f"{output_dir}/figures")
     for section in ("kpi", "top", "share"):
         figures.filter(F.col("section") == section).write.mode("errorifexists").parquet(f"{output_dir}/{section}")
