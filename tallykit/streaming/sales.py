@@ -13,8 +13,9 @@ where it left off:
 - Aggregates keyed by sale time keep no watermark by default, so no late row
   is dropped; their state holds one entry per key (month, or outlet and day).
   Pass ``lateness`` to bound the state and drop rows later than that.
-- De-duplication keys on (record id, arrival time) with a watermark on the
-  arrival time, so its state only spans the watermark delay.
+- De-duplication checks each micro-batch against the rows already written
+  for the same arrival days, so it keeps no unbounded state and drops no row
+  for arriving out of order.
 - The latest-version table is maintained by merging each micro-batch into a
   versioned change log (see ``tallykit.operators.merge``).
 """
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 from tallykit.functions.numeric import mean_rounded
 from tallykit.operators.merge import VersionedTable
@@ -107,25 +109,49 @@ def late_arrivals(stream: DataFrame, late_after_hours: float = 24.0) -> DataFram
         F.max(delay_h).alias("max_delay_hours"))
 
 
-def start_dedup(stream: DataFrame, out_dir: str, delay: str = "1 day",
-                available_now: bool = True) -> StreamingQuery:
-    """Append each arriving row once, dropping re-deliveries (same record id and arrival time).
+def start_dedup(stream: DataFrame, out_dir: str, keys: tuple[str, ...] = ("record_id", "ingested_at"),
+                partition_col: str = "load_batch", available_now: bool = True) -> StreamingQuery:
+    """Append each arriving row once, dropping re-deliveries (rows repeating ``keys``).
 
-    The watermark on arrival time bounds the de-duplication state to
-    ``delay``; corrections carry a later arrival time and pass as new rows.
-    The Parquet sink records committed files, so a restart writes no row twice.
+    Each micro-batch is de-duplicated on its own, then anti-joined with the
+    keys already written with the same ``partition_col`` values (copies are
+    identical rows, so they share every column's value; use the daily load).
+    Output files cover few loads each, so the Parquet min/max statistics on
+    that column let the lookup skip the files of other loads. No state grows
+    without bound and no row is dropped for arriving late.
+    Corrections carry a later arrival time and pass as new rows. A replayed
+    batch rewrites only its own folders, so a restart writes no row twice.
     """
-    arrival = "__arrival"
-    deduped = (stream.withColumn(arrival, F.col("ingested_at").cast("timestamp"))
-                     .withWatermark(arrival, delay)
-                     .dropDuplicatesWithinWatermark(["record_id", "ingested_at"])
-                     .drop(arrival))
-    writer = (deduped.writeStream.format("parquet").outputMode("append")
-              .option("path", f"{out_dir}/rows").option("checkpointLocation", f"{out_dir}/_checkpoint"))
+    spark = stream.sparkSession
+    rows_path = f"{out_dir}/rows"
+    keys = list(keys)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.dropDuplicates(keys)
+        parts = [r[0] for r in fresh.select(partition_col).distinct().collect()]
+        if not parts:
+            return
+        try:
+            seen = (spark.read.parquet(rows_path)
+                    .filter(F.col(partition_col).isin(parts) & (F.col(BATCH) != batch_id))
+                    .select(*keys))
+            fresh = fresh.join(seen, keys, "left_anti")
+        except AnalysisException:
+            pass
+        (fresh.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .partitionBy(BATCH).parquet(rows_path))
+
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{out_dir}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def deduplicated_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rows written by :func:`start_dedup`."""
+    return spark.read.parquet(f"{out_dir}/rows").drop(BATCH)
+
+
 def start_latest_records(stream: DataFrame, out_dir: str, key: str = "record_id",
                          version: str = "ingested_at", available_now: bool = True,
                          compact_every: int = 100) -> StreamingQuery:
