@@ -43,6 +43,21 @@ def load_table(spark: SparkSession, df: DataFrame, name: str, location: str,
     return table_row_count(spark, name)
 
 
+def load_csv(spark: SparkSession, path: str, name: str, location: str, replace: bool = True,
+             sep: str | None = None) -> DataFrame:
+    """Load CSV files into catalog table ``name``; returns (table_name, row_count).
+
+    Without ``sep`` the separator (comma, semicolon, tab or pipe) is the one
+    the first line uses most; the rest follows :func:`load_table`.
+    """
+    from tallykit.sources.csv_files import detect_separator, read_csv
+
+    if sep is None:
+        first = spark.read.text(path).limit(1).collect()
+        sep = detect_separator(first[0][0]) if first else ","
+    return load_table(spark, read_csv(spark, path, sep=sep), name, location, replace)
+
+
 def table_row_count(spark: SparkSession, name: str) -> DataFrame:
     """(table_name, row_count) of a catalog table."""
     return spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(

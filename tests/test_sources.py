@@ -158,3 +158,14 @@ def test_route_landed_files_counts_and_rejects(spark):
     odd = spark.createDataFrame([("notes.txt", "x")], "file_name string, content string")
     with pytest.raises(ValueError):
         route_landed_files(odd, books)
+
+
+def test_load_csv_sniffs_separator(spark):
+    folder = scratch()
+    with open(os.path.join(folder, "t.csv"), "w") as f:
+        f.write("a;b\n1;x\n2;y\n")
+    name = "default.tallykit_test_csv"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    assert catalog.load_csv(spark, os.path.join(folder, "t.csv"), name, scratch()).first().row_count == 2
+    assert dict(spark.table(name).dtypes) == {"a": "bigint", "b": "string"}
+    spark.sql(f"DROP TABLE {name}")
