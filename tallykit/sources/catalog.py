@@ -30,11 +30,16 @@ def load_table(spark: SparkSession, df: DataFrame, name: str, location: str,
     (or replaced) over that folder only after the write has finished, so the
     source has been read in full before anything is replaced. With
     ``replace=False`` an existing table makes the load fail and stays intact;
-    a load never appends.
+    a load never appends. Only tables over their own folder (external
+    tables, as loads create) are replaced: dropping one removes its catalog
+    entry and leaves its files. A managed table, whose files a drop would
+    delete, makes the load fail instead.
     """
     exists = spark.catalog.tableExists(name)
     if exists and not replace:
         raise TableExistsError(f"table {name} exists and replace is off")
+    if exists and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise TableExistsError(f"table {name} is a managed table; replacing it would delete its files")
     folder = f"{location.rstrip('/')}/{name.replace('.', '/')}/v-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(folder)
     if exists:
