@@ -113,7 +113,10 @@ class VersionedTable:
         done = self.committed_loads()
         if not done:
             return
+        _, upto = self._snapshot()
+        if upto is not None and upto >= done[-1]:
+            return
         path = f"{self.path}/snapshots/upto={done[-1]}"
-        self.current().write.mode("overwrite").parquet(path)
+        self.current().write.mode("errorifexists").parquet(path)
         mark = self.spark.createDataFrame([(done[-1], path)], ["upto", "path"])
         mark.write.mode("append").parquet(f"{self.path}/_snapshots")

@@ -36,11 +36,15 @@ def read_by_extension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_sales_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the sales table as a CSV folder (replacing earlier output) and read it back typed."""
+    """Write the sales table as a CSV folder (replacing earlier output there) and read it back typed.
+
+    The export goes to ``<output_dir>/exports/item_outlet_sales``; parent
+    folders are created, and an earlier export at that path is replaced.
+    """
     output_dir = output_dir or new_run_dir(spark, "write_sales_csv")
     df = sales(spark, data_dir)
     path = f"{output_dir}/exports/item_outlet_sales"
-    write_csv(df, path)
+    write_csv(df, path, replace=True)
     return read_csv_like(spark, path, df)
 
 

@@ -22,12 +22,13 @@ _CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, replace: bool = True) -> None:
+def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:
     """Write ``df`` as a folder of CSV parts with a header.
 
-    Parent folders are created; with ``replace`` earlier output at ``path`` is
-    replaced, otherwise an existing path makes the write fail. A null field is
-    written empty and an empty string as ``""``, so the two stay apart.
+    Parent folders are created. An existing ``path`` makes the write fail
+    unless the caller asks to ``replace`` the earlier output there. A null
+    field is written empty and an empty string as ``""``, so the two stay
+    apart.
     """
     (df.write.mode("overwrite" if replace else "errorifexists")
        .options(**_CSV_OPTIONS).csv(path))

@@ -118,7 +118,9 @@ def test_csv_round_trip_keeps_values(spark):
     df = spark.createDataFrame(rows, "id bigint, s string, e string, m decimal(12,2), t timestamp_ntz, q string")
     path = os.path.join(scratch(), "out", "nested")
     write_csv(df, path)
-    write_csv(df, path)
+    with pytest.raises(Exception):
+        write_csv(df, path)
+    write_csv(df, path, replace=True)
     back = read_csv_like(spark, path, df)
     assert sorted(back.collect()) == sorted(df.collect())
 
