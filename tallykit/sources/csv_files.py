@@ -78,16 +78,20 @@ def csv_headers(files: DataFrame, name_col: str, content_col: str) -> DataFrame:
 
 
 def common_header(headers: DataFrame) -> list[str]:
-    """The first file's header (by path); every other file must carry the same names."""
-    first = headers.orderBy("path").select("header").first()
-    if first is None:
+    """The first file's header (by path); every other file must carry the same names.
+
+    One job: headers are grouped by their sorted names, so only the distinct
+    header variants (with their first path) reach the driver.
+    """
+    variants = (headers.groupBy(F.array_sort("header").alias("names"))
+                       .agg(F.min_by("header", "path").alias("header"), F.min("path").alias("path"))
+                       .orderBy("path").limit(6).collect())
+    if not variants:
         return []
-    names = list(first["header"])
-    odd = (headers.filter(F.array_sort("header") != F.array_sort(F.array(*[F.lit(n) for n in names])))
-                  .select("path").limit(5).collect())
-    if odd:
-        raise ValueError(f"files with another header: {[r['path'] for r in odd]}")
-    return names
+    if len(variants) > 1:
+        raise ValueError(f"files with another header than {variants[0]['path']}: "
+                         f"{[r['path'] for r in variants[1:]]}")
+    return list(variants[0]["header"])
 
 
 def parse_csv_files(files: DataFrame, name_col: str = "file_name", content_col: str = "content",

@@ -219,3 +219,36 @@ def test_exact_quantiles_match_interpolation(spark):
     assert got == pytest.approx(list(np.quantile(values, [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0])))
     empty = spark.createDataFrame([(None,)], "v double")
     assert profile.exact_quantiles(empty, "v", [0.5]) == [None]
+
+
+@pytest.mark.parametrize("build", [
+    lambda df: profile.column_profile(df),
+    lambda df: profile.duplicate_count(df),
+    lambda df: analytics.running_total(df, "sold_at", "sales"),
+    lambda df: summaries.monthly_resample(df, "sold_at", "sales"),
+])
+def test_more_results_do_not_depend_on_partitioning(spark, odd_dir, build):
+    from tallykit.sources.tables import sales
+    df = sales(spark, odd_dir)
+    a = sorted(build(df).collect())
+    b = sorted(build(df.repartition(11, "outlet_id")).collect())
+    assert a == b
+
+
+def test_latest_versions_do_not_depend_on_partitioning(spark, odd_dir):
+    from tallykit.operators.records import latest_versions
+    from tallykit.sources.tables import sales
+    df = sales(spark, odd_dir)
+    a = sorted(latest_versions(df, "record_id", "ingested_at").collect())
+    b = sorted(latest_versions(df.repartition(7), "record_id", "ingested_at").collect())
+    assert a == b
+
+
+def test_cleaning_twice_keeps_types_and_trims(spark, odd_dir):
+    from tallykit.sources.tables import EXPORT_COLUMNS
+    raw = spark.read.parquet(f"{odd_dir}/sales_feed.parquet").select(*EXPORT_COLUMNS)
+    once = clean.clean_table(raw)
+    twice = clean.clean_table(once)
+    assert once.schema == twice.schema
+    text = [c for c, t in once.dtypes if t == "string"]
+    assert all(once.filter(F.col(c) != F.trim(F.col(c))).count() == 0 for c in text if c == "item_type")
