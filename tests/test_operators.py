@@ -230,8 +230,8 @@ def test_exact_quantiles_match_interpolation(spark):
 def test_more_results_do_not_depend_on_partitioning(spark, odd_dir, build):
     from tallykit.sources.tables import sales
     df = sales(spark, odd_dir)
-    a = sorted(build(df).collect())
-    b = sorted(build(df.repartition(11, "outlet_id")).collect())
+    a = sorted(build(df).collect(), key=repr)
+    b = sorted(build(df.repartition(11, "outlet_id")).collect(), key=repr)
     assert a == b
 
 
@@ -239,8 +239,8 @@ def test_latest_versions_do_not_depend_on_partitioning(spark, odd_dir):
     from tallykit.operators.records import latest_versions
     from tallykit.sources.tables import sales
     df = sales(spark, odd_dir)
-    a = sorted(latest_versions(df, "record_id", "ingested_at").collect())
-    b = sorted(latest_versions(df.repartition(7), "record_id", "ingested_at").collect())
+    a = sorted(latest_versions(df, "record_id", "ingested_at").collect(), key=repr)
+    b = sorted(latest_versions(df.repartition(7), "record_id", "ingested_at").collect(), key=repr)
     assert a == b
 
 
@@ -250,5 +250,4 @@ def test_cleaning_twice_keeps_types_and_trims(spark, odd_dir):
     once = clean.clean_table(raw)
     twice = clean.clean_table(once)
     assert once.schema == twice.schema
-    text = [c for c, t in once.dtypes if t == "string"]
-    assert all(once.filter(F.col(c) != F.trim(F.col(c))).count() == 0 for c in text if c == "item_type")
+    assert once.filter(F.col("item_type") != F.trim(F.col("item_type"))).count() == 0
