@@ -2,52 +2,80 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import itertools
+import re
+import string
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+TIME_OF_DAY_PATTERN = "HH:mm:ss"
+
+# Pattern letters and the value shapes they allow: fixed-width fields give one
+# run of digits, single letters one or two digits, MMM a three-letter name.
+_TOKEN_SHAPES = {"yyyy": ["dddd"], "MM": ["dd"], "dd": ["dd"], "HH": ["dd"], "mm": ["dd"], "ss": ["dd"],
+                 "M": ["d", "dd"], "d": ["d", "dd"], "MMM": ["aaa"]}
+
+
+def pattern_shapes(pattern: str) -> frozenset[str]:
+    """Every shape (letters as ``a``, digits as ``d``) a whole value written in ``pattern`` can have."""
+    tokens = re.findall(r"y+|M+|d+|H+|m+|s+|[^A-Za-z]+", pattern)
+    options = [_TOKEN_SHAPES.get(t, [t]) for t in tokens]
+    return frozenset("".join(p) for p in itertools.product(*options))
+
 
 @dataclass(frozen=True)
 class DateFormat:
-    """A date pattern for Spark's parser and a regex the whole value must match first.
+    """A date pattern for Spark's parser, with the value shapes it accepts.
 
-    The regex guard keeps Spark's parser from accepting partial shapes (a bare
-    year parses as a date otherwise); every format also accepts a time of day
-    ``HH:mm:ss`` after one space.
+    A value is tried with the pattern only when its whole shape fits, which
+    keeps Spark's parser from accepting partial shapes (a bare year parses as
+    a date otherwise) and avoids a parse attempt per format. Every format
+    also accepts a time of day ``HH:mm:ss`` after one space.
     """
 
     name: str
     pattern: str
-    shape: str
+    date_shapes: frozenset[str] = field(init=False)
+    time_shapes: frozenset[str] = field(init=False)
+
+    def __post_init__(self):
+        object.__setattr__(self, "date_shapes", pattern_shapes(self.pattern))
+        object.__setattr__(self, "time_shapes", pattern_shapes(f"{self.pattern} {TIME_OF_DAY_PATTERN}"))
 
 
 # Candidate formats in tie-break order: when two parse equally many values of a
 # column, the earlier one wins.
 DATE_FORMATS = [
-    DateFormat("iso", "yyyy-MM-dd", r"\d{4}-\d{2}-\d{2}"),
-    DateFormat("month_first_slash", "M/d/yyyy", r"\d{1,2}/\d{1,2}/\d{4}"),
-    DateFormat("day_first_slash", "d/M/yyyy", r"\d{1,2}/\d{1,2}/\d{4}"),
-    DateFormat("year_first_slash", "yyyy/M/d", r"\d{4}/\d{1,2}/\d{1,2}"),
-    DateFormat("month_first_dash", "M-d-yyyy", r"\d{1,2}-\d{1,2}-\d{4}"),
-    DateFormat("day_first_dash", "d-M-yyyy", r"\d{1,2}-\d{1,2}-\d{4}"),
-    DateFormat("day_month_name", "d MMM yyyy", r"\d{1,2} [A-Za-z]{3} \d{4}"),
-    DateFormat("month_name_day", "MMM d, yyyy", r"[A-Za-z]{3} \d{1,2}, \d{4}"),
+    DateFormat("iso", "yyyy-MM-dd"),
+    DateFormat("month_first_slash", "M/d/yyyy"),
+    DateFormat("day_first_slash", "d/M/yyyy"),
+    DateFormat("year_first_slash", "yyyy/M/d"),
+    DateFormat("month_first_dash", "M-d-yyyy"),
+    DateFormat("day_first_dash", "d-M-yyyy"),
+    DateFormat("day_month_name", "d MMM yyyy"),
+    DateFormat("month_name_day", "MMM d, yyyy"),
 ]
 
-TIME_OF_DAY_PATTERN = "HH:mm:ss"
-TIME_OF_DAY_SHAPE = r"\d{2}:\d{2}:\d{2}"
+
+def value_shape(value: Column) -> Column:
+    """The value with every ASCII letter as ``a`` and every digit as ``d`` (two translations, no regex)."""
+    letters = F.translate(value, string.ascii_letters, "a" * len(string.ascii_letters))
+    return F.translate(letters, string.digits, "d" * 10)
 
 
-def parse_with_format(value: Column, fmt: DateFormat) -> Column:
+def parse_with_format(value: Column, fmt: DateFormat, shape: Column | None = None) -> Column:
     """The timestamp (no zone) of a value written whole in ``fmt``, else null.
 
     Impossible dates such as 2024-02-30 give null. Parsing runs in the
     session time zone and is cast straight back, so wall-clock values are
-    kept (sessions built by this library use UTC).
+    kept (sessions built by this library use UTC). ``shape`` may carry
+    :func:`value_shape` of the value when it is already computed.
     """
+    shape = shape if shape is not None else value_shape(value)
     date_only = F.try_to_timestamp(value, F.lit(fmt.pattern))
     with_time = F.try_to_timestamp(value, F.lit(f"{fmt.pattern} {TIME_OF_DAY_PATTERN}"))
-    parsed = (F.when(value.rlike(f"^{fmt.shape}$"), date_only)
-               .when(value.rlike(f"^{fmt.shape} {TIME_OF_DAY_SHAPE}$"), with_time))
+    parsed = (F.when(shape.isin(sorted(fmt.date_shapes)), date_only)
+               .when(shape.isin(sorted(fmt.time_shapes)), with_time))
     return parsed.cast("timestamp_ntz")

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallykit.functions.dates import DATE_FORMATS, DateFormat, parse_with_format
+from tallykit.functions.dates import DATE_FORMATS, DateFormat, parse_with_format, value_shape
 from tallykit.functions.numeric import DECIMAL_NUMERAL, DEFAULT_SYMBOLS, INTEGER_NUMERAL, strip_symbols
 from tallykit.functions.text import MISSING_TOKENS, normalize_names, null_if_missing, trim_unicode
 from tallykit.session import materialize
@@ -115,8 +115,18 @@ def date_candidates(df: DataFrame, hints=DATE_NAME_HINTS) -> list[str]:
     return [c for c in string_columns(df) if any(h in c.lower() for h in hints)]
 
 
+def _as_is(c: Column) -> Column:
+    return c
+
+
+def _with_shapes(df: DataFrame, columns: list[str], prepare) -> DataFrame:
+    """Add ``__shape_<i>``, the letter/digit shape of each (prepared) candidate column."""
+    return df.select("*", *[value_shape(prepare(F.col(c))).alias(f"__shape_{i}") for i, c in enumerate(columns)])
+
+
 def _date_stat_aggs(columns: list[str], formats: list[DateFormat], prepare) -> list[Column]:
-    return [F.count(parse_with_format(prepare(F.col(c)), fmt)).alias(f"date_{i}_{j}")
+    """Per column and format, how many whole values parse (needs :func:`_with_shapes`)."""
+    return [F.count(parse_with_format(prepare(F.col(c)), fmt, F.col(f"__shape_{i}"))).alias(f"date_{i}_{j}")
             for i, c in enumerate(columns) for j, fmt in enumerate(formats)]
 
 
@@ -138,7 +148,7 @@ def choose_date_formats(df: DataFrame, columns: list[str],
     """For each column the format parsing most whole values (earlier wins ties); none if nothing parses."""
     if not columns:
         return {}
-    row = df.agg(*_date_stat_aggs(columns, formats, lambda c: c)).first()
+    row = _with_shapes(df, columns, _as_is).agg(*_date_stat_aggs(columns, formats, _as_is)).first()
     return _pick_formats(row, columns, formats)
 
 
@@ -256,7 +266,7 @@ def clean(df: DataFrame, threshold: float = 0.8, symbols: str = DEFAULT_SYMBOLS,
             + [F.count(F.col(c)).alias(f"nn_{i}") for i, c in enumerate(deduped.columns)]
             + _date_stat_aggs(candidates, formats, prepare)
             + _numeric_stat_aggs(text, symbols, prepare))
-    row = with_copies.agg(*aggs).first()
+    row = _with_shapes(with_copies, candidates, prepare).agg(*aggs).first()
     rows = row["rows"]
 
     counts = {c: row[f"nn_{i}"] for i, c in enumerate(deduped.columns)}
