@@ -1,9 +1,9 @@
 """Data-quality profiles: shape, per-column nulls and distinct values, duplicates, statistics.
 
 Profiles return one row per column and collect nothing to the driver. Exact
-distinct counts turn the table into long form, one (column, value) row per
-cell, which collapses map-side to distinct pairs per task before the shuffle;
-the shuffled rows stay two fields wide whatever the table's width. The
+distinct counts turn the table into long form, one (column, value as text)
+row per cell, which collapses map-side to distinct pairs per task before one
+shuffle; the shuffled rows stay two fields wide whatever the table's width. The
 ``approx_`` variants keep one fixed-size sketch per column instead, so their
 shuffle does not grow with the distinct values at all.
 """
@@ -41,44 +41,45 @@ def null_counts(df: DataFrame) -> DataFrame:
     return df.agg(*aggs)
 
 
-def _groupable(df: DataFrame, c: str) -> Column:
-    """The value as a grouping key: maps, which Spark cannot group, as JSON text."""
-    if isinstance(df.schema[c].dataType, T.MapType):
-        return F.to_json(F.col(c))
-    return F.col(c)
+def _value_text(df: DataFrame, c: str) -> Column:
+    """An exact text key for a value: equal values give equal text, different values different text.
 
+    Floating zero is normalised (-0.0 equals 0.0, as in Spark's grouping);
+    nested values are written as JSON.
+    """
+    dt = df.schema[c].dataType
+    col = F.col(c)
+    if isinstance(dt, (T.FloatType, T.DoubleType)):
+        col = F.when(col == 0, F.lit(0.0)).otherwise(col)
+    if isinstance(dt, (T.ArrayType, T.MapType, T.StructType)):
+        return F.to_json(col)
+    return col.cast("string")
+
+
+def _cells(df: DataFrame, weight: Column) -> list[Column]:
+    return [F.struct(F.lit(i).alias("i"), _value_text(df, c).alias("v"), weight.alias("w"))
+            for i, c in enumerate(df.columns)]
 
-def _type_groups(df: DataFrame) -> dict[str, list[tuple[int, str]]]:
-    groups: dict[str, list[tuple[int, str]]] = {}
-    for i, f in enumerate(df.schema.fields):
-        key = "map" if isinstance(f.dataType, T.MapType) else f.dataType.simpleString()
-        groups.setdefault(key, []).append((i, f.name))
-    return groups
 
+def _count_pairs(long: DataFrame) -> DataFrame:
+    """Per column index: rows, nulls and distinct non-null values of (i, v, w) cells."""
+    pairs = long.groupBy("i", "v").agg(F.sum("w").alias("n"))
+    return pairs.groupBy("i").agg(
+        F.sum("n").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+        F.count("v").alias("distinct"))
 
-def per_column_counts(df: DataFrame, weight: str | None = None) -> DataFrame:
+
+def per_column_counts(df: DataFrame) -> DataFrame:
     """Per column index ``i``: ``rows``, ``nulls`` and ``distinct`` non-null values.
 
-    Columns of one data type share a long form, one (column, value) row per
-    cell with the value kept typed; (column, value) pairs collapse map-side
-    to distinct pairs per task, then each column's pairs are counted. Each
-    type's form reads only its own columns, so together they read the table
-    once. ``weight`` names a column of row multiplicities (default 1).
+    One long form, a (column, value-as-text) row per cell, whose pairs
+    collapse map-side to distinct pairs per task before one shuffle; each
+    column's pairs are then counted. The shuffled rows stay two fields wide
+    whatever the table's width.
     """
-    src = spread_small_input(df)
-    w = F.col(weight) if weight else F.lit(1).cast("bigint")
-    parts = []
-    for cols in _type_groups(df.drop(weight) if weight else df).values():
-        cells = [F.struct(F.lit(i).alias("i"), _groupable(df, c).alias("v"), w.alias("w")) for i, c in cols]
-        pairs = src.select(F.inline(F.array(*cells))).groupBy("i", "v").agg(F.sum("w").alias("n"))
-        parts.append(pairs.groupBy("i").agg(
-            F.sum("n").alias("rows"),
-            F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
-            F.count("v").alias("distinct")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    long = spread_small_input(df).select(F.inline(F.array(*_cells(df, F.lit(1).cast("bigint")))))
+    return _count_pairs(long)
 
 
 def _with_names(df: DataFrame, counts: DataFrame) -> DataFrame:
@@ -235,24 +236,22 @@ def _grouped_counts(df: DataFrame) -> DataFrame:
     """Per column: nulls and distinct values, with the table's rows and duplicate rows on every row.
 
     Identical rows are first grouped with their copy counts (copies collapse
-    map-side); the per-column counts then read those distinct rows weighted
-    by their copies. The table's row count is the copy total and its
-    duplicate count the copy total less the distinct rows, both one small
-    aggregate of the grouped rows (Spark reuses the grouping's shuffle for
-    both branches); a window over the few result rows spreads them onto
-    every column's row.
+    map-side); the long form of those distinct rows, weighted by copies,
+    gives every column's counts. Two extra index values carry the table's
+    row count (-1) and distinct-row count (-2); a window over the few result
+    rows spreads them onto every column's row.
     """
     copies = "__copies"
     grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies))
-    counts = per_column_counts(grouped, weight=copies).select("i", "nulls", "distinct")
-    totals = grouped.agg(F.sum(copies).alias("rows"), F.count(F.lit(1)).alias("distinct")).select(
-        F.lit(-1).alias("i"), F.col("rows").alias("nulls"), F.col("distinct"))
+    cells = _cells(df, F.col(copies))
+    cells += [F.struct(F.lit(-1).alias("i"), F.lit("").alias("v"), F.col(copies).alias("w")),
+              F.struct(F.lit(-2).alias("i"), F.lit("").alias("v"), F.lit(1).cast("bigint").alias("w"))]
+    counts = _count_pairs(grouped.select(F.inline(F.array(*cells))))
     everything = Window.partitionBy()
-    total = F.max(F.when(F.col("i") == -1, F.col("nulls"))).over(everything)
-    distinct_rows = F.max(F.when(F.col("i") == -1, F.col("distinct"))).over(everything)
-    spread = counts.unionByName(totals).select(
-        "i", "nulls", "distinct", F.coalesce(total, F.lit(0)).cast("bigint").alias("total_rows"),
-        F.coalesce(total - distinct_rows, F.lit(0)).cast("bigint").alias("duplicate_rows"))
+    total = F.max(F.when(F.col("i") == -1, F.col("rows"))).over(everything)
+    distinct_rows = F.max(F.when(F.col("i") == -2, F.col("rows"))).over(everything)
+    spread = counts.select("i", "nulls", "distinct", F.coalesce(total, F.lit(0)).cast("bigint").alias("total_rows"),
+                           F.coalesce(total - distinct_rows, F.lit(0)).cast("bigint").alias("duplicate_rows"))
     return _with_names(df, spread.filter(F.col("i") >= 0))
 
 
