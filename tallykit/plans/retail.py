@@ -7,6 +7,7 @@ and are null when there are none.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -182,17 +183,19 @@ def split_suite(grouped: DataFrame) -> dict[str, DataFrame]:
 def retail_analysis_suite(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the six breakdowns in one job, save each as its own table, return them together.
 
-    The grouped rows are computed in one scan and written once; each analysis
-    is then cut from that small table and saved under ``output_dir`` (a fresh
-    run folder under the checkpoint root by default).
+    The grouped rows (one per group of any breakdown, a small table) come
+    from one scan and are persisted while each analysis is cut from them and
+    saved under ``output_dir`` (a fresh run folder by default).
     """
     output_dir = output_dir or new_run_dir(spark, "retail_analysis_suite")
-    suite_groups(sales(spark, data_dir)).write.mode("errorifexists").parquet(f"{output_dir}/groups")
-    grouped = spark.read.parquet(f"{output_dir}/groups")
+    grouped = suite_groups(sales(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     result = None
-    for name, part in split_suite(grouped).items():
-        path = f"{output_dir}/{name}"
-        part.write.mode("errorifexists").parquet(path)
-        saved = spark.read.parquet(path)
-        result = saved if result is None else result.unionByName(saved)
+    try:
+        for name, part in split_suite(grouped).items():
+            path = f"{output_dir}/{name}"
+            part.write.mode("errorifexists").parquet(path)
+            saved = spark.read.parquet(path)
+            result = saved if result is None else result.unionByName(saved)
+    finally:
+        grouped.unpersist()
     return result
