@@ -53,7 +53,11 @@ def sale_features(df: DataFrame) -> DataFrame:
 
 
 def sale_amount_pipeline(label: str = "sales") -> Pipeline:
-    """Impute numbers, encode categories, fit a linear model of the sale amount."""
+    """Impute numbers, encode categories, fit a linear model of the sale amount.
+
+    Fitting reads the training rows a few times in all: medians for the
+    imputer, label counts for the indexers, and one pass of the solver.
+    """
     imputed = [f"{c}__imp" for c in SALE_NUMBERS]
     imputer = Imputer(inputCols=SALE_NUMBERS, outputCols=imputed, strategy="median")
     cat_stages, cat_vectors = _categorical_stages(SALE_CATEGORIES)
@@ -61,8 +65,10 @@ def sale_amount_pipeline(label: str = "sales") -> Pipeline:
                     "mrp_x_supermarket_type3"]
     assembler = VectorAssembler(inputCols=[*imputed, *interactions, *cat_vectors], outputCol="features",
                                 handleInvalid="keep")
+    # The normal-equation solver fits in one distributed pass (the feature
+    # count is small), where iterative solvers pass over the data per step.
     model = LinearRegression(featuresCol="features", labelCol=label, predictionCol="prediction",
-                             regParam=0.01, elasticNetParam=0.0, maxIter=50)
+                             regParam=0.01, elasticNetParam=0.0, solver="normal")
     return Pipeline(stages=[imputer, *cat_stages, assembler, model])
 
 
