@@ -26,11 +26,15 @@ UNKNOWN = "unknown"
 
 
 def _categorical_stages(columns: Sequence[str]) -> tuple[list, list[str]]:
-    """Index and one-hot encode text columns; unseen and null values get their own slot."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep") for c in columns]
+    """Index and one-hot encode text columns; unseen and null values get their own slot.
+
+    One multi-column indexer counts the labels of all columns in one pass.
+    """
+    indexer = StringIndexer(inputCols=list(columns), outputCols=[f"{c}__idx" for c in columns],
+                            handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}__idx" for c in columns],
                             outputCols=[f"{c}__vec" for c in columns], handleInvalid="keep")
-    return [*indexers, encoder], [f"{c}__vec" for c in columns]
+    return [indexer, encoder], [f"{c}__vec" for c in columns]
 
 
 # Sale features: price drives the amount; the categories let the model shift
