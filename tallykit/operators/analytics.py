@@ -148,16 +148,20 @@ def preview_rows(df: DataFrame, n: int = 10, order_by: Sequence[str] | None = No
 
 
 def left_join_since(left: DataFrame, right: DataFrame, key: str, left_cols: Sequence[str],
-                    right_cols: Sequence[str], date_col: str, since: str) -> DataFrame:
+                    right_cols: Sequence[str], date_col: str, since: str,
+                    tie_break: Sequence[str] = ()) -> DataFrame:
     """Left rows dated on or after ``since`` with the matching right rows, by date.
 
     The filter compares the bare column so it reaches the Parquet scan. Null
     dates drop out, null keys never match, repeated right keys multiply rows.
     Spark picks the join strategy from size statistics (a small right side is
     broadcast; a large one is shuffled, and AQE splits skewed key partitions).
+    The global sort range-partitions on the date and then ``tie_break``
+    columns, so many rows sharing one date still spread over several tasks.
     """
     kept = left.filter(F.col(date_col) >= F.lit(since).cast(left.schema[date_col].dataType))
-    lcols = [c for c in dict.fromkeys([key, *left_cols, date_col])]
+    lcols = [c for c in dict.fromkeys([key, *left_cols, date_col, *tie_break])]
     rcols = [c for c in dict.fromkeys([key, *right_cols])]
     joined = kept.select(*lcols).join(right.select(*rcols), on=key, how="left")
-    return joined.orderBy(F.col(date_col).asc()).select(*left_cols, *right_cols)
+    order = [F.col(date_col).asc()] + [F.col(c).asc_nulls_last() for c in tie_break]
+    return joined.orderBy(*order).select(*left_cols, *right_cols)

@@ -58,7 +58,8 @@ def sales_since_with_outlet(spark: SparkSession, data_dir: str, since: str = "20
     """Sales from ``since`` on with their outlet's city, unknown outlets kept, by sale time."""
     return analytics.left_join_since(
         sales(spark, data_dir), outlets(spark, data_dir), "outlet_id",
-        ["outlet_id", "record_id", "sales"], ["city"], "sold_at", since)
+        ["outlet_id", "record_id", "sales"], ["city"], "sold_at", since,
+        tie_break=("record_id", "ingested_at"))
 
 
 def monthly_trend_by_outlet_type(spark: SparkSession, data_dir: str) -> DataFrame:

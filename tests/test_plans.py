@@ -16,7 +16,8 @@ def plan_text(df) -> str:
 def test_dated_join_filters_at_the_scan(spark, data_dir):
     text = plan_text(analysis.sales_since_with_outlet(spark, data_dir))
     assert "PushedFilters: [IsNotNull(sold_at), GreaterThanOrEqual(sold_at,2024-01-01T00:00)]" in text
-    assert "ReadSchema: struct<record_id:bigint,outlet_id:string,sales:decimal(12,2),sold_at:timestamp_ntz>" in text
+    assert ("ReadSchema: struct<record_id:bigint,outlet_id:string,sales:decimal(12,2),sold_at:timestamp_ntz,"
+            "ingested_at:timestamp_ntz>") in text
 
 
 def test_global_rank_limits_before_single_partition(spark, data_dir):
