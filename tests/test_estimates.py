@@ -8,7 +8,13 @@ from tallykit.plans import models, profiling
 from tallykit.sources.tables import sales
 
 
-def test_approx_column_profile_within_bound(spark, data_dir):
+@pytest.fixture(params=["sf0.01", "odd"])
+def any_dir(request, data_dir, odd_dir):
+    return data_dir if request.param == "sf0.01" else odd_dir
+
+
+def test_approx_column_profile_within_bound(spark, any_dir):
+    data_dir = any_dir
     df = sales(spark, data_dir)
     got = {r.column_name: r for r in profiling.approx_column_profile(spark, data_dir).collect()}
     for c in df.columns:
@@ -17,7 +23,8 @@ def test_approx_column_profile_within_bound(spark, data_dir):
         assert got[c].null_count == df.filter(F.col(c).isNull()).count()
 
 
-def test_approx_quartiles_within_rank_bound(spark, data_dir):
+def test_approx_quartiles_within_rank_bound(spark, any_dir):
+    data_dir = any_dir
     values = sorted(float(r.sales) for r in sales(spark, data_dir).filter("sales IS NOT NULL").collect())
     n = len(values)
     r = profiling.approx_summary_statistics(spark, data_dir).first()
@@ -29,7 +36,8 @@ def test_approx_quartiles_within_rank_bound(spark, data_dir):
         assert min(abs(i - target) for i in positions) <= 0.01 * n
 
 
-def test_top_items_and_distinct_items(spark, data_dir):
+def test_top_items_and_distinct_items(spark, any_dir):
+    data_dir = any_dir
     df = sales(spark, data_dir).filter(F.col("item_id").isNotNull())
     n = df.count()
     exact = {r.item_id: r["count"] for r in df.groupBy("item_id").count().collect()}
