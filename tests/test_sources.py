@@ -171,3 +171,31 @@ def test_load_csv_sniffs_separator(spark):
     assert catalog.load_csv(spark, os.path.join(folder, "t.csv"), name, scratch()).first().row_count == 2
     assert dict(spark.table(name).dtypes) == {"a": "bigint", "b": "string"}
     spark.sql(f"DROP TABLE {name}")
+
+
+def _pandas_records(data_dir):
+    """Every landed CSV file parsed by pandas: {file name: list of records as text}."""
+    import pandas as pd
+    from tallykit.sources.csv_files import detect_separator
+    files = pd.read_parquet(os.path.join(data_dir, "feed_files.parquet"))
+    out = {}
+    for name, content in zip(files.file_name, files.content):
+        text = content[1:] if content.startswith("\ufeff") else content
+        sep = detect_separator(text.split("\n", 1)[0])
+        frame = pd.read_csv(io.StringIO(text), sep=sep, dtype=str, keep_default_na=True, skip_blank_lines=True)
+        out[name] = [[None if v != v else v for v in row] for row in frame.itertuples(index=False)]
+    return out
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_read_feed_csv_matches_pandas(spark, which):
+    from tallykit.plans.ingest import read_by_extension, read_feed_csv
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    expected = _pandas_records(data_dir)
+    got = read_feed_csv(spark, data_dir).orderBy("file_name", "record_no").collect()
+    rebuilt = {}
+    for r in got:
+        rebuilt.setdefault(r.file_name, []).append(list(r)[2:])
+    assert rebuilt == expected
+    counts = {r.path: r.records for r in read_by_extension(spark, data_dir).filter("reader = 'csv'").collect()}
+    assert counts == {name: len(rows) for name, rows in expected.items()}
