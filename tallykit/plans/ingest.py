@@ -105,11 +105,12 @@ def run_sql_statement(spark: SparkSession, data_dir: str, sql: str = EXAMPLE_STA
     """Load the three tables into a run database and run a free-form statement against it."""
     database, location = _database(spark, "run_sql_statement")
     load_sales_tables(spark, data_dir, database, location)
+    previous = spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase(database)
     try:
         return catalog.run_sql(spark, sql)
     finally:
-        spark.catalog.setCurrentDatabase("default")
+        spark.catalog.setCurrentDatabase(previous)
 
 
 def run_sql_script(spark: SparkSession, data_dir: str, script: str | None = None) -> DataFrame:
@@ -120,8 +121,9 @@ def run_sql_script(spark: SparkSession, data_dir: str, script: str | None = None
     database, location = _database(spark, "run_sql_script")
     load_sales_tables(spark, data_dir, database, location)
     text = script or resources.files("tallykit.plans").joinpath("scripts/outlet_type_report.sql").read_text()
+    previous = spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase(database)
     try:
         return catalog.run_sql_script(spark, text)
     finally:
-        spark.catalog.setCurrentDatabase("default")
+        spark.catalog.setCurrentDatabase(previous)
