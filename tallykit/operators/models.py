@@ -124,6 +124,87 @@ def predict_outlet_size(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return out.withColumn("confidence", confidence)
 
 
+def _group_majority(known: DataFrame, keys: list[str], label: str) -> DataFrame:
+    """The most common ``label`` per group of ``keys`` (ties to the smaller label)."""
+    counts = known.groupBy(*keys, label).agg(F.count(F.lit(1)).alias("n"))
+    best = F.max_by(F.col(label), F.struct(F.col("n"), F.lit(0) - F.ascii(F.col(label))))
+    return counts.groupBy(*keys).agg(best.alias("predicted_size"))
+
+
+def _predict_majority(known: DataFrame, rows: DataFrame, keys: list[str], label: str) -> DataFrame:
+    overall = _group_majority(known.withColumn("__all", F.lit(1)), ["__all"], label)
+    out = rows.withColumn("__all", F.lit(1)).join(overall.withColumnRenamed("predicted_size", "__overall"),
+                                                  "__all", "left")
+    if keys:
+        out = out.join(_group_majority(known, keys, label), keys, "left")
+        out = out.withColumn("predicted_size", F.coalesce("predicted_size", "__overall"))
+    else:
+        out = out.withColumn("predicted_size", F.col("__overall"))
+    return out.drop("__all", "__overall")
+
+
+# Ways to predict outlet size, simplest first; the simplest wins ties.
+SIZE_METHODS = ["overall_majority", "type_majority", "forest"]
+
+
+def _predict_size(method: str, known: DataFrame, rows: DataFrame) -> DataFrame:
+    if method == "forest":
+        return predict_outlet_size(fit_outlet_size(known), rows).drop("features", "rawPrediction", "probability",
+                                                                     "prediction", "confidence")
+    keys = ["outlet_type"] if method == "type_majority" else []
+    return _predict_majority(known, rows, keys, "outlet_size")
+
+
+def choose_size_method(known: DataFrame, holdout: float = 0.25, seed: int = 11) -> tuple[str, float]:
+    """The size predictor with the best accuracy on held-out known outlets, and that accuracy.
+
+    Candidates are the overall majority size, the majority size per outlet
+    type, and a random forest on type, tier, age and sales volume; a richer
+    method must do strictly better to be chosen.
+    """
+    train, test = known.randomSplit([1 - holdout, holdout], seed=seed)
+    best, best_acc = SIZE_METHODS[0], -1.0
+    for method in SIZE_METHODS:
+        scored = _predict_size(method, train, test)
+        acc = scored.select(F.avg((F.col("predicted_size") == F.col("outlet_size")).cast("double"))).first()[0]
+        acc = acc if acc is not None else 0.0
+        if acc > best_acc:
+            best, best_acc = method, acc
+    return best, best_acc
+
+
+def impute_outlet_size(features: DataFrame) -> DataFrame:
+    """Every outlet with a size: recorded, else predicted by the method that validated best.
+
+    Adds ``predicted_size``, ``method`` and ``validation_accuracy``; the
+    chosen method is refitted on all outlets whose size is known.
+    """
+    known = features.filter(F.col("outlet_size").isNotNull())
+    method, accuracy = choose_size_method(known)
+    scored = _predict_size(method, known, features)
+    return scored.withColumn("method", F.lit(method)).withColumn("validation_accuracy", F.lit(accuracy))
+
+
+def _trend_and_season(t, moy, y, use_season: bool):
+    """Least-squares linear trend and, optionally, a mean actual-over-trend factor per calendar month."""
+    centre = t.mean()
+    if len(y) >= 2:
+        slope, intercept = np.polyfit(t - centre, y, 1)
+    else:
+        slope, intercept = 0.0, float(y.mean()) if len(y) else 0.0
+    season = {}
+    if use_season:
+        trend = intercept + slope * (t - centre)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            ratio = np.where(trend != 0, y / trend, 1.0)
+        season = {m: float(np.mean(ratio[moy == m])) for m in np.unique(moy)}
+
+    def predict(t_new, moy_new):
+        base = intercept + slope * (t_new - centre)
+        return base * season.get(moy_new, 1.0), base
+    return predict
+
+
 def _fit_and_forecast(key: str, horizon: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("month")
@@ -131,34 +212,34 @@ def _fit_and_forecast(key: str, horizon: int):
         months = pd.to_datetime(pdf["month"])
         t = ((months.dt.year - months.dt.year.min()) * 12 + months.dt.month).to_numpy(dtype=float)
         moy = months.dt.month.to_numpy()
-        level_t = t - t.mean()
-        if len(y) >= 2:
-            slope, intercept = np.polyfit(level_t, y, 1)
-        else:
-            slope, intercept = 0.0, float(y.mean()) if len(y) else 0.0
-        trend = intercept + slope * level_t
-        # Seasonal factor per calendar month: mean of actual over trend in that month.
-        with np.errstate(divide="ignore", invalid="ignore"):
-            ratio = np.where(trend != 0, y / trend, 1.0)
-        season = {m: float(np.mean(ratio[moy == m])) for m in np.unique(moy)}
+        # Choose trend alone or trend with calendar-month factors by forecasting
+        # the last ``horizon`` months from the months before them.
+        method = "trend"
+        if len(y) >= 12 + horizon:
+            cut = len(y) - horizon
+            errors = {}
+            for name, season in (("trend", False), ("trend_seasonal", True)):
+                fit = _trend_and_season(t[:cut], moy[:cut], y[:cut], season)
+                errors[name] = float(np.mean([abs(fit(t[i], moy[i])[0] - y[i]) for i in range(cut, len(y))]))
+            method = min(errors, key=lambda k: (errors[k], k != "trend"))
+        fit = _trend_and_season(t, moy, y, method == "trend_seasonal")
         last = months.max()
         rows = []
         for h in range(1, horizon + 1):
             month = (last + pd.DateOffset(months=h)).date()
-            th = t.max() + h - t.mean()
-            base = intercept + slope * th
-            factor = season.get(month.month, 1.0) if len(y) >= 12 else 1.0
-            rows.append((pdf[key].iloc[0], month, float(base * factor), float(base)))
-        return pd.DataFrame(rows, columns=[key, "month", "forecast_total", "trend_total"])
+            value, base = fit(t.max() + h, month.month)
+            rows.append((pdf[key].iloc[0], month, float(value), float(base), method))
+        return pd.DataFrame(rows, columns=[key, "month", "forecast_total", "trend_total", "method"])
     return run
 
 
 def forecast_monthly(monthly: DataFrame, key: str, horizon: int = 3) -> DataFrame:
     """Forecast ``horizon`` months per ``key`` from (key, month, total) rows.
 
-    Per series: a least-squares linear trend times a calendar-month seasonal
-    factor (used once a year of history exists). Each series is one small
-    group, fitted in ``applyInPandas``.
+    Per series: a least-squares linear trend, times a calendar-month factor
+    when that forecast the series' own last ``horizon`` months better
+    (``method`` says which). Each series is one small group, fitted in
+    ``applyInPandas`` after the data is reduced to one row per key and month.
     """
-    schema = f"{key} string, month date, forecast_total double, trend_total double"
+    schema = f"{key} string, month date, forecast_total double, trend_total double, method string"
     return monthly.groupBy(key).applyInPandas(_fit_and_forecast(key, horizon), schema)

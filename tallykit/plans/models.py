@@ -32,21 +32,22 @@ def sales_amount_model(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def outlet_size_imputation(spark: SparkSession, data_dir: str, as_of_year: int = 2025) -> DataFrame:
-    """Fill unknown outlet sizes from a classifier trained on the outlets whose size is known.
+    """Fill unknown outlet sizes with the predictor that does best on held-out known outlets.
 
-    One row per outlet: its recorded size, the size used (recorded, else
-    predicted), whether it was imputed, and the model's confidence.
+    Candidates: the overall majority size, the majority per outlet type, and
+    a random forest on type, tier, age and sales volume. One row per outlet:
+    its recorded size, the size used (recorded, else predicted), whether it
+    was imputed, the method and its held-out accuracy.
     """
     feats = models.outlet_features(outlets(spark, data_dir), sales(spark, data_dir), as_of_year)
-    model = models.fit_outlet_size(feats.filter(F.col("outlet_size").isNotNull()))
-    scored = models.predict_outlet_size(model, feats)
+    scored = models.impute_outlet_size(feats)
     imputed = F.col("outlet_size").isNull()
     return scored.select(
         "outlet_id", "outlet_type", "outlet_location_type", "establishment_year",
         F.col("outlet_size").alias("recorded_size"),
         F.coalesce(F.col("outlet_size"), F.col("predicted_size")).alias("outlet_size"),
-        imputed.alias("imputed"),
-        F.col("confidence").cast("double").alias("confidence"),
+        imputed.alias("imputed"), "method",
+        F.col("validation_accuracy").cast("double").alias("validation_accuracy"),
     ).orderBy("outlet_id")
 
 

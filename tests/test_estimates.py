@@ -104,3 +104,32 @@ def test_versioned_table_merges_idempotently(spark, data_dir, tmp_path_factory):
     table.compact()
     table.merge(spark.createDataFrame([(2, "d", 5, 3)], "k int, v string, version int, load int"))
     assert sorted((r.k, r.v) for r in table.current().collect()) == [(1, "b"), (2, "d")]
+
+
+def test_size_method_at_least_majority_on_held_out(spark, data_dir):
+    from tallykit.operators import models as ops
+    feats = ops.outlet_features(spark.read.parquet(f"{data_dir}/outlets.parquet"), sales(spark, data_dir), 2025)
+    known = feats.filter("outlet_size IS NOT NULL")
+    method, accuracy = ops.choose_size_method(known, seed=5)
+    train, test = known.randomSplit([0.75, 0.25], seed=5)
+    majority = train.groupBy("outlet_size").count().orderBy(F.desc("count"), "outlet_size").first()[0]
+    base = test.select(F.avg((F.col("outlet_size") == majority).cast("double"))).first()[0]
+    assert method in ops.SIZE_METHODS
+    assert accuracy >= base
+
+
+def test_forecast_beats_last_month_on_held_out_months(spark):
+    import os
+    from tallykit.operators import models as ops
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    monthly = (sales(spark, data_dir).filter("sold_at IS NOT NULL")
+               .groupBy("outlet_type", F.trunc(F.col("sold_at").cast("date"), "month").alias("month"))
+               .agg(F.coalesce(F.sum("sales"), F.lit(0)).cast("double").alias("total")))
+    history = monthly.filter("month < DATE'2024-10-01'")
+    actual = monthly.filter("month >= DATE'2024-10-01'")
+    last = history.filter("month = DATE'2024-09-01'").select("outlet_type", F.col("total").alias("last"))
+    joined = ops.forecast_monthly(history, "outlet_type", 3).join(actual, ["outlet_type", "month"]).join(last, "outlet_type")
+    err = joined.select(F.avg(F.abs(F.col("forecast_total") - F.col("total"))).alias("model"),
+                        F.avg(F.abs(F.col("last") - F.col("total"))).alias("naive")).first()
+    assert joined.count() == 12
+    assert err.model <= err.naive, err
