@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallykit.operators import models
-from tallykit.session import new_run_dir
+from tallykit.session import materialize, new_run_dir
 from tallykit.sources.tables import outlets, sales
 
 # Sale rows from this daily load on are held out and scored; earlier rows train.
@@ -39,7 +39,10 @@ def outlet_size_imputation(spark: SparkSession, data_dir: str, as_of_year: int =
     its recorded size, the size used (recorded, else predicted), whether it
     was imputed, the method and its held-out accuracy.
     """
-    feats = models.outlet_features(outlets(spark, data_dir), sales(spark, data_dir), as_of_year)
+    # One row per outlet; written once so that the candidate fits do not
+    # scan the sales table again each.
+    feats = materialize(models.outlet_features(outlets(spark, data_dir), sales(spark, data_dir), as_of_year),
+                        "outlet_features")
     scored = models.impute_outlet_size(feats)
     imputed = F.col("outlet_size").isNull()
     return scored.select(
