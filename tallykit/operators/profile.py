@@ -144,6 +144,23 @@ def key_overview(df: DataFrame, key: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("total_rows"), F.count_distinct(F.col(key)).alias("unique_records"))
 
 
+def _sum_for_mean(df: DataFrame, col: str) -> Column:
+    """The column's sum, exact for decimals and integers, in double for floating columns."""
+    dt = df.schema[col].dataType
+    if isinstance(dt, T.DecimalType):
+        return F.sum(F.col(col))
+    if isinstance(dt, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return F.sum(F.col(col).cast("decimal(38,0)"))
+    return F.sum(F.col(col).cast("double"))
+
+
+def _rounded_mean(df: DataFrame, col: str) -> Column:
+    """Mean from ``s`` and ``count``, two places, half away from zero (exact unless floating)."""
+    if isinstance(df.schema[col].dataType, (T.FloatType, T.DoubleType)):
+        return F.round(F.try_divide(F.col("s"), F.col("count")), 2)
+    return mean_rounded("s", "count")
+
+
 def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> list[float | None]:
     """Exact quantiles with linear interpolation, without gathering the values in one task.
 
@@ -203,12 +220,11 @@ def summary_stats(df: DataFrame, col: str) -> DataFrame:
     the distinct values over range partitions instead of one buffer.
     """
     c = F.col(col)
-    exact_sum = F.sum(c.cast("decimal(38,6)")) if df.schema[col].dataType.typeName() != "decimal" else F.sum(c)
     p25, median, p75 = exact_quantiles(df, col, [0.25, 0.5, 0.75])
-    k = df.agg(F.count(c).alias("count"), exact_sum.alias("s"),
+    k = df.agg(F.count(c).alias("count"), _sum_for_mean(df, col).alias("s"),
                F.stddev_samp(c.cast("double")).alias("sd"),
                F.min(c).cast("double").alias("min"), F.max(c).cast("double").alias("max"))
-    return k.select("count", mean_rounded("s", "count").alias("mean"),
+    return k.select("count", _rounded_mean(df, col).alias("mean"),
                     F.round("sd", 2).alias("std_dev"), "min",
                     F.lit(p25).cast("double").alias("p25"), F.lit(median).cast("double").alias("median"),
                     F.lit(p75).cast("double").alias("p75"), "max")
@@ -221,12 +237,11 @@ def approx_summary_stats(df: DataFrame, col: str, accuracy: int = 10000) -> Data
     values do not fit one buffer.
     """
     c = F.col(col)
-    exact_sum = F.sum(c.cast("decimal(38,6)")) if df.schema[col].dataType.typeName() != "decimal" else F.sum(c)
-    k = df.agg(F.count(c).alias("count"), exact_sum.alias("s"),
+    k = df.agg(F.count(c).alias("count"), _sum_for_mean(df, col).alias("s"),
                F.stddev_samp(c.cast("double")).alias("sd"),
                F.min(c).cast("double").alias("min"), F.max(c).cast("double").alias("max"),
                F.percentile_approx(c.cast("double"), [0.25, 0.5, 0.75], accuracy).alias("q"))
-    return k.select("count", mean_rounded("s", "count").alias("mean"),
+    return k.select("count", _rounded_mean(df, col).alias("mean"),
                     F.round("sd", 2).alias("std_dev"), "min",
                     F.col("q")[0].alias("p25"), F.col("q")[1].alias("median"), F.col("q")[2].alias("p75"),
                     "max")

@@ -55,7 +55,7 @@ def kpi_numeric(df: DataFrame, x: str, y: str) -> DataFrame:
         F.count(F.lit(1)).alias("total_rows"),
         F.count_distinct(F.col(x)).alias("unique_x"),
         F.coalesce(F.sum(m), _zero_like(df, y)).alias("total_y"),
-        (F.sum(m).cast("double") / F.count(m)).alias("avg_y"),
+        F.try_divide(F.sum(m).cast("double"), F.count(m)).alias("avg_y"),
     )
 
 
@@ -185,7 +185,7 @@ def _kpi_rows(per_x: DataFrame, numeric: bool, categorical_average: bool) -> Dat
     items = [("total_rows", F.col("total_rows")), ("unique_x", F.col("unique_x"))]
     if numeric:
         items += [("total_y", F.coalesce(F.col("sum_y").cast("double"), F.lit(0.0))),
-                  ("avg_y", F.col("sum_y").cast("double") / F.col("n_y"))]
+                  ("avg_y", F.try_divide(F.col("sum_y").cast("double"), F.col("n_y")))]
     elif categorical_average:
         items += [("total", F.col("total_rows")),
                   ("average", F.when(F.col("unique_x") != 0,

@@ -134,7 +134,7 @@ def outlet_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         "total_sales",
         mean_rounded("total_sales", "n_sales").alias("avg_sales"),
         mean_rounded("rating_sum", "n_rating").alias("avg_rating"),
-        (F.col("total_sales").cast("double") / F.col("grand_total").cast("double")).alias("sales_share"),
+        F.try_divide(F.col("total_sales").cast("double"), F.col("grand_total").cast("double")).alias("sales_share"),
     ).orderBy("outlet_id")
 
 

@@ -251,3 +251,11 @@ def test_cleaning_twice_keeps_types_and_trims(spark, odd_dir):
     twice = clean.clean_table(once)
     assert once.schema == twice.schema
     assert once.filter(F.col("item_type") != F.trim(F.col("item_type"))).count() == 0
+
+
+def test_means_over_no_values_are_null(spark):
+    df = spark.createDataFrame([("a", None), ("b", None)], "x string, y double")
+    assert summaries.kpi_numeric(df, "x", "y").first().avg_y is None
+    assert profile.summary_stats(df, "y").first().mean is None
+    figures = {(r.section, r.label): r.value for r in summaries.report_dataset(df, "x", "y").figures.collect()}
+    assert figures[("kpi", "avg_y")] is None and figures[("kpi", "total_y")] == 0.0
