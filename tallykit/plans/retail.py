@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallykit.functions.numeric import mean_rounded
 from tallykit.functions.text import harmonize_fat_content
 from tallykit.operators import analytics
-from tallykit.session import new_run_dir
+from tallykit.session import new_run_dir, write_all
 from tallykit.sources.tables import outlets, sales
 
 # Location tiers laid out as matrix columns: stored value and column name.
@@ -185,17 +185,20 @@ def retail_analysis_suite(spark: SparkSession, data_dir: str, output_dir: str |
 
     The grouped rows (one per group of any breakdown, a small table) come
     from one scan and are persisted while each analysis is cut from them and
-    saved under ``output_dir`` (a fresh run folder by default).
+    saved under ``output_dir`` (a fresh run folder by default); the six small
+    writes run as concurrent jobs.
     """
     output_dir = output_dir or new_run_dir(spark, "retail_analysis_suite")
     grouped = suite_groups(sales(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    result = None
+    parts = split_suite(grouped)
     try:
-        for name, part in split_suite(grouped).items():
-            path = f"{output_dir}/{name}"
-            part.write.mode("errorifexists").parquet(path)
-            saved = spark.read.parquet(path)
-            result = saved if result is None else result.unionByName(saved)
+        grouped.count()
+        write_all([lambda part=part, name=name: part.write.mode("errorifexists").parquet(f"{output_dir}/{name}")
+                   for name, part in parts.items()])
     finally:
         grouped.unpersist()
+    result = None
+    for name in parts:
+        saved = spark.read.parquet(f"{output_dir}/{name}")
+        result = saved if result is None else result.unionByName(saved)
     return result

@@ -84,6 +84,21 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     return df
 
 
+def write_all(writes: list) -> None:
+    """Run independent write actions as concurrent Spark jobs (one thread each).
+
+    Spark schedules jobs submitted from separate threads side by side, so
+    several small outputs take about as long as the largest one.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if not writes:
+        return
+    with ThreadPoolExecutor(max_workers=min(8, len(writes))) as pool:
+        for future in [pool.submit(w) for w in writes]:
+            future.result()
+
+
 _SHIPPED: set[str] = set()
 
 
