@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallykit.operators import summaries
-from tallykit.session import new_run_dir
+from tallykit.session import new_run_dir, write_all
 from tallykit.sources.tables import sales
 
 
@@ -56,8 +56,8 @@ def auto_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _deliver(spark: SparkSession, summary: summaries.Summary, output_dir: str, preview_name: str) -> DataFrame:
-    summary.figures.write.mode("errorifexists").parquet(f"{output_dir}/figures")
-    summary.preview.write.mode("errorifexists").parquet(f"{output_dir}/{preview_name}")
+    write_all([lambda: summary.figures.write.mode("errorifexists").parquet(f"{output_dir}/figures"),
+               lambda: summary.preview.write.mode("errorifexists").parquet(f"{output_dir}/{preview_name}")])
     summary.release()
     return spark.read.parquet(f"{output_dir}/figures")
 
@@ -86,7 +86,8 @@ def report_build(spark: SparkSession, data_dir: str, x: str = "outlet_type", y:
     summary.figures.write.mode("errorifexists").parquet(f"{output_dir}/figures")
     summary.release()
     figures = spark.read.parquet(f"{output_dir}/figures")
-    for section in ("kpi", "top", "share"):
-        figures.filter(F.col("section") == section).write.mode("errorifexists").parquet(f"{output_dir}/{section}")
-    summary.preview.write.mode("errorifexists").parquet(f"{output_dir}/sample")
+    writes = [lambda s=section: figures.filter(F.col("section") == s).write.mode("errorifexists")
+              .parquet(f"{output_dir}/{s}") for section in ("kpi", "top", "share")]
+    writes.append(lambda: summary.preview.write.mode("errorifexists").parquet(f"{output_dir}/sample"))
+    write_all(writes)
     return figures
