@@ -8,13 +8,14 @@ cleaning pass, on one of them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallykit.operators import clean as steps
 from tallykit.operators.profile import inspect_profile, stage_profile
-from tallykit.session import new_run_dir
+from tallykit.session import new_run_dir, write_all
 from tallykit.sources.csv_files import parse_csv_files
 from tallykit.sources.excel import read_workbooks
 from tallykit.sources.sinks import write_csv
@@ -93,13 +94,17 @@ def run_cleaning(raw: DataFrame, output_dir: str, materialize_raw: bool = False)
     if materialize_raw:
         raw.write.mode("errorifexists").parquet(f"{output_dir}/raw")
         raw = spark.read.parquet(f"{output_dir}/raw")
-    before = inspect_profile(raw)
-    before.write.mode("errorifexists").parquet(f"{output_dir}/profile_before")
-    result = steps.clean(steps.null_missing_tokens(raw))
+    # The raw profile and the cleaning are independent jobs, as are the CSV
+    # write and the cleaned profile; each pair runs concurrently.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        before = pool.submit(lambda: inspect_profile(raw).write.mode("errorifexists")
+                             .parquet(f"{output_dir}/profile_before"))
+        result = pool.submit(lambda: steps.clean(steps.null_missing_tokens(raw))).result()
+        before.result()
     csv_path = f"{output_dir}/cleaned_csv"
-    write_csv(result.table, csv_path)
-    after = inspect_profile(result.table)
-    after.write.mode("errorifexists").parquet(f"{output_dir}/profile_after")
+    write_all([lambda: write_csv(result.table, csv_path),
+               lambda: inspect_profile(result.table).write.mode("errorifexists")
+               .parquet(f"{output_dir}/profile_after")])
     return CleaningRun(result.table, spark.read.parquet(f"{output_dir}/profile_before"),
                        spark.read.parquet(f"{output_dir}/profile_after"),
                        result.duplicates_removed or 0, csv_path)
