@@ -199,3 +199,65 @@ def test_read_feed_csv_matches_pandas(spark, which):
     assert rebuilt == expected
     counts = {r.path: r.records for r in read_by_extension(spark, data_dir).filter("reader = 'csv'").collect()}
     assert counts == {name: len(rows) for name, rows in expected.items()}
+
+
+def _pandas_cleaned(data_dir):
+    """The cleaning rules applied with pandas to every landed CSV file: the brute-force version."""
+    import re as _re
+
+    import pandas as pd
+    from tallykit.functions.text import UNICODE_WHITESPACE
+    from tallykit.functions.numeric import DECIMAL_NUMERAL
+    from tallykit.functions.text import normalize_names
+    from tallykit.sources.csv_files import detect_separator
+    files = pd.read_parquet(os.path.join(data_dir, "feed_files.parquet"))
+    frames = []
+    for content in files.content:
+        text = content[1:] if content.startswith("\ufeff") else content
+        sep = detect_separator(text.split("\n", 1)[0])
+        frames.append(pd.read_csv(io.StringIO(text), sep=sep, dtype=str, keep_default_na=True))
+    df = pd.concat(frames, ignore_index=True)
+    df.columns = normalize_names(list(df.columns))
+    df = df.dropna(how="all").dropna(axis=1, how="all").drop_duplicates()
+    df = df.apply(lambda c: c.map(lambda v: v.strip(UNICODE_WHITESPACE) if isinstance(v, str) else v))
+
+    def iso(v):
+        if not isinstance(v, str):
+            return None
+        for shape, fmt in ((r"\d{4}-\d{2}-\d{2}", "%Y-%m-%d"), (r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", "%Y-%m-%d %H:%M:%S")):
+            if _re.fullmatch(shape, v):
+                try:
+                    return dt.datetime.strptime(v, fmt)
+                except ValueError:
+                    return None
+        return None
+    df["sale_date"] = df["sale_date"].map(iso)
+    rows = len(df)
+    for c in [c for c in df.columns if c != "sale_date"]:
+        stripped = df[c].map(lambda v: _re.sub("[$,€£%]", "", v) if isinstance(v, str) else v)
+        ok = stripped.map(lambda v: isinstance(v, str) and _re.fullmatch(DECIMAL_NUMERAL[1:-1], v) is not None)
+        if ok.sum() * 5 > rows * 4:
+            ints = stripped[ok].map(lambda v: _re.fullmatch(r"[+-]?\d+", v) is not None).all()
+            df[c] = [(int(v) if ints else float(v)) if k else None for v, k in zip(stripped, ok)]
+    return df
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_clean_feed_files_matches_pandas_rules(spark, which):
+    from tallykit.plans.cleaning import clean_feed_files
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    expected = _pandas_cleaned(data_dir)
+    got = clean_feed_files(spark, data_dir, output_dir=os.path.join(scratch(), "out"))
+    assert got.columns == list(expected.columns)
+
+    import pandas as pd
+
+    def norm(v):
+        if v is None or (not isinstance(v, str) and pd.isna(v)):
+            return None
+        if hasattr(v, "to_pydatetime"):
+            return v.to_pydatetime()
+        return v
+    rows_got = sorted((tuple(norm(v) for v in r) for r in got.collect()), key=repr)
+    rows_exp = sorted((tuple(norm(v) for v in r) for r in expected.itertuples(index=False)), key=repr)
+    assert rows_got == rows_exp
