@@ -161,19 +161,30 @@ def _rounded_mean(df: DataFrame, col: str) -> Column:
     return mean_rounded("s", "count")
 
 
-def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> list[float | None]:
-    """Exact quantiles with linear interpolation, without gathering the values in one task.
+# Distinct values up to which one task may hold them all (a value-to-count map
+# of about this many entries) to compute exact quantiles in one buffer.
+QUANTILE_BUFFER_VALUES = 1_000_000
+
+
+def exact_quantiles(df: DataFrame, col: str, probs: list[float],
+                    buffer_values: int = QUANTILE_BUFFER_VALUES) -> list[float | None]:
+    """Exact quantiles with linear interpolation, without gathering unbounded values in one task.
 
     For fraction q the result is the value at position q * (n - 1) of the
     ascending non-null values (from 0), interpolated between neighbours.
-    Values are first reduced to (value, count) pairs, which are
+    Values are first reduced to (value, count) pairs. When a bounded count
+    proves there are at most ``buffer_values`` of them, Spark's ``percentile``
+    (one value-to-count map) answers directly. Otherwise the pairs are
     range-partitioned and written once; one small job counts each range, and
     a second reads the few values at the wanted positions from within their
-    ranges. Memory per task follows the distinct values of one range.
+    ranges, so memory per task follows the distinct values of one range.
     """
     spark = df.sparkSession
-    counts = (df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
-                .groupBy("v").agg(F.count(F.lit(1)).alias("c")))
+    values = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
+    counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+    if counts.limit(buffer_values + 1).count() <= buffer_values:
+        found = values.agg(F.percentile("v", list(probs)).alias("q")).first()["q"]
+        return list(found) if found is not None else [None for _ in probs]
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ranged = materialize(counts.repartitionByRange(parts, "v").withColumn("pid", F.spark_partition_id()),
                          "quantiles")

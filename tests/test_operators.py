@@ -215,10 +215,14 @@ def test_exact_quantiles_match_interpolation(spark):
     import numpy as np
     values = [3.5, 1.0, 1.0, 7.25, 2.0, 2.0, 2.0, 10.0, -4.0, 0.0, 5.5]
     df = spark.createDataFrame([(v,) for v in values] + [(None,)], "v double").repartition(3)
-    got = profile.exact_quantiles(df, "v", [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0])
-    assert got == pytest.approx(list(np.quantile(values, [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0])))
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
+    expected = list(np.quantile(values, probs))
+    # One buffer (few distinct values) and the range-partitioned way (forced).
+    assert profile.exact_quantiles(df, "v", probs) == pytest.approx(expected)
+    assert profile.exact_quantiles(df, "v", probs, buffer_values=0) == pytest.approx(expected)
     empty = spark.createDataFrame([(None,)], "v double")
     assert profile.exact_quantiles(empty, "v", [0.5]) == [None]
+    assert profile.exact_quantiles(empty, "v", [0.5], buffer_values=0) == [None]
 
 
 @pytest.mark.parametrize("build", [
