@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tallykit.llm import byte_bpe, exact_dedup, near_dedup, packing, token_counts
+from tallykit.llm import byte_bpe, exact_dedup, near_dedup, packing, token_counts, top_k, warc
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,3 +43,13 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose texts differ in white space at most."""
     return exact_dedup.exact_duplicates(_documents(spark, folder))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page as read back from the WARC archives it was written to."""
+    return warc.archived_pages(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product, for every twentieth id."""
+    return top_k.top_k(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("id") % 20 == 0, k=20)
