@@ -7,15 +7,53 @@ place of long results so that runs can be compared.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tallykit.llm import byte_bpe, exact_dedup, near_dedup, packing, token_counts, top_k, warc
+from tallykit.llm import (byte_bpe, exact_dedup, language, near_dedup, packing, personal_data, secrets, token_counts,
+                          top_k, warc)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def _span_list(spans) -> Column:
+    """Spans as kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _counts(kinds: tuple[str, ...], base) -> list[Column]:
+    def number(kind: str) -> Column:
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return [number(kind) for kind in kinds]
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document; each document stands for a repository of the owner named by its source.
+
+    Beside the counts come a hash of the spans that patterns find, all spans,
+    and how many values look live, as only one owner has them.
+    """
+    found = secrets.secrets(_documents(spark, folder), repository_col="doc_id", owner_col="source")
+    base = F.filter("spans", lambda s: s["kind"] != "random")
+    return found.select("doc_id", *_counts(("assign", "access", "hex"), base), F.sha2(_span_list(base), 256).alias("base_sha256"),
+                        _span_list("spans").alias("spans"), F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and a hash of what patterns find, and all spans."""
+    found = personal_data.personal_data(_documents(spark, folder))
+    base = F.filter("spans", lambda s: s["pattern"])
+    return found.select("doc_id", *_counts(personal_data.KINDS, base), F.sha2(_span_list(base), 256).alias("base_sha256"),
+                        _span_list("spans").alias("spans"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labels."""
+    return language.languages(_documents(spark, folder))
+
+
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 4096 tokens."""
     return token_counts.token_counts(_documents(spark, folder), limit=4096)
