@@ -9,7 +9,9 @@ read as text.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
+from functools import cache
 from itertools import accumulate
 
 import numpy as np
@@ -22,8 +24,6 @@ from tallykit.llm.segments import TextEncoder
 # Splits a text into the pieces that are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_CODECS: dict[int, "Codec"] = {}
-
 
 def byte_characters() -> list[str]:
     """A printable character for each byte: itself where it has one, else the next free one from 256 on."""
@@ -54,7 +54,7 @@ class Codec:
         self.by_word = TextEncoder(self.library)
 
     def library(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<i4").tobytes()
+        return array("i", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text."""
@@ -71,9 +71,10 @@ class Codec:
         return (begun[ends] - ~begins[ends]).tolist()
 
 
-def _codec(content: bytes) -> Codec:
-    key = hash(content)
-    return _CODECS.get(key) or _CODECS.setdefault(key, Codec(content))
+@cache
+def codec(content: bytes) -> Codec:
+    """The codec for a vocabulary file, kept for all tasks of a Python worker."""
+    return Codec(content)
 
 
 def encode(docs: DataFrame, vocabulary: bytes | None = None, id_col: str = "doc_id", text_col: str = "text",
@@ -88,12 +89,12 @@ def encode(docs: DataFrame, vocabulary: bytes | None = None, id_col: str = "doc_
     id_type = source.schema["id"].dataType.simpleString()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(content)
+        coder = codec(content)
         for batch in batches:
-            found = [codec.encode(text) for text in strings(batch.column(1))]
+            found = [coder.encode(text) for text in strings(batch.column(1))]
             columns = [batch.column(0), _lists(found, pa.int32())]
             if offsets:
-                columns.append(_lists([np.array(codec.offsets(ids.tolist()), np.int32) for ids in found], pa.int32()))
+                columns.append(_lists([np.array(coder.offsets(ids.tolist()), np.int32) for ids in found], pa.int32()))
             yield pa.RecordBatch.from_arrays(columns, names=[id_col, "ids", "ends"][:len(columns)])
 
     return source.mapInArrow(encoded, f"`{id_col}` {id_type}, ids array<int>" + ", ends array<int>" * offsets)
@@ -106,9 +107,9 @@ def decode(encoded: DataFrame, vocabulary: bytes | None = None) -> DataFrame:
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(content)
+        coder = codec(content)
         for batch in batches:
-            texts = [codec.decode_bytes(ids.values.to_pylist()) if ids.is_valid else b"" for ids in batch.column(at)]
+            texts = [coder.decode_bytes(ids.values.to_numpy().tolist()) if ids.is_valid else b"" for ids in batch.column(at)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=[*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(decoded, schema + ", decoded binary")

@@ -16,31 +16,26 @@ kept, so a large family of copies gives rows in proportion to its size.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tallykit.llm.common import pick, store
+from tallykit.llm.segments import Recent
 
-_WORDS: dict[int, "WordHashes"] = {}
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                  0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
 
 
-class WordHashes(dict):
-    """64-bit hash of each word, kept for words met before."""
+class WordHashes(Recent):
+    """64-bit hash of each word."""
 
-    def __missing__(self, word: bytes) -> int:
-        import xxhash
-
-        value = xxhash.xxh3_64_intdigest(word)
-        if len(word) <= 48:
-            if len(self) >= 300_000:
-                self.clear()
-            self[word] = value
-        return value
+    def compute(self, word: bytes) -> int:
+        return xxhash.xxh3_64_intdigest(word)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -82,14 +77,14 @@ def list_keys(values: np.ndarray, keys: int) -> np.ndarray:
 
 
 def set_id(values: np.ndarray) -> int:
-    import xxhash
-
     value = xxhash.xxh3_64_intdigest(values.tobytes())
     return value - 2**64 if value >= 2**63 else value
 
 
-def _seen() -> WordHashes:
-    return _WORDS.get(0) or _WORDS.setdefault(0, WordHashes())
+@cache
+def seen_words() -> WordHashes:
+    """Word hashes kept for all tasks of a Python worker."""
+    return WordHashes(150_000)
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.LargeListArray:
@@ -106,7 +101,7 @@ def sketches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", wi
         for batch in batches:
             sizes, names, lists = [], [], []
             for text in pc.fill_null(batch.column(1), "").cast(pa.binary()):
-                values = shingle_set(text.as_py(), _seen(), width)
+                values = shingle_set(text.as_py(), seen_words(), width)
                 sizes.append(len(values))
                 names.append(set_id(values))
                 lists.append(list_keys(values, keys))
@@ -125,7 +120,7 @@ def full_sets(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str, wi
         for batch in batches:
             names, lists = [], []
             for name, text in zip(*batch.columns):
-                values = shingle_set((text.as_py() or "").encode(), _seen(), width)
+                values = shingle_set((text.as_py() or "").encode(), seen_words(), width)
                 if set_id(values) == name.as_py():  # an id may stand on several texts
                     names.append(name.as_py())
                     lists.append(values)

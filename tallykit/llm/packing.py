@@ -14,6 +14,7 @@ import math
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,6 @@ from tallykit.llm.byte_bpe import PATTERN, byte_characters
 from tallykit.llm.common import pick, store, strings, tokenizer_file
 from tallykit.llm.segments import TextEncoder
 
-_ENCODERS: dict[int, "IdEncoder"] = {}
-
 
 class IdEncoder:
     """Token ids of a text as little-endian 32-bit numbers, with special strings read as special tokens."""
@@ -46,6 +45,12 @@ class IdEncoder:
         return self.by_word(text)
 
 
+@cache
+def id_encoder(content: bytes) -> IdEncoder:
+    """The encoder for a tokenizer file, kept for all tasks of a Python worker."""
+    return IdEncoder(content)
+
+
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:
     """(start, length) of each piece; only the first may be shorter than the capacity."""
     first = length % capacity or capacity
@@ -63,8 +68,7 @@ def token_pieces(docs: DataFrame, tokenizer: bytes, capacity: int = 2048, end_id
     id_type = source.schema["id"].dataType.simpleString()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = hash(tokenizer)
-        encode = _ENCODERS.get(key) or _ENCODERS.setdefault(key, IdEncoder(tokenizer))
+        encode = id_encoder(tokenizer)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows, found = [], []

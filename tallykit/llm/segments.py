@@ -18,27 +18,43 @@ class Irregular(Exception):
     """White space beside the word is not a single space or line break."""
 
 
-class WordCache(dict):
-    """Encoded form of each word seen, with ``prefix`` put before it.
+class Recent(dict):
+    """Values of the keys used lately. Once ``size`` are held they become the older half, and the half before is dropped."""
 
-    Long words are encoded but not kept, and the cache starts afresh once it
-    is full, so its memory is bounded.
-    """
+    def __init__(self, size: int, longest: int = 48):
+        self.size, self.longest, self.older = size, longest, {}
 
-    def __init__(self, encode: Callable[[str], bytes], prefix: str = "", strict: bool = True,
-                 size: int = 300_000, longest: int = 48):
-        self.encode, self.prefix, self.strict, self.size, self.longest = encode, prefix, strict, size, longest
-
-    def __missing__(self, word: str) -> bytes:
-        if self.strict and (not word or word[0].isspace() or word[-1].isspace()):
-            raise Irregular
-        value = self.encode(self.prefix + word)
+    def __missing__(self, word):
+        value = self.older.get(word)
+        if value is None:
+            value = self.compute(word)
         if len(word) <= self.longest:
             if len(self) >= self.size:
+                self.older = dict(self)
                 self.clear()
             self[word] = value
         return value
 
+    def compute(self, word):
+        raise NotImplementedError
+
+
+class WordCache(Recent):
+    """Encoded form of each word, with ``prefix`` put before it."""
+
+    def __init__(self, encode: Callable[[str], bytes], prefix: str = "", strict: bool = True, size: int = 150_000):
+        super().__init__(size)
+        self.encode, self.prefix, self.strict = encode, prefix, strict
+        self.marks = {mark: encode(mark) for mark in ".,;:!?"}
+
+    def compute(self, word: str) -> bytes:
+        if self.strict and (not word or word[0].isspace() or word[-1].isspace()):
+            raise Irregular
+        # A mark after a letter is a piece of its own.
+        if word[-1:] in self.marks and word[-2:-1].isalpha():
+            return self[word[:-1]] + self.marks[word[-1]]
+        return self.encode(self.prefix + word)
+
 
 class TextEncoder:
     """Encodes whole texts through a function that encodes a short piece of text to bytes."""

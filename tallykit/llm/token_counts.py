@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import accumulate
 
 import pyarrow as pa
@@ -25,16 +26,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tallykit.llm.common import pick, strings, tokenizer_file
+from tallykit.llm.segments import Recent
 
 NEVER = float("-inf")
 SPACE = "▁"  # stands for a space in the vocabulary
-_COUNTERS: dict[int, "TokenCounter"] = {}
 
 
 class Transducer:
     """Deterministic transducer whose transitions carry token counts. State 0 is the start of a word."""
 
-    def __init__(self, scores: dict[str, float], max_states: int = 100_000):
+    def __init__(self, scores: dict[str, float], max_states: int = 300_000):
         self.scores, self.max_states = scores, max_states
         self.prefixes = {piece[:end] for piece in scores for end in range(1, len(piece))}
         self.reaches: dict[str, tuple[list[int], int, list[bool]]] = {}
@@ -114,21 +115,17 @@ class Transducer:
         return state, total
 
 
-class WordCounts(dict):
+class WordCounts(Recent):
     """Tokens of each word after a space, by the transducer from its start state."""
 
-    def __init__(self, transducer: Transducer, prefix: str, size: int = 400_000, longest: int = 48):
-        self.transducer, self.prefix, self.size, self.longest = transducer, prefix, size, longest
+    def __init__(self, transducer: Transducer, prefix: str, size: int = 200_000):
+        super().__init__(size)
+        self.transducer, self.prefix = transducer, prefix
 
-    def __missing__(self, word: str) -> int:
+    def compute(self, word: str) -> int:
         if len(self.transducer.states) >= self.transducer.max_states:
             self.transducer.reset()
-        count = self.transducer.run(self.prefix + word)[1]
-        if len(word) <= self.longest:
-            if len(self) >= self.size:
-                self.clear()
-            self[word] = count
-        return count
+        return self.transducer.run(self.prefix + word)[1]
 
 
 @dataclass(frozen=True)
@@ -236,6 +233,12 @@ def _last_boundary(text: str) -> int:
     return len(text[:at + 1].rstrip(SPACE)) or -1
 
 
+@cache
+def token_counter(model: bytes) -> TokenCounter:
+    """The counter for a vocabulary file, kept for all tasks of a Python worker."""
+    return TokenCounter(model)
+
+
 def token_counts(docs: DataFrame, model: bytes | None = None, limit: int = 4096,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Bytes and tokens of every text: id, n_bytes, n_tokens, over_limit.
@@ -248,8 +251,7 @@ def token_counts(docs: DataFrame, model: bytes | None = None, limit: int = 4096,
     id_type = source.schema["id"].dataType.simpleString()
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = hash(content)
-        counter = _COUNTERS.get(key) or _COUNTERS.setdefault(key, TokenCounter(content))
+        counter = token_counter(content)
         for batch in batches:
             tokens = pa.array([counter(text) for text in strings(batch.column(1))], pa.int64())
             size = pc.fill_null(pc.binary_length(batch.column(1)), 0).cast(pa.int64())
