@@ -117,8 +117,8 @@ def normalise(archives: DataFrame, folder: str, target: str) -> DataFrame:
     """Rewrite archives (archive, changes) from ``folder`` to ``target``, one gzip member per record.
 
     ``changes`` lists (number, refers_to) of the records to turn into revisits.
-    Beside each archive lies its index, a JSON line per record, which is also
-    what is returned: archive, record, type, offset, length.
+    Beside each archive lies its index, a JSON line per record with its id, type,
+    offset and length. Returns archive (the new name) and records (their number).
     """
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source, root = fs.FileSystem.from_uri(folder)
@@ -136,14 +136,13 @@ def normalise(archives: DataFrame, folder: str, target: str) -> DataFrame:
                         squeeze = zlib.compressobj(6, zlib.DEFLATED, GZIP)
                         member = squeeze.compress(record(headers, block)) + squeeze.flush()
                         out.write(member)
-                        rows.append((name, headers["WARC-Record-ID"], headers["WARC-Type"], at, len(member)))
+                        rows.append({"record": headers["WARC-Record-ID"], "type": headers["WARC-Type"], "offset": at, "length": len(member)})
                         at, number = at + len(member), number + 1
                 with sink.open_output_stream(posixpath.join(into, f"{name}.index.jsonl"), compression=None) as index:
-                    for _, key, kind, offset, length in rows:
-                        index.write(json.dumps({"record": key, "type": kind, "offset": offset, "length": length}).encode() + b"\n")
-                yield _batch(rows, "archive record type offset length")
+                    index.write("".join(json.dumps(row) + "\n" for row in rows).encode())
+                yield _batch([(name, number)], "archive records")
 
-    return archives.mapInArrow(rewrite, "archive string, record string, type string, offset long, length long")
+    return archives.mapInArrow(rewrite, "archive string, records long")
 
 
 def read_archives(archives: DataFrame, folder: str) -> DataFrame:
@@ -188,12 +187,11 @@ def archived_pages(pages: DataFrame, folder: str | None = None, id_col: str = "p
     nothing = F.array().cast("array<struct<number:bigint,refers_to:bigint>>")
     work = archives.join(changes, "archive", "left").select("archive", F.coalesce("changes", nothing).alias("changes"))
     # A set number of partitions keeps one archive a task, though the rows that name them are few.
-    index = store(normalise(work.repartition(count), f"{folder}/streams", f"{folder}/archives"), "index")
-    return read_archives(index.select("archive").distinct().repartition(count), f"{folder}/archives")
+    return read_archives(normalise(work.repartition(count), f"{folder}/streams", f"{folder}/archives"), f"{folder}/archives")
 
 
 def _batch(rows: list[tuple], names: str) -> pa.RecordBatch:
-    kinds = {"id": pa.int64(), "number": pa.int64(), "offset": pa.int64(), "length": pa.int64(), "page_id": pa.int64(),
+    kinds = {"id": pa.int64(), "number": pa.int64(), "records": pa.int64(), "page_id": pa.int64(),
              "payload_bytes": pa.int64(), "refers_to": pa.int64()}
     columns = list(zip(*rows)) or [()] * len(names.split())
     return pa.RecordBatch.from_arrays([pa.array(c, kinds.get(n, pa.string())) for n, c in zip(names.split(), columns)], names=names.split())
