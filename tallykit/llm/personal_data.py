@@ -176,9 +176,15 @@ def train(texts: list[str], steps: int = 300, rate: float = 0.3, decay: float =
 
 
 def fit(docs: DataFrame, documents: int = 1000, longest: int = 20_000, text_col: str = "text") -> Field:
-    """Train on the ``documents`` texts with a digit or @ that come first by hash, of at most ``longest`` characters."""
-    texts = pick(docs, text=text_col).filter(F.col("text").rlike("[0-9@]") & (F.length("text") <= longest))
-    return train([row.text for row in texts.orderBy(F.xxhash64("text"), "text").limit(documents).collect()])
+    """Train on at most ``documents`` texts with a digit or @, of at most ``longest`` characters.
+
+    They come from a share of the corpus drawn by hash, ten times as many
+    documents as are wanted, so what reaches the driver does not grow with it.
+    """
+    share = 10 * documents / max(1, docs.count())
+    drawn = pick(docs, text=text_col).filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * share)
+    texts = drawn.filter(F.col("text").rlike("[0-9@]") & (F.length("text") <= longest)).limit(documents)
+    return train(sorted(row.text for row in texts.collect()))
 
 
 def bare(text: str, start: int, end: int) -> tuple[int, int]:
