@@ -25,15 +25,23 @@ def keep_recognised(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     return found.filter((F.col("_language.lang") != language.UNKNOWN) & (F.col("_language.score") > 0)).select(*docs.columns)
 
 
-def _without(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """Documents but for those judged not to be kept; an id that stands on several texts goes only if all of them do."""
-    dropped = judged.groupBy(F.col("doc_id").alias("_dropped")).agg(F.max("kept").alias("_kept")).filter("not _kept")
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_dropped"]), "left_anti")
+def _without(docs: DataFrame, judged: DataFrame, once: bool = False) -> DataFrame:
+    """Documents but for those judged not to be kept; an id that stands on several texts goes only if all of them do.
+
+    With ``once``, rows that repeat id and text count once. They already lie
+    together after the join, so that takes no further shuffle.
+    """
+    def keyed(df: DataFrame) -> DataFrame:  # null ids are equal to each other
+        return df.withColumns({"_known": df["doc_id"].isNotNull(), "_id": F.coalesce(df["doc_id"], F.lit(0))})
+
+    dropped = keyed(judged).groupBy("_known", "_id").agg(F.max("kept").alias("_kept")).filter("not _kept")
+    left = keyed(docs).join(dropped, ["_known", "_id"], "left_anti")
+    return (left.dropDuplicates(["_known", "_id", "text"]) if once else left).select(*docs.columns)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group whose texts differ in white space at most; repeated rows count once."""
-    return _without(docs, exact_dedup.exact_duplicates(docs)).dropDuplicates(["doc_id", "text"])
+    return _without(docs, exact_dedup.exact_duplicates(docs), once=True)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
