@@ -1,24 +1,26 @@
-"""A keyed table maintained by merging loads, as an append-only change log on Parquet.
+"""A keyed table maintained by merging loads, as a change log on Parquet.
 
-Each merged load writes its own change folder (the load's rows, reduced to
-the latest version per key) and is then recorded in a commit table. The
-current table is the latest version per key over the committed changes. This
-keeps every merge proportional to the load, not the table, needs no
-read-modify-write of the target, and makes merging idempotent:
+Each merged load has a change folder of its own: the load's rows, reduced to the
+latest version per key. The folder counts once it is marked complete, so that
+mark is the commit. The current table is the latest version per key over
+all complete folders. Merging a load therefore costs what the load holds, not what
+the table holds, and:
 
-- merging a load again overwrites its change folder with the same rows;
-- a merge that fails before its commit is simply merged again on restart;
-- the order of loads cannot change the result, as the latest version wins.
+- merging a load again replaces its folder with the same rows;
+- a load that was stopped half-way is merged again on restart;
+- loads may come in any order, late ones included, as the latest version wins.
 
-``compact`` writes the current table as a snapshot; reads then combine the
-newest snapshot with the changes committed after it.
+``compact`` writes the current table as a snapshot together with the loads it
+covers; reads then combine the newest snapshot with the changes of all others.
 """
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tallykit.operators.records import latest_versions
 
@@ -26,97 +28,82 @@ from tallykit.operators.records import latest_versions
 class VersionedTable:
     """A table keyed by ``key`` (one column or several) whose rows are replaced by later ``version`` values."""
 
-    def __init__(self, spark: SparkSession, path: str, key, version: str, load_col: str):
-        self.spark, self.path, self.version, self.load_col = spark, path, version, load_col
+    def __init__(self, spark: SparkSession, path: str, key, version: str, schema: StructType | None = None):
+        self.spark, self.path, self.version, self.schema = spark, path, version, schema
         self.keys = [key] if isinstance(key, str) else list(key)
-        self.changes_path = f"{path}/changes"
-        self.commits_path = f"{path}/_commits"
 
-    def committed_loads(self) -> list:
-        """Load ids merged so far, ascending (a small metadata table)."""
-        try:
-            rows = self.spark.read.parquet(self.commits_path).select("load").distinct().collect()
-        except AnalysisException:
-            return []
-        return sorted(r["load"] for r in rows)
+    def _complete(self, folders: str) -> dict[str, int]:
+        """Paths and times of the folders matching a pattern that are marked complete."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        marks = hadoop.Path(f"{self.path}/{folders}/_SUCCESS")
+        found = marks.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+        return {status.getPath().getParent().toString(): status.getModificationTime() for status in found}
+
+    def committed_loads(self) -> list[int]:
+        """Loads merged so far, ascending."""
+        return sorted(int(path.rpartition("=")[2]) for path in self._complete("changes/load=*"))
+
+    def _write_changes(self, load: int, rows: DataFrame) -> None:
+        (latest_versions(rows, self.keys, self.version).write.mode("overwrite")
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{self.path}/changes/load={load}"))
+
+    def _commit(self, load: int) -> None:
+        mark = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/changes/load={load}/_SUCCESS")
+        mark.getFileSystem(self.spark._jsc.hadoopConfiguration()).create(mark).close()
+
+    def merge(self, load: int, rows: DataFrame) -> None:
+        """Merge the rows of one load, and commit it once all of it is written."""
+        self._write_changes(load, rows)
+        self._commit(load)
+
+    def merge_landed_loads(self, landing: str, load_col: str, schema: StructType) -> list[int]:
+        """Merge every landed load that is not committed yet, in ascending order.
+
+        ``landing`` holds a folder per load, partitioned by ``load_col``, with
+        rows of ``schema``. Each load is a job of its own. Some are prepared side
+        by side, but a load is committed only after all before it. Returns the
+        loads merged by this call.
+        """
+        whole = StructType([*schema, StructField(load_col, LongType())])
+        landed = self.spark.read.schema(whole).parquet(landing).select(load_col).distinct().collect()
+        pending = sorted({row[0] for row in landed} - set(self.committed_loads()))
 
-    def merge(self, loads: DataFrame, ids: list | None = None) -> None:
-        """Merge rows of one or more loads (tagged by the load column) and commit each load.
+        def prepare(load: int) -> int:
+            self._write_changes(load, self.spark.read.schema(schema).parquet(f"{landing}/{load_col}={load}"))
+            return load
 
-        ``ids`` names the loads the rows belong to, when the caller knows them.
-        """
-        load_col = self.load_col
-        if ids is None:
-            ids = [r[0] for r in loads.select(load_col).distinct().collect()]
-        if not ids:
-            return
-        reduced = latest_versions(loads, [load_col, *self.keys], self.version)
-        (reduced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy(self.load_col).parquet(self.changes_path))
-        commits = self.spark.createDataFrame([(i,) for i in sorted(ids)], ["load"])
-        commits.write.mode("append").parquet(self.commits_path)
-
-    def merge_landed_loads(self, landing: str, loads_per_job: int = 1) -> list:
-        """Merge every landed load after the last committed one, in ascending order.
-
-        ``landing`` holds one folder per load (partitioned by the load column);
-        reading a group of loads prunes to their folders. Returns the loads
-        merged by this call.
-        """
-        load_col = self.load_col
-        landed = self.spark.read.parquet(landing)
-        loads = sorted(r[0] for r in landed.select(load_col).distinct().collect())
-        done = self.committed_loads()
-        last = done[-1] if done else None
-        pending = [x for x in loads if last is None or x > last]
-        for start in range(0, len(pending), loads_per_job):
-            group = pending[start:start + loads_per_job]
-            self.merge(landed.filter(F.col(load_col).isin(group)), group)
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            for load in pool.map(prepare, pending):
+                self._commit(load)
         return pending
 
-    def _snapshot(self) -> tuple[DataFrame | None, object]:
-        """The latest compacted snapshot and the last load it covers, if any."""
-        try:
-            marks = self.spark.read.parquet(f"{self.path}/_snapshots").orderBy(F.col("upto").desc()).first()
-        except AnalysisException:
-            return None, None
-        if marks is None:
-            return None, None
-        return self.spark.read.parquet(marks["path"]), marks["upto"]
+    def _snapshot(self) -> tuple[str | None, set[int]]:
+        """The newest complete snapshot and the loads it covers."""
+        complete = self._complete("snapshots/*/loads")
+        if not complete:
+            return None, set()
+        newest = max(complete, key=lambda path: (complete[path], path))
+        return f"{newest.rpartition('/')[0]}/rows", {row["load"] for row in self.spark.read.parquet(newest).collect()}
 
     def current(self) -> DataFrame:
-        """The latest version of every key over the committed loads.
-
-        Reads the newest snapshot (if any) plus the changes committed after it.
-        """
-        done = self.committed_loads()
-        snapshot, upto = self._snapshot()
-        try:
-            changes = self.spark.read.parquet(self.changes_path)
-        except AnalysisException:
-            changes = None
-        if changes is not None and done:
-            changes = changes.filter(F.col(self.load_col) <= F.lit(done[-1]))
-        if changes is not None and upto is not None:
-            changes = changes.filter(F.col(self.load_col) > F.lit(upto))
-        parts = [p for p in (snapshot, changes) if p is not None]
-        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        return latest_versions(rows, self.keys, self.version)
+        """The latest version of every key over the committed loads."""
+        snapshot, covered = self._snapshot()
+        folders = [f"{self.path}/changes/load={load}" for load in self.committed_loads() if load not in covered]
+        folders += [snapshot] if snapshot else []
+        if not folders:
+            return self.spark.createDataFrame([], self.schema or StructType())
+        schema = self.schema or self.spark.read.parquet(folders[-1]).schema
+        return latest_versions(self.spark.read.schema(schema).parquet(*folders), self.keys, self.version)
 
     def compact(self) -> None:
-        """Write the current table as a snapshot covering every committed load.
+        """Write the current table as a snapshot, so that reads need not go through the whole history.
 
-        Later reads start from the snapshot, so their cost follows the table
-        size and the changes since, not the whole history. Old change folders
-        stay in place (nothing is deleted) and are skipped by reads.
+        Every attempt writes to a fresh folder, and the list of covered loads
+        completes it. Change folders stay in place and are skipped by reads.
         """
-        done = self.committed_loads()
-        if not done:
-            return
-        _, upto = self._snapshot()
-        if upto is not None and upto >= done[-1]:
+        loads = self.committed_loads()
+        if set(loads) <= self._snapshot()[1]:
             return
-        path = f"{self.path}/snapshots/upto={done[-1]}"
-        self.current().write.mode("errorifexists").parquet(path)
-        mark = self.spark.createDataFrame([(done[-1], path)], ["upto", "path"])
-        mark.write.mode("append").parquet(f"{self.path}/_snapshots")
+        folder = f"{self.path}/snapshots/{uuid.uuid4().hex}"
+        self.current().write.parquet(f"{folder}/rows")
+        self.spark.createDataFrame([(load,) for load in loads], "load long").coalesce(1).write.parquet(f"{folder}/loads")

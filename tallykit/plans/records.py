@@ -54,23 +54,20 @@ def item_weight_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.select("record_id", "ingested_at", "item_id", "item_weight", "filled")
 
 
-def merge_daily_loads(spark: SparkSession, data_dir: str, target_dir: str | None = None,
-                      loads_per_group: int = 31) -> DataFrame:
+def merge_daily_loads(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Merge the sales rows, daily load by daily load, into a table keyed by record id.
 
-    The rows are first split into groups of ``loads_per_group`` consecutive
-    daily loads (one scan, one folder per group, so each merge reads only its
-    own folder). Groups are merged in ascending ``load_batch`` order, one
-    Spark job each; every group gets its own change folder and commit record,
-    so a restart resumes after the last committed group and merging one again
-    changes nothing. Returns the final target, one row per record id.
+    One scan lands the rows in a folder per load, so each merge reads only its
+    own. Loads are then merged and committed one by one in ascending order. On
+    a target that has loads already, only those not yet committed are merged,
+    late ones included. Rows without a load number form a load of their own.
+    Returns the final target, one row per record id.
     """
     target_dir = target_dir or new_run_dir(spark, "merge_daily_loads")
-    table = VersionedTable(spark, f"{target_dir}/target", key="record_id", version="ingested_at",
-                           load_col="load_group")
-    landing = f"{target_dir}/landing"
     df = sales(spark, data_dir)
-    grouped = df.withColumn("load_group", F.floor(F.col("load_batch") / loads_per_group).cast("int"))
-    grouped.write.partitionBy("load_group").parquet(landing)
-    table.merge_landed_loads(landing, loads_per_job=1)
-    return table.current().select(*df.columns)
+    landing = f"{target_dir}/landing"
+    (df.withColumn("daily_load", F.coalesce(F.col("load_batch").cast("bigint"), F.lit(-1)))
+       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("daily_load").parquet(landing))
+    table = VersionedTable(spark, f"{target_dir}/target", key="record_id", version="ingested_at", schema=df.schema)
+    table.merge_landed_loads(landing, "daily_load", df.schema)
+    return table.current()

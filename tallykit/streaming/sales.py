@@ -44,17 +44,28 @@ def sales_stream(spark: SparkSession, folder: str, schema: StructType,
 
 
 def _change_log(spark: SparkSession, out_dir: str, keys: list[str]) -> VersionedTable:
-    return VersionedTable(spark, f"{out_dir}/results", key=keys, version=BATCH, load_col=BATCH)
+    return VersionedTable(spark, f"{out_dir}/results", key=keys, version=BATCH)
 
 
-def start_upserting(aggregated: DataFrame, keys: list[str], out_dir: str,
-                    available_now: bool = True) -> StreamingQuery:
-    """Run a streaming aggregate in update mode, merging each batch's changed rows by ``keys``."""
+def _merge_batch(table: VersionedTable, batch: DataFrame, batch_id: int, compact_every: int) -> None:
+    """Merge a micro-batch as a load of its own, and compact the table now and then."""
+    table.merge(batch_id, batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")))
+    if compact_every and batch_id and batch_id % compact_every == 0:
+        table.compact()
+
+
+def start_upserting(aggregated: DataFrame, keys: list[str], out_dir: str, available_now: bool = True,
+                    compact_every: int = 100) -> StreamingQuery:
+    """Run a streaming aggregate in update mode, merging each batch's changed rows by ``keys``.
+
+    Every ``compact_every`` batches the results are compacted into a snapshot,
+    so reads do not grow with the number of batches.
+    """
     spark = aggregated.sparkSession
     log = _change_log(spark, out_dir, keys)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        log.merge(batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")), [batch_id])
+        _merge_batch(log, batch, batch_id, compact_every)
 
     writer = (aggregated.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", f"{out_dir}/_checkpoint"))
@@ -136,8 +147,9 @@ def start_dedup(stream: DataFrame, out_dir: str, keys: tuple[str, ...] = ("recor
                     .filter(F.col(partition_col).isin(parts) & (F.col(BATCH) != batch_id))
                     .select(*keys))
             fresh = fresh.join(seen, keys, "left_anti")
-        except AnalysisException:
-            pass
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":  # nothing is written yet
+                raise
         (fresh.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy(BATCH).parquet(rows_path))
@@ -161,12 +173,10 @@ def start_latest_records(stream: DataFrame, out_dir: str, key: str = "record_id"
     so reads do not grow with the number of batches.
     """
     spark = stream.sparkSession
-    table = VersionedTable(spark, f"{out_dir}/target", key=key, version=version, load_col=BATCH)
+    table = VersionedTable(spark, f"{out_dir}/target", key=key, version=version)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")), [batch_id])
-        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            table.compact()
+        _merge_batch(table, batch, batch_id, compact_every)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{out_dir}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -176,7 +186,7 @@ def start_latest_records(stream: DataFrame, out_dir: str, key: str = "record_id"
 def latest_records(spark: SparkSession, out_dir: str, key: str = "record_id",
                    version: str = "ingested_at") -> DataFrame:
     """The table kept by :func:`start_latest_records`."""
-    return VersionedTable(spark, f"{out_dir}/target", key=key, version=version, load_col=BATCH).current().drop(BATCH)
+    return VersionedTable(spark, f"{out_dir}/target", key=key, version=version).current().drop(BATCH)
 
 
 def run_until_idle(query: StreamingQuery) -> None:

@@ -68,16 +68,56 @@ def test_dedup_and_latest_resume_after_stop(spark, tmp_path_factory):
     assert sorted(latest.collect()) == sorted(expected.select("v.*").collect())
 
 
-def test_merging_loads_resumes_after_last_commit(spark, tmp_path_factory):
+def _landed(rows, landing, loads):
+    part = rows.filter(F.col("load_batch").isin(loads)).withColumn("daily_load", F.col("load_batch").cast("bigint"))
+    part.write.mode("append").partitionBy("daily_load").parquet(landing)
+
+
+def _latest(rows):
+    packed = rows.groupBy("record_id").agg(F.max_by(F.struct(*rows.columns), "ingested_at").alias("v"))
+    return sorted(packed.select("v.*").collect())
+
+
+def test_merging_takes_late_and_unfinished_loads(spark, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("loads"))
-    rows = spark.createDataFrame(_rows(1, 8, 0) + _rows(2, 8, 100) + _rows(3, 8, 0), SCHEMA)
+    rows = spark.createDataFrame(_rows(1, 8, 0) + _rows(2, 8, 100) + _rows(3, 8, 0) + _rows(4, 8, 4), SCHEMA)
     landing = f"{root}/landing"
-    rows.filter("load_batch < 3").write.partitionBy("load_batch").parquet(landing)
-    table = VersionedTable(spark, f"{root}/target", key="record_id", version="ingested_at", load_col="load_batch")
-    assert table.merge_landed_loads(landing) == [1, 2]
-    rows.filter("load_batch = 3").write.mode("append").partitionBy("load_batch").parquet(landing)
-    assert table.merge_landed_loads(landing) == [3]
-    assert table.merge_landed_loads(landing) == []
-    got = table.current().select(*rows.columns)
-    expected = rows.groupBy("record_id").agg(F.max_by(F.struct(*rows.columns), "ingested_at").alias("v"))
-    assert sorted(got.collect()) == sorted(expected.select("v.*").collect())
+    table = VersionedTable(spark, f"{root}/target", key="record_id", version="ingested_at", schema=rows.schema)
+    assert table.current().count() == 0
+    _landed(rows, landing, [1, 4])
+    assert table.merge_landed_loads(landing, "daily_load", rows.schema) == [1, 4]
+    table.compact()
+    _landed(rows, landing, [2, 3])  # both lower than what is committed, and than what the snapshot covers
+    table._write_changes(2, rows.filter("load_batch = 2").limit(1))  # stopped before its commit
+    assert table.committed_loads() == [1, 4]
+    assert table.merge_landed_loads(landing, "daily_load", rows.schema) == [2, 3]
+    assert table.merge_landed_loads(landing, "daily_load", rows.schema) == []
+    assert sorted(table.current().collect()) == _latest(rows)
+    table.merge(3, rows.filter("load_batch = 3"))  # again
+    assert sorted(table.current().collect()) == _latest(rows)
+
+
+def test_compaction_survives_a_stop(spark, tmp_path_factory):
+    root = str(tmp_path_factory.mktemp("compaction"))
+    rows = spark.createDataFrame(_rows(1, 8, 0) + _rows(2, 8, 0), SCHEMA)
+    table = VersionedTable(spark, f"{root}/target", key="record_id", version="ingested_at")
+    table.merge(1, rows.filter("load_batch = 1"))
+    # A snapshot whose list of loads is missing was stopped half-way and doesn't count.
+    rows.limit(0).write.parquet(f"{root}/target/snapshots/stopped/rows")
+    table.compact()
+    table.merge(2, rows.filter("load_batch = 2"))
+    assert table._snapshot()[1] == {1}
+    table.compact()
+    assert table._snapshot()[1] == {1, 2}
+    assert sorted(table.current().collect()) == _latest(rows)
+
+
+def test_daily_merge_runs_again_on_its_target(spark, odd_dir, tmp_path_factory):
+    from tallykit.plans.records import current_sales_records, merge_daily_loads
+
+    root = str(tmp_path_factory.mktemp("daily"))
+    small = spark.read.parquet(f"{odd_dir}/item_outlet_sales.parquet").filter("load_batch < 40 or load_batch is null")
+    small.write.parquet(f"{root}/data/item_outlet_sales.parquet")
+    want = current_sales_records(spark, f"{root}/data").count()
+    for _ in range(2):
+        assert merge_daily_loads(spark, f"{root}/data", f"{root}/out").count() == want
