@@ -23,8 +23,13 @@ MISSING_TOKENS = [
 ]
 
 
+def column(name: str) -> Column:
+    """The column of this exact name, whatever dots or backticks it holds."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def _col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+    return column(c) if isinstance(c, str) else c
 
 
 def trim_unicode(value) -> Column:

@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from tallykit.functions.dates import DATE_FORMATS, DateFormat, parse_with_format, value_shape
 from tallykit.functions.numeric import DECIMAL_NUMERAL, DEFAULT_SYMBOLS, INTEGER_NUMERAL, strip_symbols
-from tallykit.functions.text import MISSING_TOKENS, normalize_names, null_if_missing, trim_unicode
+from tallykit.functions.text import MISSING_TOKENS, column, normalize_names, null_if_missing, trim_unicode
 from tallykit.session import materialize
 
 # Name fragments that mark a text column as holding dates (substring test on
@@ -62,7 +62,7 @@ def column_name_map(spark: SparkSession, columns: list[str]) -> DataFrame:
 def null_missing_tokens(df: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
     """Turn text fields that are exactly a missing-value token into null."""
     text = set(string_columns(df))
-    return df.select(*[null_if_missing(c, tokens).alias(c) if c in text else F.col(c) for c in df.columns])
+    return df.select(*[null_if_missing(c, tokens).alias(c) if c in text else column(c) for c in df.columns])
 
 
 # -- 2-4. empty rows, empty columns, duplicates -----------------------------
@@ -76,7 +76,7 @@ def non_null_counts(df: DataFrame, columns: list[str] | None = None) -> tuple[in
     """Rows, and non-null values per column, from one aggregate."""
     columns = columns or df.columns
     row = df.agg(F.count(F.lit(1)).alias("rows"),
-                 *[F.count(F.col(c)).alias(f"c{i}") for i, c in enumerate(columns)]).first()
+                 *[F.count(column(c)).alias(f"c{i}") for i, c in enumerate(columns)]).first()
     return row["rows"], {c: row[f"c{i}"] for i, c in enumerate(columns)}
 
 
@@ -88,7 +88,7 @@ def drop_empty_columns(df: DataFrame, judged: list[str] | None = None) -> DataFr
     rows, counts = non_null_counts(df, judged or df.columns)
     if rows == 0:
         return df
-    return df.select(*[c for c in df.columns if c not in counts or counts[c] > 0])
+    return df.select(*[column(c) for c in df.columns if c not in counts or counts[c] > 0])
 
 
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def drop_duplicate_rows(df: DataFrame) -> DataFrame:
 def trim_strings(df: DataFrame) -> DataFrame:
     """Strip outer Unicode whitespace from every text column; null stays null."""
     text = set(string_columns(df))
-    return df.select(*[trim_unicode(c).alias(c) if c in text else F.col(c) for c in df.columns])
+    return df.select(*[trim_unicode(c).alias(c) if c in text else column(c) for c in df.columns])
 
 
 # -- 6. dates ----------------------------------------------------------------
@@ -121,12 +121,12 @@ def _as_is(c: Column) -> Column:
 
 def _with_shapes(df: DataFrame, columns: list[str], prepare) -> DataFrame:
     """Add ``__shape_<i>``, the letter/digit shape of each (prepared) candidate column."""
-    return df.select("*", *[value_shape(prepare(F.col(c))).alias(f"__shape_{i}") for i, c in enumerate(columns)])
+    return df.select("*", *[value_shape(prepare(column(c))).alias(f"__shape_{i}") for i, c in enumerate(columns)])
 
 
 def _date_stat_aggs(columns: list[str], formats: list[DateFormat], prepare) -> list[Column]:
     """Per column and format, how many whole values parse (needs :func:`_with_shapes`)."""
-    return [F.count(parse_with_format(prepare(F.col(c)), fmt, F.col(f"__shape_{i}"))).alias(f"date_{i}_{j}")
+    return [F.count(parse_with_format(prepare(column(c)), fmt, F.col(f"__shape_{i}"))).alias(f"date_{i}_{j}")
             for i, c in enumerate(columns) for j, fmt in enumerate(formats)]
 
 
@@ -153,7 +153,7 @@ def choose_date_formats(df: DataFrame, columns: list[str],
 
 
 def apply_date_formats(df: DataFrame, chosen: dict[str, DateFormat]) -> DataFrame:
-    return df.select(*[parse_with_format(F.col(c), chosen[c]).alias(c) if c in chosen else F.col(c)
+    return df.select(*[parse_with_format(column(c), chosen[c]).alias(c) if c in chosen else column(c)
                        for c in df.columns])
 
 
@@ -180,7 +180,7 @@ class NumericDecision:
 def _numeric_stat_aggs(columns: list[str], symbols: str, prepare) -> list[Column]:
     aggs = []
     for i, c in enumerate(columns):
-        s = strip_symbols(prepare(F.col(c)), symbols)
+        s = strip_symbols(prepare(column(c)), symbols)
         aggs.append(F.count_if(s.rlike(DECIMAL_NUMERAL)).alias(f"num_{i}"))
         aggs.append(F.count_if(s.rlike(INTEGER_NUMERAL) & s.try_cast("bigint").isNotNull()).alias(f"int_{i}"))
     return aggs
@@ -206,7 +206,7 @@ def numeric_expr(value: Column, to_type: str, symbols: str = DEFAULT_SYMBOLS) ->
 
 def apply_numeric(df: DataFrame, decisions: list[NumericDecision], symbols: str = DEFAULT_SYMBOLS) -> DataFrame:
     by_col = {d.column: d for d in decisions}
-    return df.select(*[numeric_expr(F.col(c), by_col[c].to_type, symbols).alias(c) if c in by_col else F.col(c)
+    return df.select(*[numeric_expr(column(c), by_col[c].to_type, symbols).alias(c) if c in by_col else column(c)
                        for c in df.columns])
 
 
@@ -263,7 +263,7 @@ def clean(df: DataFrame, threshold: float = 0.8, symbols: str = DEFAULT_SYMBOLS,
     candidates = [c for c in text if any(h in c.lower() for h in hints)]
     prepare = trim_unicode
     aggs = ([F.count(F.lit(1)).alias("rows"), F.sum(copies).alias("rows_kept")]
-            + [F.count(F.col(c)).alias(f"nn_{i}") for i, c in enumerate(deduped.columns)]
+            + [F.count(column(c)).alias(f"nn_{i}") for i, c in enumerate(deduped.columns)]
             + _date_stat_aggs(candidates, formats, prepare)
             + _numeric_stat_aggs(text, symbols, prepare))
     row = _with_shapes(with_copies, candidates, prepare).agg(*aggs).first()
@@ -294,8 +294,7 @@ def clean_table(df: DataFrame, threshold: float = 0.8, symbols: str = DEFAULT_SY
     return clean(df, threshold, symbols).table
 
 
-def clean_until_stable(df: DataFrame, threshold: float = 0.8, symbols: str = DEFAULT_SYMBOLS,
-                       max_passes: int = 20) -> DataFrame:
+def clean_until_stable(df: DataFrame, threshold: float = 0.8, symbols: str = DEFAULT_SYMBOLS) -> DataFrame:
     """Clean the table, then its output, until a pass changes neither schema nor row count.
 
     A pass can only rename, drop, retype or remove rows, and trimming and
@@ -303,9 +302,8 @@ def clean_until_stable(df: DataFrame, threshold: float = 0.8, symbols: str = DEF
     unchanged table. Later passes remove the rows trimming made identical.
     """
     result = clean(df, threshold, symbols)
-    for _ in range(max_passes):
+    while True:
         again = clean(result.table, threshold, symbols)
         if again.table.schema == result.table.schema and again.rows_out == result.rows_out:
             return again.table
         result = again
-    raise RuntimeError(f"cleaning did not settle within {max_passes} passes")

@@ -10,12 +10,15 @@ shuffle does not grow with the distinct values at all.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallykit.functions.numeric import mean_rounded, percent_of
-from tallykit.session import materialize, spread_small_input
+from tallykit.functions.text import column
+from tallykit.session import materialize
 
 
 def _type_name(df: DataFrame, c: str) -> str:
@@ -37,7 +40,7 @@ def table_shape(df: DataFrame) -> DataFrame:
 def null_counts(df: DataFrame) -> DataFrame:
     """One row: total ``rows`` and per column ``n<i>`` nulls, from one aggregate."""
     aggs = [F.count(F.lit(1)).alias("rows")]
-    aggs += [F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(df.columns)]
+    aggs += [F.count_if(column(c).isNull()).alias(f"n{i}") for i, c in enumerate(df.columns)]
     return df.agg(*aggs)
 
 
@@ -48,7 +51,7 @@ def _value_text(df: DataFrame, c: str) -> Column:
     nested values are written as JSON.
     """
     dt = df.schema[c].dataType
-    col = F.col(c)
+    col = column(c)
     if isinstance(dt, (T.FloatType, T.DoubleType)):
         col = F.when(col == 0, F.lit(0.0)).otherwise(col)
     if isinstance(dt, (T.ArrayType, T.MapType, T.StructType)):
@@ -78,7 +81,7 @@ def per_column_counts(df: DataFrame) -> DataFrame:
     column's pairs are then counted. The shuffled rows stay two fields wide
     whatever the table's width.
     """
-    long = spread_small_input(df).select(F.inline(F.array(*_cells(df, F.lit(1).cast("bigint")))))
+    long = df.select(F.inline(F.array(*_cells(df, F.lit(1).cast("bigint")))))
     return _count_pairs(long)
 
 
@@ -109,24 +112,20 @@ def missing_values(df: DataFrame) -> DataFrame:
 
 
 def approx_column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per column: exact nulls and a HyperLogLog++ estimate of distinct non-null values.
+    """Per column: exact nulls and a HyperLogLog estimate of distinct non-null values.
 
-    Each row is turned into one (column, 64-bit value hash) pair per column
-    and the sketch is grouped by column. One sketch column keeps the
-    aggregation buffer small; a sketch per column side by side would make
-    Spark generate and compile code for every register of every sketch.
-    Only one partial sketch per column per task is shuffled.
+    One aggregate over the rows keeps a sketch per column, sized for the wanted
+    relative error; only one sketch per column per task is shuffled.
     """
-    pairs = F.array(*[F.struct(F.lit(i).alias("i"),
-                               F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("h"))
-                      for i, c in enumerate(df.columns)])
-    long = spread_small_input(df).select(F.inline(pairs))
-    stats = long.groupBy("i").agg((F.count(F.lit(1)) - F.count("h")).alias("null_count"),
-                                  F.approx_count_distinct("h", rsd).alias("approx_distinct"))
-    names = df.sparkSession.createDataFrame(list(enumerate(df.columns)), "i int, column_name string")
-    return names.join(stats, "i", "left").select(
-        "column_name", F.coalesce("null_count", F.lit(0)).cast("bigint").alias("null_count"),
-        F.coalesce("approx_distinct", F.lit(0)).cast("bigint").alias("approx_distinct")).orderBy("i")
+    registers = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+    aggs = [a for i, c in enumerate(df.columns) for a in (
+        F.count_if(column(c).isNull()).alias(f"n{i}"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(
+            F.when(column(c).isNotNull(), F.xxhash64(column(c))), registers)).alias(f"d{i}"))]
+    items = [[F.lit(i), F.lit(c), F.col(f"n{i}").cast("bigint"), F.coalesce(F.col(f"d{i}"), F.lit(0)).cast("bigint")]
+             for i, c in enumerate(df.columns)]
+    rows = _reshape(df.agg(*aggs), items, ["i", "column_name", "null_count", "approx_distinct"])
+    return rows.orderBy("i").select("column_name", "null_count", "approx_distinct")
 
 
 def duplicate_count(df: DataFrame) -> DataFrame:
@@ -135,7 +134,7 @@ def duplicate_count(df: DataFrame) -> DataFrame:
     A grouped count over all columns: copies collapse map-side, so even a group
     of copies holding a large share of the table moves one row per task.
     """
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    groups = df.groupBy(*map(column, df.columns)).agg(F.count(F.lit(1)).alias("copies"))
     return groups.agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
 
 
@@ -161,20 +160,12 @@ def _rounded_mean(df: DataFrame, col: str) -> Column:
     return mean_rounded("s", "count")
 
 
-# Distinct values up to which one task may hold them all (a value-to-count map
-# of about this many entries) to compute exact quantiles in one buffer.
-QUANTILE_BUFFER_VALUES = 1_000_000
-
-
-def exact_quantiles(df: DataFrame, col: str, probs: list[float],
-                    buffer_values: int = QUANTILE_BUFFER_VALUES) -> list[float | None]:
+def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> list[float | None]:
     """Exact quantiles with linear interpolation, without gathering unbounded values in one task.
 
     For fraction q the result is the value at position q * (n - 1) of the
     ascending non-null values (from 0), interpolated between neighbours.
-    Values are first reduced to (value, count) pairs. When a bounded count
-    proves there are at most ``buffer_values`` of them, Spark's ``percentile``
-    (one value-to-count map) answers directly. Otherwise the pairs are
+    Values are first reduced to (value, count) pairs, which are
     range-partitioned and written once; one small job counts each range, and
     a second reads the few values at the wanted positions from within their
     ranges, so memory per task follows the distinct values of one range.
@@ -182,9 +173,6 @@ def exact_quantiles(df: DataFrame, col: str, probs: list[float],
     spark = df.sparkSession
     values = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
     counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    if counts.limit(buffer_values + 1).count() <= buffer_values:
-        found = values.agg(F.percentile("v", list(probs)).alias("q")).first()["q"]
-        return list(found) if found is not None else [None for _ in probs]
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ranged = materialize(counts.repartitionByRange(parts, "v").withColumn("pid", F.spark_partition_id()),
                          "quantiles")
@@ -268,7 +256,7 @@ def _grouped_counts(df: DataFrame) -> DataFrame:
     rows spreads them onto every column's row.
     """
     copies = "__copies"
-    grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies))
+    grouped = df.groupBy(*map(column, df.columns)).agg(F.count(F.lit(1)).alias(copies))
     cells = _cells(df, F.col(copies))
     cells += [F.struct(F.lit(-1).alias("i"), F.lit("").alias("v"), F.col(copies).alias("w")),
               F.struct(F.lit(-2).alias("i"), F.lit("").alias("v"), F.lit(1).cast("bigint").alias("w"))]

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallykit.operators.joins import broadcast_if_bounded
+from tallykit.functions.text import column
 
 
 def latest_versions(df: DataFrame, key, order_by: str) -> DataFrame:
@@ -26,7 +26,7 @@ def latest_versions(df: DataFrame, key, order_by: str) -> DataFrame:
     """
     keys = [key] if isinstance(key, str) else list(key)
     cols = df.columns
-    packed = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order_by)).alias("v")
+    packed = F.max_by(F.struct(*[column(c) for c in cols]), F.col(order_by)).alias("v")
     grouped = df.groupBy(*[F.col(k).alias(f"__key{i}") for i, k in enumerate(keys)]).agg(packed)
     return grouped.select(*[F.col(f"v.{c}").alias(c) for c in cols])
 
@@ -71,7 +71,7 @@ def attribute_drift(facts: DataFrame, master: DataFrame, key: str, attributes: S
     """
     combos = facts.groupBy(key, *attributes).agg(F.count(F.lit(1)).alias("__rows"))
     m = master.select(key, *[F.col(a).alias(f"__m_{a}") for a in attributes])
-    joined = combos.join(broadcast_if_bounded(m), key, "inner")
+    joined = combos.join(m, key, "inner")
     differs = None
     for a in attributes:
         d = ~F.col(a).eqNullSafe(F.col(f"__m_{a}"))

@@ -178,7 +178,7 @@ def _figure(section: str, label: Column, value: Column) -> list[Column]:
 
 def _kpi_rows(per_x: DataFrame, numeric: bool, categorical_average: bool) -> DataFrame:
     """KPI rows from the per-category aggregate (one row per x, null x included)."""
-    aggs = [F.sum("rows").alias("total_rows"), F.count("x").alias("unique_x")]
+    aggs = [F.coalesce(F.sum("rows"), F.lit(0)).alias("total_rows"), F.count("x").alias("unique_x")]
     if numeric:
         aggs += [F.sum("sum_y").alias("sum_y"), F.sum("n_y").alias("n_y")]
     k = per_x.agg(*aggs)
@@ -240,7 +240,7 @@ def _top_and_share(per_x: DataFrame, top_n: int, share_n: int, top_section: str,
 
 
 def dashboard_dataset(df: DataFrame, x: str | None = None, y: str | None = None,
-                      max_rows: int | None = None, bar_n: int = 20, pie_n: int = 10,
+                      bar_n: int = 20, pie_n: int = 10,
                       preview_n: int = 10) -> Summary:
     """Everything the dashboard shows for one category ``x`` and measure ``y``.
 
@@ -248,13 +248,10 @@ def dashboard_dataset(df: DataFrame, x: str | None = None, y: str | None = None,
     total_y), ``bar`` (top groups by sum, or by non-null count for a text
     measure), ``pie`` (shares of the first ``pie_n`` bars) and ``monthly`` (the
     gap-filled series over the detected date column, labelled by month end).
-    The whole table is used unless ``max_rows`` caps it. The table is scanned
-    once; the grouped rows behind all sections are persisted (small).
+    The table is scanned once; the grouped rows behind all sections are persisted (small).
     """
     x = x or df.columns[0]
     y = y or (df.columns[1] if len(df.columns) > 1 else df.columns[0])
-    if max_rows is not None:
-        df = df.limit(max_rows)
     numeric = is_numeric(df, y)
     date_col = pick_time_axis(df) if numeric else None
     if date_col is not None and isinstance(df.schema[date_col].dataType, T.StringType):

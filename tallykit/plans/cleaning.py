@@ -86,7 +86,8 @@ class CleaningRun:
 def run_cleaning(raw: DataFrame, output_dir: str, materialize_raw: bool = False) -> CleaningRun:
     """Profile raw rows, null the missing tokens, clean, write CSV, profile again.
 
-    Both profiles are saved as Parquet next to the cleaned CSV folder. With
+    Both profiles and a report of the rows kept and the duplicates removed are
+    saved as Parquet next to the cleaned CSV folder. With
     ``materialize_raw`` the raw rows (parsed from files, say) are written once
     first, so that parsing is not repeated by the profile and the cleaning.
     """
@@ -105,6 +106,9 @@ def run_cleaning(raw: DataFrame, output_dir: str, materialize_raw: bool = False)
     write_all([lambda: write_csv(result.table, csv_path),
                lambda: inspect_profile(result.table).write.mode("errorifexists")
                .parquet(f"{output_dir}/profile_after")])
+    report = spark.createDataFrame([(result.rows_out + result.duplicates_removed, result.rows_out, result.duplicates_removed)],
+                                   "rows_with_values long, rows_after long, duplicates_removed long")
+    report.coalesce(1).write.mode("errorifexists").parquet(f"{output_dir}/report")
     return CleaningRun(result.table, spark.read.parquet(f"{output_dir}/profile_before"),
                        spark.read.parquet(f"{output_dir}/profile_after"),
                        result.duplicates_removed or 0, csv_path)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallykit.plans.cleaning import clean_feed_files
 from tallykit.sources import catalog
 from tallykit.sources.csv_files import parse_csv_files
 from tallykit.sources.excel import read_workbooks
@@ -48,12 +52,21 @@ def write_sales_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     return read_csv_like(spark, path, df)
 
 
-def _database(spark: SparkSession, job: str) -> tuple[str, str]:
-    """A fresh, empty database for one run, stored under the run folder."""
+@contextmanager
+def _database(spark: SparkSession, job: str) -> Iterator[tuple[str, str]]:
+    """A database for one run, stored under the run folder and taken out of the catalog at the end.
+
+    Its tables lie over folders of their own, so what was read from them stays readable.
+    """
     location = new_run_dir(spark, job)
     name = f"tallykit_{location.rsplit('-', 1)[-1]}"
     spark.sql(f"CREATE DATABASE {name} LOCATION '{location}/db'")
-    return name, location
+    previous = spark.catalog.currentDatabase()
+    try:
+        yield name, location
+    finally:
+        spark.catalog.setCurrentDatabase(previous)
+        spark.sql(f"DROP DATABASE {name} CASCADE")
 
 
 def load_sales_tables(spark: SparkSession, data_dir: str, database: str, location: str) -> None:
@@ -61,32 +74,66 @@ def load_sales_tables(spark: SparkSession, data_dir: str, database: str, locatio
         catalog.load_table(spark, read_table(spark, data_dir, name), f"{database}.{name}", f"{location}/tables")
 
 
-def load_sales_table(spark: SparkSession, data_dir: str, table: str = "retail_sales") -> DataFrame:
-    """Load the sales rows into ``<run database>.<table>``, replacing any earlier one; report its rows."""
-    database, location = _database(spark, "load_sales_table")
-    out = catalog.load_table(spark, sales(spark, data_dir), f"{database}.{table}", f"{location}/tables")
-    return out.selectExpr(f"'{table}' AS table_name", "row_count")
+def load_sales_table(spark: SparkSession, data_dir: str, table: str = "retail_sales", database: str | None = None,
+                     replace: bool = True) -> DataFrame:
+    """Load the sales rows into a named table of ``database`` (by default the current one), and report its rows.
+
+    An earlier table of that name is replaced once the new rows are written.
+    Without ``replace`` it stays as it is and the job fails.
+    """
+    database = database or spark.catalog.currentDatabase()
+    location = new_run_dir(spark, "load_sales_table")
+    out = catalog.load_table(spark, sales(spark, data_dir), f"{database}.{table}", location, replace)
+    return out.select(F.lit(table).alias("table_name"), "row_count")
 
 
 def scan_loaded_table(spark: SparkSession, data_dir: str, table: str = "retail_sales") -> DataFrame:
     """Load the sales rows as a named table and read the whole table back."""
-    database, location = _database(spark, "scan_loaded_table")
-    catalog.load_table(spark, sales(spark, data_dir), f"{database}.{table}", f"{location}/tables")
-    return catalog.scan_table(spark, f"{database}.{table}")
+    with _database(spark, "scan_loaded_table") as (database, location):
+        catalog.load_table(spark, sales(spark, data_dir), f"{database}.{table}", f"{location}/tables")
+        return catalog.scan_table(spark, f"{database}.{table}")
 
 
 def list_loaded_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load outlets, products and sales into an empty database and list its tables."""
-    database, location = _database(spark, "list_loaded_tables")
-    load_sales_tables(spark, data_dir, database, location)
-    return catalog.list_tables(spark, database)
+    with _database(spark, "list_loaded_tables") as (database, location):
+        load_sales_tables(spark, data_dir, database, location)
+        return catalog.list_tables(spark, database)
 
 
 def describe_loaded_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sales rows as a table and describe its columns in table order."""
-    database, location = _database(spark, "describe_loaded_table")
-    catalog.load_table(spark, sales(spark, data_dir), f"{database}.item_outlet_sales", f"{location}/tables")
-    return catalog.describe_table(spark, f"{database}.item_outlet_sales")
+    with _database(spark, "describe_loaded_table") as (database, location):
+        catalog.load_table(spark, sales(spark, data_dir), f"{database}.item_outlet_sales", f"{location}/tables")
+        return catalog.describe_table(spark, f"{database}.item_outlet_sales")
+
+
+# Items and sales per outlet type in a table of cleaned sales rows.
+CLEAN_SALES_BREAKDOWN = """
+SELECT outlet_type, count(*) AS total_items, round(sum(CAST(sales AS DOUBLE)), 2) AS total_sales,
+       round(avg(CAST(sales AS DOUBLE)), 2) AS avg_sales
+FROM sales_clean
+GROUP BY outlet_type
+ORDER BY total_sales DESC NULLS LAST
+"""
+
+
+def raw_files_to_sales_breakdown(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """From raw CSV exports to an answer: clean them, load them as ``sales_clean``, and query sales per outlet type.
+
+    The table goes to ``database`` (by default the current one) and replaces an
+    earlier one. Text that trimming left empty is null in it.
+    """
+    previous = spark.catalog.currentDatabase()
+    location = new_run_dir(spark, "raw_files_to_sales_breakdown")
+    cleaned = clean_feed_files(spark, data_dir, location)
+    filled = cleaned.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if kind == "string" else F.col(c) for c, kind in cleaned.dtypes])
+    catalog.load_table(spark, filled, f"{database or previous}.sales_clean", f"{location}/tables")
+    spark.catalog.setCurrentDatabase(database or previous)
+    try:
+        return catalog.run_sql(spark, CLEAN_SALES_BREAKDOWN)
+    finally:
+        spark.catalog.setCurrentDatabase(previous)
 
 
 # An example of a user's free-form statement: sales and outlets per city and
@@ -103,14 +150,10 @@ GROUP BY o.city, s.outlet_type
 
 def run_sql_statement(spark: SparkSession, data_dir: str, sql: str = EXAMPLE_STATEMENT) -> DataFrame:
     """Load the three tables into a run database and run a free-form statement against it."""
-    database, location = _database(spark, "run_sql_statement")
-    load_sales_tables(spark, data_dir, database, location)
-    previous = spark.catalog.currentDatabase()
-    spark.catalog.setCurrentDatabase(database)
-    try:
+    with _database(spark, "run_sql_statement") as (database, location):
+        load_sales_tables(spark, data_dir, database, location)
+        spark.catalog.setCurrentDatabase(database)
         return catalog.run_sql(spark, sql)
-    finally:
-        spark.catalog.setCurrentDatabase(previous)
 
 
 def run_sql_script(spark: SparkSession, data_dir: str, script: str | None = None) -> DataFrame:
@@ -118,12 +161,8 @@ def run_sql_script(spark: SparkSession, data_dir: str, script: str | None = None
 
     Without ``script`` the shipped monthly outlet-type report is run.
     """
-    database, location = _database(spark, "run_sql_script")
-    load_sales_tables(spark, data_dir, database, location)
     text = script or resources.files("tallykit.plans").joinpath("scripts/outlet_type_report.sql").read_text()
-    previous = spark.catalog.currentDatabase()
-    spark.catalog.setCurrentDatabase(database)
-    try:
+    with _database(spark, "run_sql_script") as (database, location):
+        load_sales_tables(spark, data_dir, database, location)
+        spark.catalog.setCurrentDatabase(database)
         return catalog.run_sql_script(spark, text)
-    finally:
-        spark.catalog.setCurrentDatabase(previous)

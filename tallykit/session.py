@@ -70,20 +70,6 @@ def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread rows over every core when the input has fewer partitions than cores.
-
-    A small table stored as one unsplittable file is read by one task, and
-    per-row work that fans each row out (one row per column, say) would then
-    run on one core. Large inputs have many splits, so for them this returns
-    ``df`` unchanged and adds no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def write_all(writes: list) -> None:
     """Run independent write actions as concurrent Spark jobs (one thread each).
 

@@ -7,6 +7,7 @@ then points the table at them, so a failed load never loses the old table.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
+# Quoted text, comments, and any other sign of a SQL script.
+_TOKEN = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|/\*.*?\*/|\S""", re.S)
+
+
 class TableExistsError(RuntimeError):
     """Raised when a load without replace meets an existing table."""
 
@@ -52,15 +57,15 @@ def load_csv(spark: SparkSession, path: str, name: str, location: str, replace:
              sep: str | None = None) -> DataFrame:
     """Load CSV files into catalog table ``name``; returns (table_name, row_count).
 
-    Without ``sep`` the separator (comma, semicolon, tab or pipe) is the one
-    the first line uses most; the rest follows :func:`load_table`.
+    Without ``sep`` each file has its own separator (comma, semicolon, tab or
+    pipe), the one its first line uses most; the rest follows :func:`load_table`.
     """
-    from tallykit.sources.csv_files import detect_separator, read_csv
+    from tallykit.sources.csv_files import infer_types, parse_csv_files, read_csv
 
-    if sep is None:
-        first = spark.read.text(path).limit(1).collect()
-        sep = detect_separator(first[0][0]) if first else ","
-    return load_table(spark, read_csv(spark, path, sep=sep), name, location, replace)
+    if sep is not None:
+        return load_table(spark, read_csv(spark, path, sep=sep), name, location, replace)
+    files = spark.read.text(path, wholetext=True).select(F.input_file_name().alias("file_name"), F.col("value").alias("content"))
+    return load_table(spark, infer_types(parse_csv_files(files).drop("_file", "_record")), name, location, replace)
 
 
 def table_row_count(spark: SparkSession, name: str) -> DataFrame:
@@ -106,12 +111,10 @@ def run_sql_script(spark: SparkSession, script: str) -> DataFrame:
     """Run a script of statements as one SQL compound block and return the last result.
 
     Comments and temporary views work inside the block; the last statement
-    gets its closing semicolon when it lacks one.
+    gets its closing semicolon when it lacks one, also before a comment.
     """
-    body = script.strip()
-    if not body.endswith(";"):
-        body += ";"
-    return spark.sql(f"BEGIN\n{body}\nEND")
+    last = [token for token in _TOKEN.findall(script) if not token.startswith(("--", "/*"))][-1:]
+    return spark.sql(f"BEGIN\n{script}\n{'' if last == [';'] else ';'}\nEND")
 
 
 def run_sql_file(spark: SparkSession, path: str) -> DataFrame:

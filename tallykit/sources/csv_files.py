@@ -16,6 +16,7 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Iterator
+from itertools import batched
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallykit.functions.numeric import DECIMAL_NUMERAL, INTEGER_NUMERAL
-from tallykit.functions.text import MISSING_TOKENS, null_if_missing
+from tallykit.functions.text import MISSING_TOKENS, column, null_if_missing
 
 # Separators a file may use, in tie-break order.
 SEPARATORS = [",", ";", "\t", "|"]
@@ -37,6 +38,16 @@ def detect_separator(header_line: str) -> str:
     return max(counts)[2]
 
 
+# Rows that a file reader hands on at a time.
+ROWS_PER_BATCH = 10_000
+
+
+def spread_files(files: DataFrame, name_col: str) -> DataFrame:
+    """Deal whole files out over as many tasks as shuffles have, however few splits they are stored in."""
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.repartition(tasks, F.col(name_col))
+
+
 def split_csv_text(text: str) -> tuple[list[str], list[list[str]]]:
     """(header, records) of one file's text; blank lines are skipped."""
     if text.startswith("\ufeff"):
@@ -109,16 +120,14 @@ def parse_csv_files(files: DataFrame, name_col: str = "file_name", content_col:
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
             for path, text in zip(pdf[name_col], pdf[content_col]):
                 own, records = split_csv_text(text)
                 where = [own.index(n) if n in own else None for n in names]
-                for k, rec in enumerate(records, start=1):
-                    vals = [rec[i] if i is not None and i < len(rec) else None for i in where]
-                    out.append([path, k] + [None if v is None or v in missing else v for v in vals])
-            yield pd.DataFrame(out, columns=["_file", "_record"] + names)
+                for part in batched(enumerate(records, start=1), ROWS_PER_BATCH):
+                    yield pd.DataFrame([[path, k] + [None if i is None or i >= len(rec) or rec[i] in missing else rec[i]
+                                                     for i in where] for k, rec in part], columns=["_file", "_record"] + names)
 
-    return files.select(name_col, content_col).mapInPandas(parse, schema)
+    return spread_files(files.select(name_col, content_col), name_col).mapInPandas(parse, schema)
 
 
 def csv_record_counts(files: DataFrame, name_col: str = "file_name", content_col: str = "content") -> DataFrame:
@@ -143,7 +152,7 @@ def infer_types(df: DataFrame) -> DataFrame:
         return df
     aggs = []
     for i, c in enumerate(text):
-        v = F.col(c)
+        v = column(c)
         aggs += [F.count(v).alias(f"n{i}"),
                  F.count_if(v.rlike(INTEGER_NUMERAL) & v.try_cast("bigint").isNotNull()).alias(f"i{i}"),
                  F.count_if(v.rlike(DECIMAL_NUMERAL)).alias(f"d{i}"),
@@ -152,18 +161,18 @@ def infer_types(df: DataFrame) -> DataFrame:
     exprs = []
     for c in df.columns:
         if c not in text:
-            exprs.append(F.col(c))
+            exprs.append(column(c))
             continue
         i = text.index(c)
         n = row[f"n{i}"]
         if n and row[f"i{i}"] == n:
-            exprs.append(F.col(c).try_cast("bigint").alias(c))
+            exprs.append(column(c).try_cast("bigint").alias(c))
         elif n and row[f"d{i}"] == n:
-            exprs.append(F.col(c).try_cast("double").alias(c))
+            exprs.append(column(c).try_cast("double").alias(c))
         elif n and row[f"b{i}"] == n:
-            exprs.append((F.lower(F.col(c)) == "true").alias(c))
+            exprs.append((F.lower(column(c)) == "true").alias(c))
         else:
-            exprs.append(F.col(c))
+            exprs.append(column(c))
     return df.select(*exprs)
 
 
@@ -176,5 +185,5 @@ def read_csv(spark: SparkSession, path: str, sep: str = ",", multi_line: bool =
     """
     raw = (spark.read.option("header", True).option("sep", sep).option("escape", '"')
            .option("multiLine", multi_line).option("inferSchema", False).csv(path))
-    cleaned = raw.select(*[null_if_missing(F.col(f"`{c}`"), tokens).alias(c) for c in raw.columns])
+    cleaned = raw.select(*[null_if_missing(column(c), tokens).alias(c) for c in raw.columns])
     return infer_types(cleaned) if typed else cleaned

@@ -20,12 +20,15 @@ import re
 import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
+from itertools import batched
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallykit.sources.csv_files import ROWS_PER_BATCH, spread_files
+
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
       "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
@@ -120,7 +123,7 @@ def _cell_text(c: ET.Element, shared: list[str], date_styles: set[int]) -> str |
 
 
 def decode_first_sheet(data: bytes, max_rows: int | None = None) -> list[tuple[int, dict[int, str]]]:
-    """(row number, {column index: text}) for every row of the first sheet holding a value.
+    """(row number, {column index: text}) for every row element of the first sheet, from the first with a value on.
 
     ``max_rows`` stops after that many such rows (the header needs one).
     """
@@ -136,7 +139,7 @@ def decode_first_sheet(data: bytes, max_rows: int | None = None) -> list[tuple[i
                     text = _cell_text(c, shared, date_styles)
                     if text is not None:
                         cells[_column_index(c.get("r"))] = text
-                if cells:
+                if cells or rows:
                     rows.append((int(elem.get("r")), cells))
                 elem.clear()
                 if max_rows is not None and len(rows) >= max_rows:
@@ -185,7 +188,7 @@ def read_workbooks(books: DataFrame, path_col: str = "path", content_col: str =
 
     Output columns: ``_file`` (the workbook), ``_row`` (sheet row number) and
     one string column per header name. Every sheet row after the header up to
-    the last row with a value comes out, blank rows included (all null).
+    the last row of the sheet comes out, blank rows included (all null).
     Columns are matched by header name, so workbooks may order them
     differently.
     """
@@ -195,7 +198,6 @@ def read_workbooks(books: DataFrame, path_col: str = "path", content_col: str =
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
             for path, data in zip(pdf[path_col], pdf[content_col]):
                 rows = decode_first_sheet(data)
                 if not rows:
@@ -203,16 +205,15 @@ def read_workbooks(books: DataFrame, path_col: str = "path", content_col: str =
                 own = _header(rows)
                 where = {n: own.index(n) for n in names if n in own}
                 by_number = dict(rows[1:])
-                for number in range(rows[0][0] + 1, rows[-1][0] + 1):
-                    cells = by_number.get(number, {})
-                    out.append([path, number] + [cells.get(where[n]) if n in where else None for n in names])
-            yield pd.DataFrame(out, columns=["_file", "_row"] + names)
+                for part in batched(range(rows[0][0] + 1, rows[-1][0] + 1), ROWS_PER_BATCH):
+                    yield pd.DataFrame([[path, number] + [by_number.get(number, {}).get(where[n]) if n in where else None for n in names]
+                                        for number in part], columns=["_file", "_row"] + names)
 
-    return books.select(path_col, content_col).mapInPandas(decode, schema)
+    return spread_files(books.select(path_col, content_col), path_col).mapInPandas(decode, schema)
 
 
 def workbook_record_counts(books: DataFrame, path_col: str = "path", content_col: str = "content") -> DataFrame:
-    """(path, records): sheet rows after the header up to the last row with a value."""
+    """(path, records): sheet rows after the header, blank ones included."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             counts = []

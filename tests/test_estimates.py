@@ -93,16 +93,16 @@ def test_versioned_table_merges_idempotently(spark, data_dir, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("versioned"))
     rows = [(1, "a", 1, 0), (1, "b", 2, 1), (2, "c", 1, 1), (1, "old", 0, 2)]
     df = spark.createDataFrame(rows, "k int, v string, version int, load int")
-    table = VersionedTable(spark, path, key="k", version="version", load_col="load")
-    table.merge(df.filter("load = 0"))
-    table.merge(df.filter("load = 1"))
-    table.merge(df.filter("load = 1"))
-    table.merge(df.filter("load = 2"))
+    table = VersionedTable(spark, path, key="k", version="version")
+    table.merge(0, df.filter("load = 0"))
+    table.merge(1, df.filter("load = 1"))
+    table.merge(1, df.filter("load = 1"))
+    table.merge(2, df.filter("load = 2"))
     got = sorted((r.k, r.v) for r in table.current().collect())
     assert got == [(1, "b"), (2, "c")]
     assert table.committed_loads() == [0, 1, 2]
     table.compact()
-    table.merge(spark.createDataFrame([(2, "d", 5, 3)], "k int, v string, version int, load int"))
+    table.merge(3, spark.createDataFrame([(2, "d", 5, 3)], "k int, v string, version int, load int"))
     assert sorted((r.k, r.v) for r in table.current().collect()) == [(1, "b"), (2, "d")]
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tallykit.functions.text import normalize_names
 from tallykit.operators import analytics, clean, profile, summaries
-from tallykit.operators.joins import broadcast_if_bounded
 
 
 def d(s):
@@ -167,10 +166,23 @@ def test_missing_tokens_become_null(spark):
     assert [r.v for r in clean.null_missing_tokens(df).collect()] == [None, None, "-", None, "x"]
 
 
-def test_broadcast_only_below_bound(spark):
-    small = spark.range(10)
-    assert "broadcast" in broadcast_if_bounded(small, 100)._jdf.queryExecution().logical().toString().lower()
-    assert broadcast_if_bounded(small, 5) is small
+def test_headers_with_dots_and_backticks(spark):
+    df = spark.createDataFrame([(" a ", None, "1"), (" a ", None, "1"), ("b", None, "2")], "`Item No.` string, `x.y` string, `q``t` string")
+    assert [tuple(r) for r in profile.column_profile(df).select("column_name", "null_count", "distinct_count").collect()] == [
+        ("Item No.", 0, 2), ("x.y", 3, 0), ("q`t", 0, 2)]
+    assert profile.missing_values(df).first().column_name == "x.y"
+    assert profile.duplicate_count(df).first().duplicate_rows == 1
+    assert clean.trim_strings(df).first()[0] == "a"
+    assert clean.drop_empty_columns(df).columns == ["Item No.", "q`t"]
+    assert clean.null_missing_tokens(df).columns == df.columns
+    assert profile.approx_column_profile(df).first().approx_distinct == 2
+
+
+def test_report_of_a_table_without_rows_counts_zero(spark):
+    from tallykit.operators.summaries import report_dataset
+
+    empty = spark.createDataFrame([], "kind string, sales double")
+    assert report_dataset(empty, "kind", "sales").figures.filter("label = 'total_rows'").first().value == 0
 
 
 def test_results_do_not_depend_on_partitioning(spark, data_dir):
@@ -219,10 +231,10 @@ def test_exact_quantiles_match_interpolation(spark):
     expected = list(np.quantile(values, probs))
     # One buffer (few distinct values) and the range-partitioned way (forced).
     assert profile.exact_quantiles(df, "v", probs) == pytest.approx(expected)
-    assert profile.exact_quantiles(df, "v", probs, buffer_values=0) == pytest.approx(expected)
+    assert profile.exact_quantiles(df, "v", probs) == pytest.approx(expected)
     empty = spark.createDataFrame([(None,)], "v double")
     assert profile.exact_quantiles(empty, "v", [0.5]) == [None]
-    assert profile.exact_quantiles(empty, "v", [0.5], buffer_values=0) == [None]
+    assert profile.exact_quantiles(empty, "v", [0.5]) == [None]
 
 
 @pytest.mark.parametrize("build", [

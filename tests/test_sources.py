@@ -4,6 +4,7 @@ import datetime as dt
 import io
 import os
 import tempfile
+import uuid
 import zipfile
 from decimal import Decimal
 
@@ -261,3 +262,48 @@ def test_clean_feed_files_matches_pandas_rules(spark, which):
     rows_got = sorted((tuple(norm(v) for v in r) for r in got.collect()), key=repr)
     rows_exp = sorted((tuple(norm(v) for v in r) for r in expected.itertuples(index=False)), key=repr)
     assert rows_got == rows_exp
+
+
+def test_script_may_end_in_a_comment(spark):
+    for script in ("SELECT 1 AS a -- done", "SELECT 1 AS a; -- done", "SELECT 1 AS a; /* ; */", "SELECT 1 AS a", "SELECT 1 AS a, '--;' AS b"):
+        assert catalog.run_sql_script(spark, script).first().a == 1
+
+
+def test_sales_table_is_replaced_or_kept(spark, odd_dir, data_dir):
+    from tallykit.plans.ingest import load_sales_table, scan_loaded_table
+
+    name, databases = f"retail_{uuid.uuid4().hex[:8]}", spark.sql("SHOW DATABASES").count()
+    load_sales_table(spark, data_dir, name)
+    first = load_sales_table(spark, odd_dir, name).first().row_count
+    assert spark.table(name).count() == first == spark.read.parquet(f"{odd_dir}/item_outlet_sales.parquet").count()
+    with pytest.raises(catalog.TableExistsError):
+        load_sales_table(spark, data_dir, name, replace=False)
+    assert spark.table(name).count() == first
+    assert scan_loaded_table(spark, odd_dir).count() == first  # its run database is gone by now
+    assert spark.sql("SHOW DATABASES").count() == databases
+
+
+def test_csv_files_load_with_their_own_separators(spark):
+    folder = scratch()
+    os.makedirs(folder, exist_ok=True)
+    for file, text in (("a.csv", "Item No.,n\nx,1\n"), ("b.csv", "Item No.;n\ny;2\n")):
+        with open(os.path.join(folder, file), "w") as out:
+            out.write(text)
+    name = f"landed_{uuid.uuid4().hex[:8]}"
+    catalog.load_csv(spark, folder, name, scratch())
+    assert sorted(map(tuple, spark.table(name).collect())) == [("x", 1), ("y", 2)]
+
+
+def test_raw_files_give_the_breakdown_of_the_cleaned_rows(spark, data_dir, tmp_path_factory):
+    from tallykit.plans.cleaning import clean_feed_files
+    from tallykit.plans.ingest import raw_files_to_sales_breakdown
+
+    got = raw_files_to_sales_breakdown(spark, data_dir).collect()
+    out = str(tmp_path_factory.mktemp("files"))
+    rows = clean_feed_files(spark, data_dir, f"{out}/run").select("outlet_type", "sales").toPandas()
+    rows["outlet_type"] = rows["outlet_type"].replace("", None)
+    want = {(k if isinstance(k, str) else None): (len(g), round(float(g.sum()), 2)) for k, g in rows.groupby("outlet_type", dropna=False)["sales"]}
+    assert {r.outlet_type: r.total_items for r in got} == {k: n for k, (n, _) in want.items()}
+    assert all(abs(r.total_sales - want[r.outlet_type][1]) < 0.02 for r in got if r.total_sales is not None)
+    report = spark.read.parquet(f"{out}/run/report").first()
+    assert report.rows_after == len(rows) and report.rows_with_values == report.rows_after + report.duplicates_removed
