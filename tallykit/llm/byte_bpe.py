@@ -78,8 +78,11 @@ def codec(content: bytes) -> Codec:
 
 
 def encode(docs: DataFrame, vocabulary: bytes | None = None, id_col: str = "doc_id", text_col: str = "text",
-           offsets: bool = False) -> DataFrame:
-    """Token ids of every text: id, ids and, if asked for, ends (where each token ends, in characters).
+           offsets: bool = False, decoded: bool = False) -> DataFrame:
+    """Token ids of every text: id, ids and, if asked for, ends (where each token ends, in characters) and decoded.
+
+    ``decoded`` holds the bytes that the ids stand for, as :func:`decode` gives
+    them, to check the round trip without a second Python worker per task.
 
     One row per input row; null and empty texts have no tokens. Strings that
     look like special tokens are ordinary text.
@@ -92,12 +95,17 @@ def encode(docs: DataFrame, vocabulary: bytes | None = None, id_col: str = "doc_
         coder = codec(content)
         for batch in batches:
             found = [coder.encode(text) for text in strings(batch.column(1))]
-            columns = [batch.column(0), _lists(found, pa.int32())]
+            columns, names = [batch.column(0), _lists(found, pa.int32())], [id_col, "ids"]
             if offsets:
                 columns.append(_lists([np.array(coder.offsets(ids.tolist()), np.int32) for ids in found], pa.int32()))
-            yield pa.RecordBatch.from_arrays(columns, names=[id_col, "ids", "ends"][:len(columns)])
-
-    return source.mapInArrow(encoded, f"`{id_col}` {id_type}, ids array<int>" + ", ends array<int>" * offsets)
+                names.append("ends")
+            if decoded:
+                columns.append(pa.array([coder.decode_bytes(ids.tolist()) for ids in found], pa.binary()))
+                names.append("decoded")
+            yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    return source.mapInArrow(encoded, f"`{id_col}` {id_type}, ids array<int>"
+                              + ", ends array<int>" * offsets + ", decoded binary" * decoded)
 
 
 def decode(encoded: DataFrame, vocabulary: bytes | None = None) -> DataFrame:

@@ -66,9 +66,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Hashes of every document's token ids and of the bytes decoded from them."""
-    encoded = byte_bpe.encode(_documents(spark, folder))
+    encoded = byte_bpe.encode(_documents(spark, folder), decoded=True)
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
-    return byte_bpe.decode(encoded).select(
+    return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 

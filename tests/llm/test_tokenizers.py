@@ -96,6 +96,7 @@ def test_decoding_returns_the_text(spark):
     docs = rows(spark, ODD)
     found = decode(encode(docs, offsets=True)).collect()
     assert sorted(bytes(r.decoded).decode() for r in found) == sorted(text or "" for _, text in ODD)
+    assert sorted(bytes(r.decoded) for r in encode(docs, decoded=True).collect()) == sorted(bytes(r.decoded) for r in found)
     assert decode(encode(rows(spark, []))).count() == 0
 
 
