@@ -87,7 +87,7 @@ def seen_words() -> WordHashes:
     return WordHashes(150_000)
 
 
-def _lists(arrays: list[np.ndarray]) -> pa.LargeListArray:
+def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     ends = np.cumsum([0, *map(len, arrays)])
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(arrays) if arrays else [], pa.int64()))
 
