@@ -12,17 +12,29 @@ from pyspark.sql import functions as F
 
 TIME_OF_DAY_PATTERN = "HH:mm:ss"
 
-# Pattern letters and the value shapes they allow: fixed-width fields give one
-# run of digits, single letters one or two digits, MMM a three-letter name.
-_TOKEN_SHAPES = {"yyyy": ["dddd"], "MM": ["dd"], "dd": ["dd"], "HH": ["dd"], "mm": ["dd"], "ss": ["dd"],
-                 "M": ["d", "dd"], "d": ["d", "dd"], "MMM": ["aaa"]}
+
+def _field_shapes(token: str) -> list[str]:
+    """Value shapes of one field of a pattern, or of the text between fields."""
+    if token == "MMM":
+        return ["aaa"]
+    if token[0] == "'":  # quoted text, where two quotes stand for one
+        return [re.sub("[A-Za-z]", "a", re.sub("[0-9]", "d", token[1:-1])) or "'"]
+    if token[0] in "yMdHmsS":
+        return ["d", "dd"] if len(token) == 1 and token != "S" else ["d" * len(token)]
+    return [token]
 
 
 def pattern_shapes(pattern: str) -> frozenset[str]:
-    """Every shape (letters as ``a``, digits as ``d``) a whole value written in ``pattern`` can have."""
-    tokens = re.findall(r"y+|M+|d+|H+|m+|s+|[^A-Za-z]+", pattern)
-    options = [_TOKEN_SHAPES.get(t, [t]) for t in tokens]
-    return frozenset("".join(p) for p in itertools.product(*options))
+    """Every shape (letters as ``a``, digits as ``d``) a whole value written in ``pattern`` can have.
+
+    Fields are years, months (MMM for a short name), days, hours, minutes,
+    seconds and their fractions; letters between them stand in quotes.
+    """
+    tokens = re.findall(r"'[^']*'|y+|M+|d+|H+|m+|s+|S+|[^A-Za-z']+|.", pattern)
+    unknown = [t for t in tokens if t[0].isalpha() and t[0] not in "yMdHmsS" or len(t) > 3 and t[0] == "M"]
+    if unknown:
+        raise ValueError(f"date pattern {pattern!r} has unsupported fields {unknown}")
+    return frozenset("".join(p) for p in itertools.product(*map(_field_shapes, tokens)))
 
 
 @dataclass(frozen=True)

@@ -160,22 +160,30 @@ def _rounded_mean(df: DataFrame, col: str) -> Column:
     return mean_rounded("s", "count")
 
 
+def value_ranges(df: DataFrame, col: str) -> DataFrame:
+    """Distinct non-null values ``v`` with their count ``c`` and sum ``s``, written once in ranges ``pid``."""
+    values = df.select(F.col(col).cast("double").alias("v"), F.col(col).alias("x")).filter(F.col("v").isNotNull())
+    counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("c"), _sum_for_mean(values, "x").alias("s"))
+    parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return materialize(counts.repartitionByRange(parts, "v").withColumn("pid", F.spark_partition_id()), "quantiles")
+
+
 def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> list[float | None]:
     """Exact quantiles with linear interpolation, without gathering unbounded values in one task.
 
     For fraction q the result is the value at position q * (n - 1) of the
     ascending non-null values (from 0), interpolated between neighbours.
-    Values are first reduced to (value, count) pairs, which are
-    range-partitioned and written once; one small job counts each range, and
-    a second reads the few values at the wanted positions from within their
-    ranges, so memory per task follows the distinct values of one range.
     """
-    spark = df.sparkSession
-    values = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = materialize(counts.repartitionByRange(parts, "v").withColumn("pid", F.spark_partition_id()),
-                         "quantiles")
+    return range_quantiles(value_ranges(df, col), probs)
+
+
+def range_quantiles(ranged: DataFrame, probs: list[float]) -> list[float | None]:
+    """Exact quantiles from :func:`value_ranges`.
+
+    One small job counts each range, and a second reads the few values at the
+    wanted positions from within their ranges, so memory per task follows the
+    distinct values of one range.
+    """
     sizes = sorted((r.pid, r.n) for r in ranged.groupBy("pid").agg(F.sum("c").alias("n")).collect())
     n = sum(size for _, size in sizes)
     if n == 0:
@@ -215,14 +223,17 @@ def summary_stats(df: DataFrame, col: str) -> DataFrame:
     """count, mean, std_dev (sample), min, exact interpolated quartiles and max of a numeric column.
 
     Mean and deviation are rounded to two places (the mean exactly, half away
-    from zero). The quartiles come from :func:`exact_quantiles`, which spreads
-    the distinct values over range partitions instead of one buffer.
+    from zero). The table is scanned once: every figure comes from its distinct
+    values and their counts, which lie in range partitions instead of one buffer.
     """
-    c = F.col(col)
-    p25, median, p75 = exact_quantiles(df, col, [0.25, 0.5, 0.75])
-    k = df.agg(F.count(c).alias("count"), _sum_for_mean(df, col).alias("s"),
-               F.stddev_samp(c.cast("double")).alias("sd"),
-               F.min(c).cast("double").alias("min"), F.max(c).cast("double").alias("max"))
+    ranged = value_ranges(df, col)
+    p25, median, p75 = range_quantiles(ranged, [0.25, 0.5, 0.75])
+    centre = ranged.agg(F.sum(F.col("v") * F.col("c")) / F.sum("c")).first()[0]
+    squares = F.sum(F.col("c") * F.pow(F.col("v") - F.lit(centre).cast("double"), 2))
+    k = ranged.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("count"),
+                   F.sum("s").cast(ranged.schema["s"].dataType).alias("s"),
+                   F.when(F.sum("c") > 1, F.sqrt(squares / (F.sum("c") - 1))).alias("sd"),
+                   F.min("v").alias("min"), F.max("v").alias("max"))
     return k.select("count", _rounded_mean(df, col).alias("mean"),
                     F.round("sd", 2).alias("std_dev"), "min",
                     F.lit(p25).cast("double").alias("p25"), F.lit(median).cast("double").alias("median"),

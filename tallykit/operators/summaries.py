@@ -198,9 +198,10 @@ def _summary_groups(df: DataFrame, x: str, y: str, numeric: bool, count_rows: bo
                     date_col: str | None = None) -> tuple[DataFrame, DataFrame | None, DataFrame]:
     """The per-category aggregate and, with ``date_col``, the per-month one, from one scan.
 
-    Both groupings come from one grouping-sets aggregate whose small result
-    (one row per category and month) is persisted; every figure is then cut
-    from it, so the source is scanned once however many sections use it. Per
+    Rows are summed per category and month once, and both groupings come from
+    these sums. Their small result (a row per category and a row per month) is
+    persisted; every figure is then cut from it, so the source is scanned once
+    however many sections use it. Per
     category (null included): rows, and the sum and count of a numeric
     measure or the non-null count of a text one, plus the bar value. Returns
     the persisted frame too, for :meth:`Summary.release`.
@@ -214,9 +215,10 @@ def _summary_groups(df: DataFrame, x: str, y: str, numeric: bool, count_rows: bo
     if date_col is None:
         grouped = df.groupBy(F.col(x).alias("x")).agg(*aggs).withColumn("gid", F.lit(1))
     else:
-        src = df.select(F.col(x).alias("x"), F.trunc(F.col(date_col).cast("date"), "month").alias("month"), y)
-        grouped = (src.groupingSets([[F.col("x")], [F.col("month")]], "x", "month")
-                      .agg(*aggs, F.grouping_id("x", "month").alias("gid")))
+        sums = df.groupBy(F.col(x).alias("x"), F.trunc(F.col(date_col).cast("date"), "month").alias("month")).agg(*aggs)
+        totals = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in sums.schema.fields[2:]]
+        grouped = (sums.groupingSets([[F.col("x")], [F.col("month")]], "x", "month")
+                       .agg(*totals, F.grouping_id("x", "month").alias("gid")))
     grouped = grouped.persist(StorageLevel.MEMORY_AND_DISK)
     per_x = grouped.filter(F.col("gid") == 1)
     if numeric:

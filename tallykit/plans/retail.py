@@ -151,12 +151,18 @@ SUITE = [
 
 
 def suite_groups(df: DataFrame) -> DataFrame:
-    """All six groupings in one scan: a grouping-sets aggregate tagged by grouping id."""
+    """All six groupings in one scan: a grouping-sets aggregate tagged by grouping id.
+
+    Rows are first summed per combination of the five columns, so that only
+    combinations, not rows, are repeated for each grouping.
+    """
     cols = list(dict.fromkeys(c for _, keys, _ in SUITE for c in keys))
     sets = [[F.col(c) for c in keys] for _, keys, _ in SUITE]
-    return (df.groupingSets(sets, *cols)
-              .agg(F.count(F.lit(1)).alias("total_items"), F.sum("sales").alias("total_sales"),
-                   F.grouping_id(*cols).alias("gid")))
+    combos = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("items"), F.sum("sales").alias("amount"))
+    return (combos.groupingSets(sets, *cols)
+                  .agg(F.sum("items").alias("total_items"),
+                       F.sum("amount").cast(combos.schema["amount"].dataType).alias("total_sales"),
+                       F.grouping_id(*cols).alias("gid")))
 
 
 def split_suite(grouped: DataFrame) -> dict[str, DataFrame]:

@@ -76,6 +76,32 @@ def test_dashboard_kpis_and_groups(null_groups):
     assert [(r.x, r.row_count) for r in summaries.value_counts(null_groups, "x").collect()] == [("a", 2), ("b", 1)]
 
 
+def _figures(summary):
+    found = {(r.section, r.label): r.value for r in summary.figures.collect()}
+    summary.release()
+    return found
+
+
+def test_report_of_a_text_measure_counts_rows(spark, null_groups):
+    assert _figures(summaries.report_dataset(null_groups, "x", "tag")) == {
+        ("kpi", "total_rows"): 4, ("kpi", "unique_x"): 2, ("kpi", "total"): 4, ("kpi", "average"): 2,
+        ("top", "a"): 2, ("top", "b"): 1, ("share", "a"): pytest.approx(2 / 3), ("share", "b"): pytest.approx(1 / 3)}
+
+
+def test_dashboard_of_a_text_measure_counts_its_values(spark, null_groups):
+    assert _figures(summaries.dashboard_dataset(null_groups, "x", "tag")) == {
+        ("kpi", "total_rows"): 4, ("kpi", "unique_x"): 2, ("bar", "a"): 1, ("bar", "b"): 0, ("pie", "a"): 1, ("pie", "b"): 0}
+
+
+def test_dashboard_of_dated_rows(spark):
+    df = spark.createDataFrame([("a", 1.0, d("2024-01-05")), ("a", 2.0, d("2024-03-01")), ("b", None, d("2024-03-09")),
+                                (None, 4.0, None)], "x string, y double, sold_date date")
+    assert _figures(summaries.dashboard_dataset(df, "x", "y")) == {
+        ("kpi", "total_rows"): 4, ("kpi", "unique_x"): 2, ("kpi", "total_y"): 7, ("kpi", "avg_y"): pytest.approx(7 / 3),
+        ("bar", "a"): 3, ("bar", "b"): 0, ("pie", "a"): 1, ("pie", "b"): 0,
+        ("monthly", "2024-01-31"): 1, ("monthly", "2024-02-29"): 0, ("monthly", "2024-03-31"): 2}
+
+
 def test_top_share_of_leading_groups(spark):
     groups = spark.createDataFrame([("a", 6.0), ("b", 2.0), ("c", 2.0)], "k string, v double")
     got = [(r.k, r.share) for r in summaries.top_share(groups, "k", "v", 2).collect()]
@@ -113,6 +139,8 @@ def test_summary_stats(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,), (None,)], "v double")
     r = profile.summary_stats(df, "v").first()
     assert (r["count"], r.mean, r.std_dev, r.p25, r.median, r.p75) == (4, 2.5, 1.29, 1.75, 2.5, 3.25)
+    assert tuple(profile.summary_stats(df.filter("v = 1"), "v").first()) == (1, 1.0, None, 1.0, 1.0, 1.0, 1.0, 1.0)
+    assert tuple(profile.summary_stats(df.filter("v is null"), "v").first()) == (0, *[None] * 7)
 
 
 def test_clean_keeps_trim_duplicates(spark):
@@ -140,6 +168,19 @@ def test_parse_dates_with_time_and_iso_tie(spark):
     assert [r.sale_date for r in rows] == [dt.datetime(2024, 3, 5, 14, 2, 11), None, dt.datetime(2024, 3, 6)]
 
 
+def test_parse_dates_in_formats_of_the_caller(spark):
+    from tallykit.functions.dates import DateFormat
+
+    values = ["2024-03-05T14:02:11", "2024-03-05T14:02:11.250", "2024-02-30T00:00:00", "2024-03-05", None]
+    df = spark.createDataFrame([(v,) for v in values], "at string")
+    seconds = clean.parse_dates_best_format(df, ["at"], [DateFormat("iso_t", "yyyy-MM-dd'T'HH:mm:ss")])
+    assert [r["at"] for r in seconds.collect()] == [dt.datetime(2024, 3, 5, 14, 2, 11), None, None, None, None]
+    fractions = clean.parse_dates_best_format(df, ["at"], [DateFormat("millis", "yyyy-MM-dd'T'HH:mm:ss.SSS")])
+    assert [r["at"] for r in fractions.collect()] == [None, dt.datetime(2024, 3, 5, 14, 2, 11, 250_000), None, None, None]
+    with pytest.raises(ValueError):
+        DateFormat("weekday", "EEE yyyy")
+
+
 def test_coerce_numeric(spark):
     df = spark.createDataFrame([("$1,200.50",), ("12%",), ("€3",), ("£4",), ("5",), ("1d",)], "v string")
     out = clean.coerce_numeric_columns(df)

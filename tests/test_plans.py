@@ -58,4 +58,5 @@ def test_suite_scans_sales_once(spark, data_dir):
     from tallykit.sources.tables import sales
     tree = plan_text(suite_groups(sales(spark, data_dir))).split("\n\n")[0]
     assert tree.count("Scan parquet") == 1
-    assert "Expand" in tree
+    # Rows are summed below the step that repeats them for each grouping.
+    assert tree[tree.index("Expand"):].count("HashAggregate") == 2
