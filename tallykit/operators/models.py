@@ -127,20 +127,16 @@ def predict_outlet_size(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def _group_majority(known: DataFrame, keys: list[str], label: str) -> DataFrame:
     """The most common ``label`` per group of ``keys`` (ties to the smaller label)."""
     counts = known.groupBy(*keys, label).agg(F.count(F.lit(1)).alias("n"))
-    best = F.max_by(F.col(label), F.struct(F.col("n"), F.lit(0) - F.ascii(F.col(label))))
-    return counts.groupBy(*keys).agg(best.alias("predicted_size"))
+    best = F.min(F.struct(-F.col("n"), F.col(label).alias("label")))
+    return counts.groupBy(*keys).agg(best["label"].alias("predicted_size"))
 
 
 def _predict_majority(known: DataFrame, rows: DataFrame, keys: list[str], label: str) -> DataFrame:
-    overall = _group_majority(known.withColumn("__all", F.lit(1)), ["__all"], label)
-    out = rows.withColumn("__all", F.lit(1)).join(overall.withColumnRenamed("predicted_size", "__overall"),
-                                                  "__all", "left")
-    if keys:
-        out = out.join(_group_majority(known, keys, label), keys, "left")
-        out = out.withColumn("predicted_size", F.coalesce("predicted_size", "__overall"))
-    else:
-        out = out.withColumn("predicted_size", F.col("__overall"))
-    return out.drop("__all", "__overall")
+    overall = F.lit(_group_majority(known, [], label).first()[0]).cast("string")
+    if not keys:
+        return rows.withColumn("predicted_size", overall)
+    out = rows.join(_group_majority(known, keys, label), keys, "left")
+    return out.withColumn("predicted_size", F.coalesce("predicted_size", overall))
 
 
 # Ways to predict outlet size, simplest first; the simplest wins ties.
@@ -155,6 +151,12 @@ def _predict_size(method: str, known: DataFrame, rows: DataFrame) -> DataFrame:
     return _predict_majority(known, rows, keys, "outlet_size")
 
 
+def size_accuracy(method: str, known: DataFrame, test: DataFrame) -> float:
+    """Share of ``test`` outlets whose size the method, fitted on ``known``, predicts; 0 without any."""
+    scored = _predict_size(method, known, test)
+    return scored.select(F.avg((F.col("predicted_size") == F.col("outlet_size")).cast("double"))).first()[0] or 0.0
+
+
 def choose_size_method(known: DataFrame, holdout: float = 0.25, seed: int = 11) -> tuple[str, float]:
     """The size predictor with the best accuracy on held-out known outlets, and that accuracy.
 
@@ -165,22 +167,23 @@ def choose_size_method(known: DataFrame, holdout: float = 0.25, seed: int = 11)
     train, test = known.randomSplit([1 - holdout, holdout], seed=seed)
     best, best_acc = SIZE_METHODS[0], -1.0
     for method in SIZE_METHODS:
-        scored = _predict_size(method, train, test)
-        acc = scored.select(F.avg((F.col("predicted_size") == F.col("outlet_size")).cast("double"))).first()[0]
-        acc = acc if acc is not None else 0.0
+        acc = size_accuracy(method, train, test)
         if acc > best_acc:
             best, best_acc = method, acc
     return best, best_acc
 
 
-def impute_outlet_size(features: DataFrame) -> DataFrame:
+def impute_outlet_size(features: DataFrame, unseen: float = 0.2, seed: int = 7) -> DataFrame:
     """Every outlet with a size: recorded, else predicted by the method that validated best.
 
-    Adds ``predicted_size``, ``method`` and ``validation_accuracy``; the
-    chosen method is refitted on all outlets whose size is known.
+    Adds ``predicted_size``, ``method`` and ``validation_accuracy``. That
+    accuracy is measured on a share of outlets that took no part in the choice;
+    the chosen method is then refitted on all outlets whose size is known.
     """
     known = features.filter(F.col("outlet_size").isNotNull())
-    method, accuracy = choose_size_method(known)
+    seen, test = known.randomSplit([1 - unseen, unseen], seed=seed)
+    method, _ = choose_size_method(seen)
+    accuracy = size_accuracy(method, seen, test)
     scored = _predict_size(method, known, features)
     return scored.withColumn("method", F.lit(method)).withColumn("validation_accuracy", F.lit(accuracy))
 
@@ -213,15 +216,14 @@ def _fit_and_forecast(key: str, horizon: int):
         t = ((months.dt.year - months.dt.year.min()) * 12 + months.dt.month).to_numpy(dtype=float)
         moy = months.dt.month.to_numpy()
         # Choose trend alone or trend with calendar-month factors by forecasting
-        # the last ``horizon`` months from the months before them.
-        method = "trend"
-        if len(y) >= 12 + horizon:
-            cut = len(y) - horizon
-            errors = {}
-            for name, season in (("trend", False), ("trend_seasonal", True)):
-                fit = _trend_and_season(t[:cut], moy[:cut], y[:cut], season)
-                errors[name] = float(np.mean([abs(fit(t[i], moy[i])[0] - y[i]) for i in range(cut, len(y))]))
-            method = min(errors, key=lambda k: (errors[k], k != "trend"))
+        # the last ``horizon`` months from the months before them. A calendar
+        # month not seen before has no factor, so a short series ties: trend.
+        cut = max(1, len(y) - horizon)
+        errors = {}
+        for name, season in (("trend", False), ("trend_seasonal", True)):
+            fit = _trend_and_season(t[:cut], moy[:cut], y[:cut], season)
+            errors[name] = sum(abs(fit(t[i], moy[i])[0] - y[i]) for i in range(cut, len(y)))
+        method = min(errors, key=lambda k: (errors[k], k != "trend"))
         fit = _trend_and_season(t, moy, y, method == "trend_seasonal")
         last = months.max()
         rows = []

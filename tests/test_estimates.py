@@ -118,6 +118,28 @@ def test_size_method_at_least_majority_on_held_out(spark, data_dir):
     assert accuracy >= base
 
 
+def test_size_accuracy_of_each_method(spark):
+    from tallykit.operators import models as ops
+    kinds = {"Grocery": "Small", "Market": "Medium", "Mall": "High"}
+    rows = [(f"O{i}", kind, "Tier 1", 2000, 10.0, 5, None if i % 10 == 0 else size)
+            for i in range(60) for kind, size in [list(kinds.items())[i % 3]]]
+    table = spark.createDataFrame(rows, "outlet_id string, outlet_type string, outlet_location_type string, "
+                                        "establishment_year int, total double, items int, outlet_size string")
+    known = table.filter("outlet_size is not null")
+    assert ops.size_accuracy("type_majority", known, known) == 1
+    assert ops.size_accuracy("overall_majority", known, known) < 0.5
+    assert ops.size_accuracy("type_majority", known, known.limit(0)) == 0
+
+
+def test_forecast_of_short_series_follows_the_trend(spark):
+    import datetime
+    from tallykit.operators import models as ops
+    rows = [("long", datetime.date(2024, m, 1), 10.0 * m) for m in range(1, 7)] + [("one", datetime.date(2024, 6, 1), 5.0)]
+    out = ops.forecast_monthly(spark.createDataFrame(rows, "k string, month date, total double"), "k", 2).collect()
+    got = {(r.k, r.month.month): (round(r.forecast_total, 6), r.method) for r in out}
+    assert got == {("long", 7): (70, "trend"), ("long", 8): (80, "trend"), ("one", 7): (5, "trend"), ("one", 8): (5, "trend")}
+
+
 def test_forecast_beats_last_month_on_held_out_months(spark):
     import os
     from tallykit.operators import models as ops
