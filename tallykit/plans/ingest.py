@@ -70,6 +70,7 @@ def _database(spark: SparkSession, job: str) -> Iterator[tuple[str, str]]:
 
 
 def load_sales_tables(spark: SparkSession, data_dir: str, database: str, location: str) -> None:
+    """Load outlets, products and sales as tables of ``database``, with their files under ``location``."""
     for name in SALES_TABLES:
         catalog.load_table(spark, read_table(spark, data_dir, name), f"{database}.{name}", f"{location}/tables")
 

@@ -104,6 +104,21 @@ def test_read_workbooks_keeps_blank_rows(spark):
     assert workbook_record_counts(books).first().records == 3
 
 
+def test_workbook_jobs(spark):
+    """Two made-up workbooks, read as text and then cleaned to typed columns."""
+    from tallykit.plans import cleaning, ingest
+
+    folder = scratch()
+    spark.createDataFrame([("w/a.xlsx", bytearray(BOOK)), ("w/b.xlsx", bytearray(BOOK))], "path string, content binary") \
+        .write.parquet(f"{folder}/workbook_files.parquet")
+    read = ingest.read_sales_workbooks(spark, folder)
+    rows = sorted((r.Amount or "", r["Sale Date"] or "", r.Flag or "") for r in read.collect())
+    assert rows == sorted(2 * [("2010", "2024-11-21", "True"), ("", "", ""), ("0.5", "", " x ")])
+    cleaned = cleaning.clean_workbook_folder(spark, folder)
+    assert dict(cleaned.dtypes) == {"amount": "double", "sale_date": "timestamp_ntz", "flag": "string"}
+    assert sorted(map(tuple, cleaned.collect())) == [(0.5, None, "x"), (2010.0, dt.datetime(2024, 11, 21), "True")]
+
+
 def test_read_auto_reads_workbook_folder(spark):
     folder = scratch()
     with open(os.path.join(folder, "a.xlsx"), "wb") as f:
