@@ -45,8 +45,8 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group linked by 85% of common five-word shingles."""
-    return _without(docs, near_dedup.near_duplicates(docs, percent=85))
+    """One document of each group linked by 80% of common five-word shingles."""
+    return _without(docs, near_dedup.near_duplicates(docs, percent=80))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 One hash function gives every shingle a number, and a document's sketch is its
 smallest numbers. Inverted lists hold the documents in which the same two numbers
-stand next to each other near the bottom. At a similarity of 0.85 two documents
+stand next to each other near the bottom. At a similarity of 0.8 two documents
 share no list with a chance below one in a million, and small sets always share
 one; a passage that many documents quote seldom fills both places, so it makes no
 long lists of unrelated documents.
@@ -92,7 +92,7 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(arrays) if arrays else [], pa.int64()))
 
 
-def sketches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, keys: int = 20) -> DataFrame:
+def sketches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, keys: int = 24) -> DataFrame:
     """One row per document: id, n_shingles, set (names the shingle set) and the keys of its inverted lists."""
     source = pick(docs, id=id_col, text=text_col)
     id_type = source.schema["id"].dataType.simpleString()

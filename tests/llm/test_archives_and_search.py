@@ -51,6 +51,16 @@ def test_repeated_vector_finds_its_copy(spark):
     assert sorted(tuple(r) for r in top_k(docs, F.col("id") == 0, k=1).collect()) == [(0, 1, 0, 4096)] * 2
 
 
+def test_pipeline_drops_copies_with_several_edits(spark):
+    import corpus_pipeline
+
+    words = [f"w{i}" for i in range(210)]
+    edited = [f"new{i}" if i in (40, 80, 120, 160) else w for i, w in enumerate(words)]  # 186 of 226 shingles in common: 0.82
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited)), (3, " ".join(words[:150]))], "doc_id long, text string")
+    left = dict(corpus_pipeline.STAGES)["near_duplicates"](spark, docs, "")
+    assert sorted(r.doc_id for r in left.collect()) == [1, 3]
+
+
 def test_pipeline_keeps_one_of_each_group(spark, tmp_path):
     import corpus_pipeline
 
