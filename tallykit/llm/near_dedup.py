@@ -152,7 +152,7 @@ def joined(sets: list[np.ndarray], percent: int, sketch: int = 256) -> np.ndarra
     union = within + within.T - overlap
     full = (size <= sketch)[:, None] & (size <= sketch)[None, :]
     limit = percent / 100
-    slack = np.where(full, 1e-6, 5 * np.sqrt(limit * (1 - limit) / np.maximum(union, 1)))
+    slack = np.where(full, 1e-6, 6 * np.sqrt(limit * (1 - limit) / np.maximum(union, 1)))
     estimate = overlap / np.maximum(union, 1)
     maybe = np.triu(estimate >= limit - slack, 1) & (100 * np.minimum.outer(size, size) >= percent * np.maximum.outer(size, size))
     left, right = np.nonzero(maybe)

@@ -4,11 +4,12 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tallykit.llm import exact_dedup
 from tallykit.llm.exact_dedup import chunk_hash, chunks, combine, exact_duplicates, fingerprint
-from tallykit.llm.near_dedup import components, near_duplicates
+from tallykit.llm.near_dedup import components, joined, near_duplicates
 
 
 def shingles(text: str | None) -> set:
@@ -63,6 +64,12 @@ def test_blocks_join_a_long_list(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs).collect()} == linked(documents)
 
 
+def test_a_poor_estimate_does_not_hide_a_link():
+    # Of the smallest numbers 217 of 294 are common (0.74), of all numbers 0.99.
+    left, right = (np.r_[0:217, start:start + 78:2, 1000:9000] for start in (300, 301))
+    assert joined([left, right], 85).tolist() == [0, 0]
+
+
 def test_near_duplicates_of_odd_rows(spark):
     text = "a b c d e f g"
     docs = spark.createDataFrame([(5, text, 1), (5, text, 1), (None, text, 1), (7, text + " h", 1), (8, None, 1)],
