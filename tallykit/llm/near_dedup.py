@@ -174,20 +174,26 @@ def joined(sets: list[np.ndarray], percent: int, sketch: int = 256) -> np.ndarra
 
 
 def links(docs: DataFrame, sketched: DataFrame, percent: int = 85, block: int = 400, id_col: str = "doc_id",
-          text_col: str = "text", width: int = 5) -> DataFrame:
-    """Links (a, b) between distinct shingle sets that join all sets of at least ``percent`` similarity."""
-    distinct = sketched.filter("n_shingles > 0").groupBy("set").agg(F.min("id").alias("id"), F.first("keys").alias("keys"))
-    postings = distinct.select("set", "id", F.explode("keys").alias("key"))
-    shared = store(postings.withColumn("length", F.count("*").over(Window.partitionBy("key"))).filter("length > 1"), "lists")
+          text_col: str = "text", width: int = 5, block_shingles: int = 8_000_000) -> DataFrame:
+    """Links (a, b) between distinct shingle sets that join all sets of at least ``percent`` similarity.
+
+    Sets are compared in blocks of about ``block`` sets and ``block_shingles`` shingles at most.
+    """
+    distinct = sketched.filter("n_shingles > 0").groupBy("set").agg(F.min("id").alias("id"), F.first("keys").alias("keys"),
+                                                                     F.first("n_shingles").alias("n_shingles"))
+    postings = distinct.select("set", "id", "n_shingles", F.explode("keys").alias("key"))
+    in_list = Window.partitionBy("key")
+    shared = store(postings.withColumns({"length": F.count("*").over(in_list), "total": F.sum("n_shingles").over(in_list)})
+                   .filter("length > 1").drop("n_shingles"), "lists")
     # Each set is compared in full in its longest list. Another list is needed
     # only where sets with different longest lists meet.
     home = shared.groupBy("set").agg(F.max(F.struct("length", "key")).alias("home"), F.first("id").alias("id"))
-    placed = shared.select("set", "key", "length").join(home.select("set", F.col("home.key").alias("home")), "set")
+    placed = shared.select("set", "key", "length", "total").join(home.select("set", F.col("home.key").alias("home")), "set")
     mixed = placed.groupBy("key").agg((F.min("home") != F.max("home")).alias("mixed"))
     compared = placed.join(mixed, "key").filter("mixed or key = home")
     sets = store(full_sets(docs, home.select("id", "set"), id_col, text_col, width), "sets")
     # A long list becomes blocks, and each two of them meet in one task.
-    parts = F.ceil(F.col("length") / block).cast("int")
+    parts = F.ceil(F.greatest(F.col("length") / block, F.least("length", F.col("total") / block_shingles))).cast("int")
     own = F.pmod(F.xxhash64("set"), parts).cast("int")
     met = compared.select("set", "key", F.explode(F.transform(F.sequence(F.lit(0), parts - 1), lambda other: F.struct(
         F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))).alias("at")).select("set", "key", "at.i", "at.j")

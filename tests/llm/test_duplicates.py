@@ -64,6 +64,22 @@ def test_blocks_join_a_long_list(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs).collect()} == linked(documents)
 
 
+def test_blocks_of_long_texts_hold_fewer_sets(spark, monkeypatch):
+    from tallykit.llm import near_dedup
+
+    words = [f"w{i}" for i in range(1000)]
+    docs = spark.createDataFrame([(i, " ".join(words + [f"end{i}"])) for i in range(60)], "doc_id long, text string")
+    whole, compare = near_dedup.links, near_dedup.joined
+
+    def bounded(sets, percent):
+        assert sum(map(len, sets)) < 30_000
+        return compare(sets, percent)
+
+    monkeypatch.setattr(near_dedup, "joined", bounded)
+    monkeypatch.setattr(near_dedup, "links", lambda *a, **k: whole(*a, **k, block_shingles=6_000))
+    assert {r.component_id for r in near_dedup.near_duplicates(docs).collect()} == {0}
+
+
 def test_a_poor_estimate_does_not_hide_a_link():
     # Of the smallest numbers 217 of 294 are common (0.74), of all numbers 0.99.
     left, right = (np.r_[0:217, start:start + 78:2, 1000:9000] for start in (300, 301))
