@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tallykit.llm import (byte_bpe, exact_dedup, language, near_dedup, packing, personal_data, secrets, token_counts,
-                          top_k, warc)
+from tallykit.llm import (alignment, byte_bpe, exact_dedup, language, near_dedup, packing, personal_data, secrets, token_counts,
+                          top_k, url_filter, warc, whitening)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,3 +91,19 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 embeddings with the largest inner product, for every twentieth id."""
     return top_k.top_k(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("id") % 20 == 0, k=20)
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to keep every web page by its URL: rules for some sites, learned judgement for all others."""
+    return url_filter.judged_urls(spark.read.parquet(f"{folder}/pages.parquet"), allow=["com/", "www.example.com/en/"],
+                                  block=["example.com/en/", "net/es/", "net/fr/"])
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four leading principal components, each scaled to variance 1."""
+    return whitening.whitened(spark.read.parquet(f"{folder}/embeddings.parquet"), components=4)
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return alignment.aligned_tokens(_documents(spark, folder))
