@@ -7,78 +7,74 @@ vocabularies translate into each other.
 
 Texts are shuffled in full, so that each distinct one is tokenized and aligned once.
 Its links count as often as the text occurs, and its measures are joined to all
-documents that hold it. Neither tokenizer joins characters over the start of a word,
-so most of the work is done once for each word.
+documents that hold it.
 """
 
 from __future__ import annotations
 
-import re
+import hashlib
 from collections.abc import Iterator
 from functools import cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tallykit.llm.byte_bpe import byte_characters
 from tallykit.llm.common import pick, tokenizer_file
-from tallykit.llm.segments import Recent
+from tallykit.llm.packing import id_encoder
 from tallykit.session import new_run_dir
 
-# White space and the word after it. Tokenizers don't count \x1c to \x1f as white
-# space, and a segment that holds other white space runs on after it.
-_SEGMENT = re.compile(r"(?s).[^ \n]*(?:(?<=[^\S\x1c-\x1f])[ \n][^ \n]*)*")
 
-
-class Aligner(Recent):
-    """For each segment of a text: its groups in writing, its links, and (tokens of A, tokens of B, groups) as numbers.
-
-    A link is a * size of B's vocabulary + b. A segment whose bytes a tokenizer
-    changes is None.
-    """
+class Aligner:
+    """Tokenizes texts both ways and finds their groups and links. A link is a * size of B's vocabulary + b."""
 
     def __init__(self, left: bytes, right: bytes):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
 
-        super().__init__(size=150_000)
-        self.left, self.right = Tokenizer.from_str(left.decode()), SentencePieceProcessor(model_proto=right)
-        self.left.encode_special_tokens = True
-        byte_of = {char: byte for byte, char in enumerate(byte_characters())}
-        self.left_bytes = {i: bytes(byte_of.get(char, 0) for char in token) for token, i in self.left.get_vocab().items()}
+        self.left, self.right = id_encoder(left), SentencePieceProcessor(model_proto=right)
+        self.vocabulary = self.right.get_piece_size()
         self.right_bytes = [bytes([int(piece[3:5], 16)]) if self.right.is_byte(i) else piece.replace("▁", " ").encode()
-                            for i, piece in enumerate(map(self.right.id_to_piece, range(self.right.get_piece_size())))]
-        if any(re.search("[^▁]▁|.\n|\n.", self.right.id_to_piece(i)) for i in range(len(self.right_bytes))):
-            raise ValueError("the vocabulary has pieces that run over the start of a word")
-
-    def compute(self, segment: str) -> tuple[bytes, bytes, bytes] | None:
-        a = self.left.encode(segment, add_special_tokens=False).ids
-        # The tokenizer puts a space before each text, which the line break keeps apart.
-        b = self.right.encode("\n" + segment, num_threads=1)[2:]
-        a_bytes, b_bytes = [self.left_bytes[i] for i in a], [self.right_bytes[i] for i in b]
-        if not b"".join(a_bytes) == b"".join(b_bytes) == segment.encode():
-            return None
-        a_ends, b_ends = list(accumulate(map(len, a_bytes))), list(accumulate(map(len, b_bytes)))
-        written, links, i, j, first_i, first_j = [], [], 0, 0, 0, 0
-        while i < len(a):
-            links.append(a[i] * len(self.right_bytes) + b[j])
-            a_end, b_end = a_ends[i], b_ends[j]
-            i, j = i + (a_end <= b_end), j + (b_end <= a_end)
-            if a_end == b_end:
-                written.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))}")
-                first_i, first_j = i, j
-        return (";".join(written).encode(), np.array(links, np.int64).tobytes(),
-                np.array([len(a), len(b), len(written)], np.int64).tobytes())
-
-    def __call__(self, text: str) -> tuple[bytes, np.ndarray, np.ndarray]:
-        """Groups in writing, links and numbers of a text with a space before it; all empty if a tokenizer changes it."""
-        found = list(map(self.__getitem__, _SEGMENT.findall(" " + text))) if text else []
-        if not found or None in found:
-            return b"", np.empty(0, np.int64), np.zeros(3, np.int64)
-        written, links, numbers = zip(*found)
-        return b";".join(written), np.frombuffer(b"".join(links), np.int64), np.frombuffer(b"".join(numbers), np.int64).reshape(-1, 3).sum(axis=0)
+                            for i, piece in enumerate(map(self.right.id_to_piece, range(self.vocabulary)))]
+        encoding = self.left.encoding
+        self.left_size = np.zeros(encoding.n_vocab, np.int64)
+        for token in encoding.token_byte_values():
+            self.left_size[encoding.encode_single_token(token)] = len(token)
+        self.right_size = np.array(list(map(len, self.right_bytes)))
+        most = max(encoding.n_vocab, self.vocabulary)
+        self.written = [f"{i}{mark}" for mark in ",|;" for i in range(most)]
+
+    def tokens(self, text: str) -> tuple[list[int], list[int]]:
+        """Ids of both tokenizers for a text with a space before it; none if B changes its bytes. A never does."""
+        b = self.right.encode(text, num_threads=1) if text else []
+        same = b"".join(map(self.right_bytes.__getitem__, b)) == b" " + text.encode()
+        return (self.left.ordinary(" " + text), b) if same else ([], [])
+
+    def __call__(self, texts: list[str]) -> tuple[np.ndarray, list[str], list[np.ndarray]]:
+        """For some texts: (n_a, n_b, n_groups) as rows, hashes of the groups in writing, and links in order."""
+        found = [self.tokens(text) for text in texts]
+        sizes = np.array([(len(a), len(b)) for a, b in found])
+        a, b = (np.array([i for ids in side for i in ids], np.int64) for side in zip(*found))
+        # All texts stand in one row of bytes, where the tokens of both sides end together after each text.
+        a_ends, b_ends = np.cumsum(self.left_size[a]), np.cumsum(self.right_size[b])
+        ends = np.union1d(a_ends, b_ends)  # one link ends at each of these
+        in_a, in_b = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
+        links = a[in_a] * self.vocabulary + b[in_b]
+        shared = (a_ends[in_a] == ends) & (b_ends[in_b] == ends)
+        a_past, b_past = in_a[shared] + 1, in_b[shared] + 1  # tokens of each side up to the end of each group
+        b_before = np.concatenate([[0], b_past])[:-1]
+        # In writing, each group has its tokens of A, then those of B.
+        codes, most = np.empty(len(a) + len(b), np.int64), len(self.written) // 3
+        codes[np.arange(len(a)) + np.repeat(b_before, np.diff(a_past, prepend=0))] = a
+        codes[np.arange(len(b)) + np.repeat(a_past, np.diff(b_past, prepend=0))] = b
+        codes[a_past + b_before - 1] += most
+        codes[a_past + b_past - 1] += 2 * most
+
+        past = np.cumsum(sizes, axis=0)
+        groups = np.diff(np.searchsorted(a_past, past[:, 0], "right"), prepend=0)
+        hashes = ["" if start == end else hashlib.sha256("".join(map(self.written.__getitem__, codes[start:end].tolist()))[:-1].encode()).hexdigest()
+                  for start, end in zip([0, *past.sum(axis=1)], past.sum(axis=1))]
+        cuts = np.cumsum(sizes.sum(axis=1) - groups)
+        return np.column_stack([sizes, groups]), hashes, np.split(links, cuts[:-1])
 
 
 @cache
@@ -88,37 +84,41 @@ def aligner(left: bytes, right: bytes) -> Aligner:
 
 
 def aligned_texts(texts: DataFrame, left: bytes, right: bytes) -> DataFrame:
-    """Adds to rows (key, copies, text), in place of the text, n_a, n_b, n_groups, groups and links (packed 64-bit numbers)."""
+    """Rows (key, copies, text) with n_a, n_b, n_groups, groups_sha256 and links (packed 64-bit numbers) in place of the text."""
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = aligner(left, right)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                written, links, numbers = zip(*[tool(text.as_py()) for text in part.column(2)])
-                n_a, n_b, n_groups = np.array(numbers).T
+            for at in range(0, batch.num_rows, 200):
+                part = batch.slice(at, 200)
+                numbers, hashes, links = tool(part.column(2).to_pylist())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), pa.array(n_a), pa.array(n_b), pa.array(n_groups), pa.array(written, pa.binary()),
-                     pa.array([l.tobytes() for l in links], pa.binary())], names=["key", "copies", "n_a", "n_b", "n_groups", "groups", "links"])
+                    [part.column(0), part.column(1), *map(pa.array, numbers.T), pa.array(hashes), pa.array([l.tobytes() for l in links], pa.binary())],
+                    names=["key", "copies", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
 
     return texts.select("key", "copies", "text").mapInArrow(
-        align, "key binary, copies long, n_a long, n_b long, n_groups long, groups binary, links binary")
+        align, "key binary, copies long, n_a long, n_b long, n_groups long, groups_sha256 string, links binary")
 
 
-def _joined_links(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The links of all rows, and how many each row has."""
-    data = [value.as_py() for value in column]
-    return np.frombuffer(b"".join(data), np.int64), np.array([len(d) // 8 for d in data], np.int64)
+def _links(batch: pa.RecordBatch, rows: int = 500) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """The first column of a few rows at a time, all links of the second, and how many of these each row has."""
+    for at in range(0, batch.num_rows, rows):
+        part = batch.slice(at, rows)
+        data = part.column(1).to_pylist()
+        yield part.column(0), np.frombuffer(b"".join(data), np.int64), np.array([len(d) // 8 for d in data])
 
 
 def link_counts(aligned: DataFrame, vocabulary: int) -> DataFrame:
     """How many links over all documents join each pair of ids: link, often, best (whether no other link of B's id has more)."""
+    def total(table: pa.Table) -> pa.Table:
+        return table.group_by("link").aggregate([("often", "sum")]).select(["link", "often_sum"]).rename_columns(["link", "often"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            links, sizes = _joined_links(batch.column(1))
-            table = pa.table({"link": links, "often": np.repeat(batch.column(0).to_numpy(), sizes)})
-            yield from table.group_by("link").aggregate([("often", "sum")]).select(["link", "often_sum"]).to_batches()
+            parts = [total(pa.table({"link": links, "often": np.repeat(copies.to_numpy(), sizes)})) for copies, links, sizes in _links(batch)]
+            if parts:
+                yield from total(pa.concat_tables(parts)).to_batches()
 
-    counts = aligned.select("copies", "links").mapInArrow(count, "link long, often_sum long").groupBy("link").agg(F.sum("often_sum").alias("often"))
+    counts = aligned.select("copies", "links").mapInArrow(count, "link long, often long").groupBy("link").agg(F.sum("often").alias("often"))
     most = counts.groupBy((F.col("link") % vocabulary).alias("b")).agg(F.max("often").alias("most"))
     return counts.join(most, F.col("link") % vocabulary == F.col("b")).select("link", "often", (F.col("often") == F.col("most")).alias("best"))
 
@@ -126,19 +126,19 @@ def link_counts(aligned: DataFrame, vocabulary: int) -> DataFrame:
 def link_measures(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     """Sums over the links of each text that stand in ``counts``, which is sent to all tasks: key, n_best, count_sum."""
     table = counts.sort("link").toPandas()
-    sent = aligned.sparkSession.sparkContext.broadcast(
-        (table["link"].to_numpy(np.int64), table["often"].to_numpy(np.int64), table["best"].to_numpy(np.int64)))
+    # A last entry that no link has lets every search end within the table.
+    sent = aligned.sparkSession.sparkContext.broadcast(tuple(
+        np.append(table[name].to_numpy(np.int64), last) for name, last in (("link", np.iinfo(np.int64).max), ("best", 0), ("often", 0))))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, often, best = sent.value
+        known, *values = sent.value
         for batch in batches:
-            links, sizes = _joined_links(batch.column(1))
-            place = np.minimum(np.searchsorted(known, links), max(len(known) - 1, 0))
-            ends = np.cumsum(sizes)
-            here = known[place] == links if len(known) else np.zeros(len(links), bool)
-            sums = [np.concatenate([[0], np.cumsum(np.where(here, values[place] if len(values) else 0, 0))]) for values in (best, often)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array(s[ends] - s[ends - sizes]) for s in sums]],
-                                             names=["key", "n_best", "count_sum"])
+            for key, links, sizes in _links(batch):
+                place = np.searchsorted(known, links)
+                place[known[place] != links] = len(known) - 1
+                ends = np.cumsum(sizes)
+                sums = [np.concatenate([[0], np.cumsum(value[place])]) for value in values]
+                yield pa.RecordBatch.from_arrays([key, *[pa.array(s[ends] - s[ends - sizes]) for s in sums]], names=["key", "n_best", "count_sum"])
 
     return aligned.select("key", "links").mapInArrow(measure, "key binary, n_best long, count_sum long")
 
@@ -165,12 +165,11 @@ def aligned_tokens(docs: DataFrame, left: bytes | None = None, right: bytes | No
     key = F.unhex(F.sha2("text", 256)).alias("key")
     texts = source.filter("text != ''").groupBy("text").agg(F.count("*").alias("copies")).select(key, "copies", "text")
     folder = new_run_dir(spark, "alignment")
-    found = aligned_texts(texts, left, right)
+    stored = aligned_texts(texts, left, right)
     # Links repeat a lot, so they are stored with the stronger compression.
-    stored = found.withColumn("groups_sha256", F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")).drop("groups")
     stored.write.option("compression", "zstd").parquet(f"{folder}/texts")
     aligned = spark.read.schema(stored.schema).parquet(f"{folder}/texts")
-    counts = link_counts(aligned, aligner(left, right).right.get_piece_size())
+    counts = link_counts(aligned, aligner(left, right).vocabulary)
     counts.write.parquet(f"{folder}/counts")
     counts = spark.read.schema(counts.schema).parquet(f"{folder}/counts")
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -25,6 +26,10 @@ from tallykit.llm.common import pick, store, strings, tokenizer_file
 from tallykit.llm.segments import TextEncoder
 
 
+# The split pattern overflows the stack of the fast library on runs somewhat longer than this.
+_LONG_SPACE = re.compile(r"\s{200000}")
+
+
 class IdEncoder:
     """Token ids of a text as little-endian 32-bit numbers, with special strings read as special tokens."""
 
@@ -37,7 +42,18 @@ class IdEncoder:
         ranks = {bytes(map(byte_of.__getitem__, token)): rank for token, rank in model["model"]["vocab"].items()
                  if token not in self.specials}
         self.encoding = tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=self.specials)
-        self.by_word = TextEncoder(lambda text: array("I", self.encoding.encode_ordinary(text)).tobytes())
+        self.by_word = TextEncoder(lambda text: array("I", self.ordinary(text)).tobytes())
+        self.content = content
+
+    def ordinary(self, text: str) -> list[int]:
+        """Ids of a text in which special strings are ordinary text."""
+        if len(text) > 200_000 and _LONG_SPACE.search(text):
+            from tokenizers import Tokenizer
+
+            tokenizer = Tokenizer.from_str(self.content.decode())
+            tokenizer.encode_special_tokens = True
+            return tokenizer.encode(text, add_special_tokens=False).ids
+        return self.encoding.encode_ordinary(text)
 
     def __call__(self, text: str) -> bytes:
         if any(s in text for s in self.specials):
