@@ -74,7 +74,7 @@ def collisions(docs: DataFrame, prints: DataFrame, id_col: str = "doc_id", text_
     """
     repeated = prints.groupBy("fp", "n_bytes").agg(F.count("*").alias("rows")).filter("rows > 1 and n_bytes > 0")
     members = prints.join(repeated, ["fp", "n_bytes"], "left_semi").select("id", "fp", "n_bytes").distinct()
-    texts = pick(docs, id=id_col, text=text_col).join(members, "id").select("fp", "n_bytes", "text")
+    texts = pick(docs, id=id_col, text=text_col).alias("d").join(members.alias("m"), F.expr("d.id <=> m.id")).select("fp", "n_bytes", "text")
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -7,10 +7,13 @@ share no list with a chance below one in a million, and small sets always share
 one; a passage that many documents quote seldom fills both places, so it makes no
 long lists of unrelated documents.
 
-Within a list, union sketches estimate every similarity, and pairs that may reach
-the threshold are checked on the full sets unless links already join them. Lists
-are compared in blocks of bounded size, and only links that join something are
-kept, so a large family of copies gives rows in proportion to its size.
+Sets that meet are compared with each other: union sketches estimate every similarity,
+and pairs that may reach the threshold are checked on the full sets unless links
+already join them. Lists are cut into blocks of bounded size. At first each set meets
+only its own block and the first block of its longest list, which joins most of a
+family of copies. After that only the lists that still hold several components matter,
+and in those the members of the largest component need not meet each other again. So
+work grows in proportion to the size of a family.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tallykit.llm.common import pick, store
 from tallykit.llm.segments import Recent
@@ -173,6 +176,38 @@ def joined(sets: list[np.ndarray], percent: int, sketch: int = 256) -> np.ndarra
     return np.array([find(i) for i in range(count)])
 
 
+def _blocks(count: Column, shingles: Column, block: int, block_shingles: int) -> Column:
+    """Into how many blocks to cut so many sets with so many shingles."""
+    return F.greatest(F.lit(1), F.ceil(F.greatest(count / block, F.least(count, shingles / block_shingles)))).cast("int")
+
+
+def _block_of(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("set"), blocks).cast("int")
+
+
+def first_meetings(lists: DataFrame, block: int, block_shingles: int) -> DataFrame:
+    """Groups (key, i, j) in which each set meets its own block and the first block of its longest list."""
+    home = lists.groupBy("set").agg(F.max_by(F.struct("key", "length", "total"), F.struct("length", "key")).alias("home")).select("set", "home.*")
+    blocks = _blocks(F.col("length"), F.col("total"), block, block_shingles)
+    met = F.when(_block_of(blocks) == 0, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block_of(blocks)))
+    return home.select("set", "key", F.lit(0).alias("i"), F.explode(met).alias("j"))
+
+
+def open_meetings(lists: DataFrame, found: DataFrame, block: int, block_shingles: int) -> DataFrame:
+    """Groups (key, i, j) in which all sets of a list meet those outside its largest component (node, root)."""
+    rooted = lists.join(found.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
+    sizes = rooted.groupBy("key", "root").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+    main = sizes.groupBy("key").agg(F.max(F.struct("n", "shingles", "root")).alias("main"), F.sum("n").alias("n"), F.sum("shingles").alias("shingles"))
+    open_ = main.filter("n > main.n").select(
+        "key", F.col("main.root").alias("main"), _blocks(F.col("n"), F.col("shingles"), block, block_shingles).alias("blocks"),
+        _blocks(F.expr("n - main.n"), F.expr("shingles - main.shingles"), block, block_shingles).alias("others"))
+    own, other = _block_of(F.col("blocks")), _block_of(F.col("others"))
+    as_any = F.transform(F.sequence(F.lit(0), F.col("others") - 1), lambda i: F.struct(i.alias("i"), own.alias("j")))
+    as_other = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: F.struct(other.alias("i"), j.alias("j")))
+    met = F.when(F.col("root") == F.col("main"), as_any).otherwise(F.array_union(as_any, as_other))
+    return rooted.join(open_, "key").select("set", "key", F.explode(met).alias("at")).select("set", "key", "at.i", "at.j")
+
+
 def links(docs: DataFrame, sketched: DataFrame, percent: int = 85, block: int = 400, id_col: str = "doc_id",
           text_col: str = "text", width: int = 5, block_shingles: int = 8_000_000) -> DataFrame:
     """Links (a, b) between distinct shingle sets that join all sets of at least ``percent`` similarity.
@@ -184,19 +219,8 @@ def links(docs: DataFrame, sketched: DataFrame, percent: int = 85, block: int =
     postings = distinct.select("set", "id", "n_shingles", F.explode("keys").alias("key"))
     in_list = Window.partitionBy("key")
     shared = store(postings.withColumns({"length": F.count("*").over(in_list), "total": F.sum("n_shingles").over(in_list)})
-                   .filter("length > 1").drop("n_shingles"), "lists")
-    # Each set is compared in full in its longest list. Another list is needed
-    # only where sets with different longest lists meet.
-    home = shared.groupBy("set").agg(F.max(F.struct("length", "key")).alias("home"), F.first("id").alias("id"))
-    placed = shared.select("set", "key", "length", "total").join(home.select("set", F.col("home.key").alias("home")), "set")
-    mixed = placed.groupBy("key").agg((F.min("home") != F.max("home")).alias("mixed"))
-    compared = placed.join(mixed, "key").filter("mixed or key = home")
-    sets = store(full_sets(docs, home.select("id", "set"), id_col, text_col, width), "sets")
-    # A long list becomes blocks, and each two of them meet in one task.
-    parts = F.ceil(F.greatest(F.col("length") / block, F.least("length", F.col("total") / block_shingles))).cast("int")
-    own = F.pmod(F.xxhash64("set"), parts).cast("int")
-    met = compared.select("set", "key", F.explode(F.transform(F.sequence(F.lit(0), parts - 1), lambda other: F.struct(
-        F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))).alias("at")).select("set", "key", "at.i", "at.j")
+                   .filter("length > 1"), "lists")
+    sets = store(full_sets(docs, shared.groupBy("set").agg(F.first("id").alias("id")), id_col, text_col, width), "sets")
 
     def compare(table: pa.Table) -> pa.Table:
         names = table.column("set").to_numpy()
@@ -204,7 +228,12 @@ def links(docs: DataFrame, sketched: DataFrame, percent: int = 85, block: int =
         moved = np.nonzero(first != np.arange(len(first)))[0]
         return pa.table({"a": pa.array(names[first[moved]], pa.int64()), "b": pa.array(names[moved], pa.int64())})
 
-    return met.join(sets, "set").groupBy("key", "i", "j").applyInArrow(compare, "a long, b long").filter("a != b").distinct()
+    def compared(met: DataFrame) -> DataFrame:
+        return met.join(sets, "set").groupBy("key", "i", "j").applyInArrow(compare, "a long, b long").filter("a != b").distinct()
+
+    found = components(compared(first_meetings(shared, block, block_shingles)))
+    rest = compared(open_meetings(shared, found, block, block_shingles))
+    return rest.unionByName(found.select(F.col("root").alias("a"), F.col("node").alias("b")))
 
 
 def components(edges: DataFrame) -> DataFrame:

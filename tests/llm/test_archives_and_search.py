@@ -85,3 +85,21 @@ def test_pipeline_keeps_one_of_each_group(spark, tmp_path):
     assert kept[7].text.endswith(" [email]") and kept[7].n_chars == len(kept[7].text)
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == set(kept)
+
+
+def test_pipeline_stages_take_any_columns(spark):
+    import corpus_pipeline
+
+    words = "the thing and other of with from that have this they will would there".split()
+    rows = [(i, " ".join(words[i % 14:] + words) + f" item{i}", "en", f"own{i}", i, "kept", True, "x") for i in range(40)]
+    rows.append((99, " ".join(f"{w}{i}" for i, w in enumerate(words * 30_000)), "en", "long", 1, "kept", False, None))
+    schema = "doc_id long, text string, lang string, Text string, _id int, _language string, _known boolean, `a.b` string"
+    docs, want = spark.createDataFrame(rows, schema), {r[0]: r[3:] for r in rows}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, docs, "")
+        assert left.schema.simpleString() == docs.schema.simpleString(), name
+        found = {r[0]: tuple(r)[3:] for r in left.collect()}
+        assert found and all(want[i] == others for i, others in found.items()), name
+        assert stage(spark, docs.limit(0), "").count() == 0, name
+    assert dict(corpus_pipeline.STAGES)["packing"](spark, docs, "").select("doc_id").distinct().count() == len(rows)
+    assert dict(corpus_pipeline.STAGES)["packing"](spark, docs.limit(0), "").count() == 0

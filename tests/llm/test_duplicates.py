@@ -80,6 +80,19 @@ def test_blocks_of_long_texts_hold_fewer_sets(spark, monkeypatch):
     assert {r.component_id for r in near_dedup.near_duplicates(docs).collect()} == {0}
 
 
+def test_meetings_are_in_proportion_to_a_family(spark):
+    """Copies of one text in 24 lists; one in fifty is not linked to the others yet."""
+    from tallykit.llm.near_dedup import first_meetings, open_meetings
+
+    for size in (500, 5000, 20_000):
+        lists = spark.range(size).selectExpr("id as `set`", "id", "100L as n_shingles", "explode(sequence(1L, 24L)) as key",
+                                             f"{size}L as length", f"{100 * size}L as total")
+        found = spark.range(size).selectExpr("id as node", "if(id % 50 = 0, id, 1L) as root")
+        assert first_meetings(lists, 400, 8_000_000).count() <= 2.2 * size
+        assert open_meetings(lists, found, 400, 8_000_000).count() <= 2.2 * 24 * size
+        assert open_meetings(lists, found.selectExpr("node", "1L as root"), 400, 8_000_000).count() == 0
+
+
 def test_a_poor_estimate_does_not_hide_a_link():
     # Of the smallest numbers 217 of 294 are common (0.74), of all numbers 0.99.
     left, right = (np.r_[0:217, start:start + 78:2, 1000:9000] for start in (300, 301))
@@ -129,3 +142,11 @@ def test_exact_digest_is_of_the_bare_text(spark):
     got = exact_duplicates(spark.createDataFrame([(1, "é \t\n x")], "doc_id long, text string")).first()
     assert got.text_sha256 == hashlib.sha256("éx".encode()).hexdigest()
     assert exact_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_equal_fingerprints_of_different_texts_with_a_null_id(spark):
+    left, right = "A0000000|", "B0000000A"
+    assert fingerprint(left.encode(), 1 << 16) == fingerprint(right.encode(), 1 << 16)
+    for ids in ((1, 2), (None, 2)):
+        got = exact_duplicates(spark.createDataFrame(list(zip(ids, (left, right))), "doc_id long, text string")).collect()
+        assert {(r.keep_id, r.group_size) for r in got} == {(i, 1) for i in ids}
