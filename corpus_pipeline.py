@@ -18,25 +18,31 @@ from tallykit.llm import exact_dedup, language, near_dedup, packing, personal_da
 from tallykit.llm.common import store
 
 
+def _placed(docs: DataFrame) -> tuple[DataFrame, str, str]:
+    """The documents with columns named by position, and these names of doc_id and text, so that no other column can clash."""
+    return docs.toDF(*[f"c{i}" for i in range(len(docs.columns))]), *[f"c{docs.columns.index(name)}" for name in ("doc_id", "text")]
+
+
 def keep_recognised(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in which the language model recognises at least something; those without text or letters go."""
-    model = language.fit(docs)
-    found = docs.withColumn("_language", language.predict(docs["text"], model, spark))
-    return found.filter((F.col("_language.lang") != language.UNKNOWN) & (F.col("_language.score") > 0)).select(*docs.columns)
+    placed, _, text = _placed(docs)
+    found = placed.withColumn("language", language.predict(F.col(text), language.fit(docs), spark))
+    return found.filter((F.col("language.lang") != language.UNKNOWN) & (F.col("language.score") > 0)).drop("language").toDF(*docs.columns)
 
 
 def _without(docs: DataFrame, judged: DataFrame, once: bool = False) -> DataFrame:
-    """Documents but for those judged not to be kept; an id that stands on several texts goes only if all of them do.
+    """Documents but for those judged (id, .., kept) not to be kept; an id that stands on several texts goes only if all of them do.
 
     With ``once``, rows that repeat id and text count once. They already lie
     together after the join, so that takes no further shuffle.
     """
-    def keyed(df: DataFrame) -> DataFrame:  # null ids are equal to each other
-        return df.withColumns({"_known": df["doc_id"].isNotNull(), "_id": F.coalesce(df["doc_id"], F.lit(0))})
+    def keyed(df: DataFrame, id_col: str) -> DataFrame:  # null ids are equal to each other
+        return df.withColumns({"known": F.col(id_col).isNotNull(), "id": F.coalesce(F.col(id_col), F.lit(0))})
 
-    dropped = keyed(judged).groupBy("_known", "_id").agg(F.max("kept").alias("_kept")).filter("not _kept")
-    left = keyed(docs).join(dropped, ["_known", "_id"], "left_anti")
-    return (left.dropDuplicates(["_known", "_id", "text"]) if once else left).select(*docs.columns)
+    placed, id_col, text = _placed(docs)
+    dropped = keyed(judged, "doc_id").groupBy("known", "id").agg(F.max("kept").alias("kept")).filter("not kept")
+    left = keyed(placed, id_col).join(dropped, ["known", "id"], "left_anti")
+    return (left.dropDuplicates(["known", "id", text]) if once else left).select(*placed.columns).toDF(*docs.columns)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,10 +56,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with personal data replaced by its kind and ``n_chars`` brought up to date."""
-    field = personal_data.fit(docs)
-    masked = docs.withColumn("text", personal_data.mask(docs["text"], field, spark))
-    return masked.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """All documents, with personal data replaced by its kind and ``n_chars``, if there, brought up to date."""
+    placed, _, text = _placed(docs)
+    masked = placed.withColumn(text, personal_data.mask(F.col(text), personal_data.fit(docs), spark))
+    if "n_chars" in docs.columns:
+        masked = masked.withColumn(f"c{docs.columns.index('n_chars')}", F.length(text).cast("long"))
+    return masked.toDF(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
