@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallykit.functions.text import column
@@ -31,6 +31,32 @@ def latest_versions(df: DataFrame, key, order_by: str) -> DataFrame:
     return grouped.select(*[F.col(f"v.{c}").alias(c) for c in cols])
 
 
+def monthly_restatement(df: DataFrame, key: str, version: str, dated: str, amount: str) -> DataFrame:
+    """Per month of ``dated``: records and amounts as known when the month closed, as known now, and the difference.
+
+    The table as known at a moment holds each key's latest version from before
+    it. A version is that from its own ``version`` time until the next one comes,
+    so comparing both times with the close of its month tells whether it counted
+    then. One window over the versions of each key does it for all months; of
+    copies, only the last has a successor that isn't immediate.
+    """
+    until = F.lead(version).over(Window.partitionBy(key).orderBy(version))
+    month = F.trunc(F.col(dated).cast("date"), "month")
+    closed = F.add_months("month", 1).cast("timestamp_ntz")
+    versions = df.select(month.alias("month"), F.col(version).alias("since"), until.alias("until"), F.col(amount).alias("amount"))
+    at_close = (F.col("since") < closed) & (F.col("until").isNull() | (F.col("until") >= closed))
+    now = F.col("until").isNull()
+
+    def total(counted: Column) -> Column:
+        return F.coalesce(F.sum(F.when(counted, F.col("amount"))), F.lit(0)).cast("decimal(22,2)")
+
+    sums = versions.filter("month is not null").groupBy("month").agg(
+        F.count_if(at_close).alias("records_at_close"), total(at_close).alias("sales_at_close"),
+        F.count_if(now).alias("records_now"), total(now).alias("sales_now"))
+    changed = (F.col("sales_now") - F.col("sales_at_close")).cast("decimal(22,2)")
+    return sums.filter("records_now > 0").withColumn("restated", changed).orderBy("month")
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """One row per group of identical rows (nulls equal)."""
     return df.dropDuplicates()

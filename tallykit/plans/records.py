@@ -19,6 +19,11 @@ def current_sales_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.latest_versions(sales(spark, data_dir), "record_id", "ingested_at")
 
 
+def monthly_sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's sales changed after it closed, as late sales and corrections came in."""
+    return records.monthly_restatement(sales(spark, data_dir), "record_id", "ingested_at", "sold_at", "sales")
+
+
 def catalog_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item catalogue with exact repeated rows removed."""
     return records.distinct_rows(products(spark, data_dir))
