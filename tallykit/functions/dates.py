@@ -91,3 +91,27 @@ def parse_with_format(value: Column, fmt: DateFormat, shape: Column | None = Non
     parsed = (F.when(shape.isin(sorted(fmt.date_shapes)), date_only)
                .when(shape.isin(sorted(fmt.time_shapes)), with_time))
     return parsed.cast("timestamp_ntz")
+
+
+# The shapes in which exports write sale dates; each value is read in the first that fits.
+EXPORT_DATE_FORMATS = [
+    DateFormat("year_first_dash", "yyyy-M-d"),
+    DateFormat("month_first_slash", "M/d/yyyy"),
+    DateFormat("day_first_dash", "d-M-yyyy"),
+    DateFormat("day_month_name", "d MMM yyyy"),
+]
+
+
+def parse_any_format(value: Column, formats: list[DateFormat] = EXPORT_DATE_FORMATS) -> Column:
+    """The timestamp (no zone) of a value written whole in any of the formats, else null.
+
+    A time ``HH:mm:ss``, with or without a fraction, may follow after a space or
+    a T; without one it is midnight.
+    """
+    time = F.regexp_extract(value, r"[ T](\d{2}:\d{2}:\d{2}(\.\d+)?)$", 1)
+    day = F.when(time == "", value).otherwise(F.left(value, F.length(value) - F.length(time) - 1))
+    shape = value_shape(day)
+    found = F.coalesce(*[F.when(shape.isin(sorted(fmt.date_shapes)), F.try_to_timestamp(day, F.lit(fmt.pattern))) for fmt in formats])
+    midnight = found.cast("timestamp_ntz")
+    timed = F.concat(F.date_format(midnight, "yyyy-MM-dd "), time).try_cast("timestamp_ntz")
+    return F.when(time == "", midnight).otherwise(timed)

@@ -12,9 +12,11 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallykit.operators import clean as steps
 from tallykit.operators.profile import inspect_profile, stage_profile
+from tallykit.operators.recover import recover
 from tallykit.session import new_run_dir, write_all
 from tallykit.sources.csv_files import parse_csv_files
 from tallykit.sources.excel import read_workbooks
@@ -148,3 +150,20 @@ def clean_workbook_folder(spark: SparkSession, data_dir: str, output_dir: str |
     rows = read_workbooks(books, "path", "content")
     raw = steps.normalize_column_names(rows.drop("_file", "_row"))
     return run_cleaning(raw, output_dir, materialize_raw=True).cleaned
+
+
+def recover_sales_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Sale date and amount of every raw export row with a value, whichever way its export wrote them.
+
+    Rows that can be read are saved as the table ``sales``. Those with a stated
+    date or amount that can't go to ``quarantine``, with their text as stored.
+    """
+    output_dir = output_dir or new_run_dir(spark, "recover_sales_feed")
+    rows = steps.drop_empty_rows(sales_feed(spark, data_dir), subset=EXPORT_COLUMNS).select("source_file", "line_no", "sale_date", "sales")
+    found = recover(rows, "sale_date", "sales")
+    good = found.filter("problem is null").select("source_file", "line_no", "sold_at", "amount")
+    bad = found.filter("problem is not null")
+    write_all([lambda: good.write.parquet(f"{output_dir}/sales"), lambda: bad.write.parquet(f"{output_dir}/quarantine")])
+    columns = ["source_file", "line_no", "sold_at", "amount", "problem"]
+    saved = spark.read.schema(good.schema).parquet(f"{output_dir}/sales").withColumn("problem", F.lit(None).cast("string"))
+    return saved.select(*columns).unionByName(spark.read.schema(bad.schema).parquet(f"{output_dir}/quarantine").select(*columns))
