@@ -41,8 +41,9 @@ def sales_reference_check(spark: SparkSession, data_dir: str, output_dir: str |
         ("outlet_id", outlets(spark, data_dir), "outlet_id", "unknown_outlet"),
     ])
     status = F.when(F.col("reason").isNull(), "checked").otherwise("quarantine")
-    flagged.withColumn("check_status", status).write.partitionBy("check_status").parquet(f"{output_dir}/sales")
-    quarantine = spark.read.parquet(f"{output_dir}/sales").filter(F.col("check_status") == "quarantine")
+    checked = flagged.withColumn("check_status", status)
+    checked.write.partitionBy("check_status").parquet(f"{output_dir}/sales")
+    quarantine = spark.read.schema(checked.schema).parquet(f"{output_dir}/sales").filter(F.col("check_status") == "quarantine")
     return quarantine.select("record_id", "ingested_at", "item_id", "outlet_id", "reason")
 
 

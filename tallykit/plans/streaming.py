@@ -1,4 +1,4 @@
-"""Streaming jobs over the sales table, replayed as files arriving in a folder.
+"""Streaming jobs over the sales table and raw exports, replayed as files arriving in a folder.
 
 One scan of the table writes its rows in ranges of daily loads, and the stream
 takes a few of these files at a time. What the jobs keep current does not depend
@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallykit.session import new_run_dir
-from tallykit.sources.tables import sales
+from tallykit.sources.tables import EXPORT_COLUMNS, read_table, sales
+from tallykit.streaming import files as file_jobs
 from tallykit.streaming import sales as stream_jobs
 
 
@@ -40,7 +41,7 @@ def streaming_dedup_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale row once, however often it is delivered."""
     run_dir, stream = _stream(spark, data_dir, "streaming_dedup_sales")
     stream_jobs.run_until_idle(stream_jobs.start_dedup(stream, run_dir))
-    return stream_jobs.deduplicated_rows(spark, run_dir).select(*sales(spark, data_dir).columns)
+    return stream_jobs.deduplicated_rows(spark, run_dir, stream.schema).select(*sales(spark, data_dir).columns)
 
 
 def streaming_latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +66,14 @@ def streaming_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     stream_jobs.run_until_idle(stream_jobs.start_upserting(stream_jobs.late_arrivals(stream), ["load_batch"], run_dir))
     return stream_jobs.current_results(spark, run_dir, ["load_batch"]).select(
         "load_batch", "rows", "late_rows", "max_delay_hours")
+
+
+def streaming_file_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One growing table of the records in all landed CSV exports, each record once."""
+    run_dir = new_run_dir(spark, "streaming_file_intake")
+    exports = read_table(spark, data_dir, "feed_files")
+    exports.repartitionByRange("modified_at").write.parquet(f"{run_dir}/landing")
+    files = stream_jobs.sales_stream(spark, f"{run_dir}/landing", exports.schema, max_files_per_trigger=2)
+    records = file_jobs.record_stream(files, EXPORT_COLUMNS, "sale_date")
+    stream_jobs.run_until_idle(file_jobs.start_file_intake(records, run_dir))
+    return file_jobs.taken_in(spark, run_dir, records.schema)

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import csv
 import io
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import batched
 
 import pandas as pd
@@ -106,12 +106,14 @@ def common_header(headers: DataFrame) -> list[str]:
 
 
 def parse_csv_files(files: DataFrame, name_col: str = "file_name", content_col: str = "content",
-                    tokens=MISSING_TOKENS, header: list[str] | None = None) -> DataFrame:
+                    tokens=MISSING_TOKENS, header: list[str] | None = None, rename: Callable[[list[str]], list[str]] | None = None) -> DataFrame:
     """Records of every file, as text under the common header.
 
     Output columns: ``_file``, ``_record`` (1 for the first record after the
     header) and one string column per header name, matched by name. Fields
     equal to a missing token become null; short records are padded with null.
+    With a ``header`` given, no file is looked at beforehand, so ``files`` may be
+    a stream; ``rename`` turns each file's own names into those of the header.
     """
     names = header if header is not None else common_header(csv_headers(files, name_col, content_col))
     missing = set(tokens)
@@ -122,6 +124,7 @@ def parse_csv_files(files: DataFrame, name_col: str = "file_name", content_col:
         for pdf in batches:
             for path, text in zip(pdf[name_col], pdf[content_col]):
                 own, records = split_csv_text(text)
+                own = rename(own) if rename else own
                 where = [own.index(n) if n in own else None for n in names]
                 for part in batched(enumerate(records, start=1), ROWS_PER_BATCH):
                     yield pd.DataFrame([[path, k] + [None if i is None or i >= len(rec) or rec[i] in missing else rec[i]

@@ -159,9 +159,14 @@ def start_dedup(stream: DataFrame, out_dir: str, keys: tuple[str, ...] = ("recor
     return writer.start()
 
 
-def deduplicated_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The rows written by :func:`start_dedup`."""
-    return spark.read.parquet(f"{out_dir}/rows").drop(BATCH)
+def deduplicated_rows(spark: SparkSession, out_dir: str, schema: StructType | None = None) -> DataFrame:
+    """The rows written by :func:`start_dedup`; with their ``schema``, a table that has none yet is empty."""
+    try:
+        return spark.read.parquet(f"{out_dir}/rows").drop(BATCH)
+    except AnalysisException as error:
+        if schema is None or error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def start_latest_records(stream: DataFrame, out_dir: str, key: str = "record_id",

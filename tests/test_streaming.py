@@ -3,10 +3,17 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallykit.operators.merge import VersionedTable
+from tallykit.plans.assortment import item_abc_classes, outlet_assortment_gaps
+from tallykit.plans.records import monthly_sales_restatement, sales_reference_check
+from tallykit.plans.streaming import streaming_dedup_sales, streaming_file_intake
+from tallykit.sources.csv_files import parse_csv_files
+from tallykit.sources.tables import EXPORT_COLUMNS
 from tallykit.streaming import sales as jobs
+from tallykit.streaming.files import record_stream, start_file_intake, taken_in
 
 SCHEMA = ("record_id bigint, outlet_id string, sales decimal(12,2), rating double, "
           "sold_at timestamp_ntz, ingested_at timestamp_ntz, load_batch int")
@@ -121,3 +128,48 @@ def test_daily_merge_runs_again_on_its_target(spark, odd_dir, tmp_path_factory):
     want = current_sales_records(spark, f"{root}/data").count()
     for _ in range(2):
         assert merge_daily_loads(spark, f"{root}/data", f"{root}/out").count() == want
+
+
+# Made-up exports: separators, a byte-order mark, records that come again, and one without values.
+EXPORTS = [
+    ("a.csv", "Item Type,Sale Date,Sales\nDairy,2024-03-05,1\nDairy,2024-03-05,1\n,NA,\nSnacks,tbd,2\n"),
+    ("b.CSV", "\ufeffSales;Item Type;Sale Date\r\n1;Dairy;2024-03-05\r\n1;dairy;2024-03-05\r\n3;\"Dairy\nEggs\";5 Mar 2024\r\n"),
+    ("c.csv", "Item Type|Sale Date|Sales\nSnacks|tbd|2\nSnacks |tbd|2\nTea||\n"),
+    ("d.csv", "Item Type,Sale Date,Sales\n"),
+]
+RECORDS = {("Dairy", "2024-03-05", "1"), ("Snacks", "tbd", "2"), ("dairy", "2024-03-05", "1"), ("Dairy\nEggs", "5 Mar 2024", "3"),
+           ("Snacks ", "tbd", "2"), ("Tea", None, None)}
+
+
+@pytest.mark.parametrize("order", [[0, 1, 2, 3], [3, 2, 1, 0], [1, 3, 0, 2]])
+def test_file_intake_keeps_each_record_once_in_any_order(spark, tmp_path_factory, order):
+    root = str(tmp_path_factory.mktemp("intake"))
+    schema, columns = "file_name string, content string", ["item_type", "sale_date", "sales"]
+    for at, place in enumerate(order):
+        spark.createDataFrame([EXPORTS[place]], schema).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        if at % 2:  # stop, and start again when more has landed
+            files = jobs.sales_stream(spark, f"{root}/landing", spark.read.parquet(f"{root}/landing").schema, 1)
+            records = record_stream(files, columns, "sale_date")
+            jobs.run_until_idle(start_file_intake(records, f"{root}/out"))
+    rows = taken_in(spark, f"{root}/out", records.schema)
+    assert rows.columns == columns
+    assert sorted(map(repr, map(tuple, rows.collect()))) == sorted(map(repr, RECORDS))
+
+
+@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
+def test_file_intake_of_all_exports(spark, folder, request):
+    path = request.getfixturevalue(folder)
+    batch = parse_csv_files(spark.read.parquet(f"{path}/feed_files.parquet")).drop("_file", "_record").na.drop(how="all").distinct()
+    got = streaming_file_intake(spark, path)
+    assert got.columns == EXPORT_COLUMNS
+    assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, map(tuple, batch.collect())))
+
+
+def test_sales_tables_without_rows(spark, data_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("no_sales"))
+    for name in ("item_outlet_sales", "feed_files"):
+        spark.read.parquet(f"{data_dir}/{name}.parquet").limit(0).write.parquet(f"{folder}/{name}.parquet")
+    for name in ("products", "outlets"):
+        spark.read.parquet(f"{data_dir}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    for job in (streaming_dedup_sales, streaming_file_intake, sales_reference_check, monthly_sales_restatement, item_abc_classes, outlet_assortment_gaps):
+        assert job(spark, folder).count() == 0, job
