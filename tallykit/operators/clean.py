@@ -307,3 +307,53 @@ def clean_until_stable(df: DataFrame, threshold: float = 0.8, symbols: str = DEF
         if again.table.schema == result.table.schema and again.rows_out == result.rows_out:
             return again.table
         result = again
+
+
+# -- many tables at once -------------------------------------------------------
+
+def clean_groups(df: DataFrame, group: str, threshold: float = 0.8, symbols: str = DEFAULT_SYMBOLS,
+                 formats: list[DateFormat] = DATE_FORMATS, hints=DATE_NAME_HINTS) -> tuple[DataFrame, DataFrame]:
+    """Clean the rows of every ``group`` as a table of its own: (cleaned rows, log).
+
+    ``df`` holds text columns besides the group. One aggregate over all rows
+    decides every group's date formats and numeric columns, and the decisions
+    are joined back to the rows, so any number of groups takes the same few
+    jobs. As groups may differ in types, cleaned values are text in the form
+    their type would have; a column without values stays, and is null.
+
+    The log has a row per group: rows_before, duplicates_removed, rows_after and
+    numeric_columns (names in ascending order, joined by commas).
+    """
+    columns, prepare = [c for c in df.columns if c != group], trim_unicode
+    candidates = [c for c in columns if any(h in c.lower() for h in hints)]
+    counted = materialize(df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+                          .withColumn("__filled", F.coalesce(*map(column, columns)).isNotNull()), "clean_groups")
+    filled = F.col("__filled")
+    stats = _with_shapes(counted, candidates, prepare).groupBy(column(group)).agg(
+        F.sum("__copies").alias("rows_before"), F.count_if(filled).alias("rows_after"),
+        F.coalesce(F.sum(F.when(filled, F.col("__copies") - 1)), F.lit(0)).alias("duplicates_removed"),
+        *_date_stat_aggs(candidates, formats, prepare), *_numeric_stat_aggs(columns, symbols, prepare))
+
+    ratio, kinds = Fraction(str(threshold)), []
+    for i, c in enumerate(columns):
+        enough = F.col(f"num_{i}") * ratio.denominator > F.col("rows_after") * ratio.numerator
+        kind = F.when(enough, F.when(F.col(f"int_{i}") == F.col(f"num_{i}"), "bigint").otherwise("double"))
+        if c in candidates:
+            parsed = [F.col(f"date_{candidates.index(c)}_{j}") for j in range(len(formats))]
+            best = F.array_max(F.array(*parsed))
+            kind = F.when(best > 0, F.array_position(F.array(*parsed), best).cast("string")).otherwise(kind)
+        kinds.append(kind.alias(f"__kind_{i}"))
+    log = materialize(stats.select(column(group), "rows_before", "duplicates_removed", "rows_after", *kinds), "cleaning_log")
+
+    def cleaned(i: int, c: str) -> Column:
+        value, kind = trim_unicode(c), F.col(f"__kind_{i}")
+        found = F.when(kind.isNull(), value)
+        for to_type in ("bigint", "double"):
+            found = found.when(kind == to_type, numeric_expr(value, to_type, symbols).cast("string"))
+        for j, fmt in enumerate(formats if c in candidates else [], start=1):
+            found = found.when(kind == str(j), parse_with_format(value, fmt).cast("string"))
+        return found.alias(c)
+
+    rows = counted.filter(filled).join(log, group).select(column(group), *[cleaned(i, c) for i, c in enumerate(columns)])
+    numeric = F.array(*[F.when(F.col(f"__kind_{columns.index(c)}").isin("bigint", "double"), F.lit(c)) for c in sorted(columns)])
+    return rows, log.select(column(group), "rows_before", "duplicates_removed", "rows_after", F.array_join(numeric, ",").alias("numeric_columns"))

@@ -167,3 +167,20 @@ def recover_sales_feed(spark: SparkSession, data_dir: str, output_dir: str | Non
     columns = ["source_file", "line_no", "sold_at", "amount", "problem"]
     saved = spark.read.schema(good.schema).parquet(f"{output_dir}/sales").withColumn("problem", F.lit(None).cast("string"))
     return saved.select(*columns).unionByName(spark.read.schema(bad.schema).parquet(f"{output_dir}/quarantine").select(*columns))
+
+
+def file_cleaning_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean every landed CSV file by itself: rows before and after, duplicates removed and columns made numeric.
+
+    Each file's cleaned rows go to a CSV folder of their own, and the log is
+    saved as a table. Files without records have a row, too.
+    """
+    output_dir = output_dir or new_run_dir(spark, "file_cleaning_log")
+    files = read_table(spark, data_dir, "feed_files")
+    records = steps.normalize_column_names(parse_csv_files(files, "file_name", "content").drop("_record").withColumnRenamed("_file", "file_name"))
+    rows, found = steps.clean_groups(records, "file_name")
+    # A file's rows lie together, so that each has few parts.
+    log = files.select("file_name").join(found, "file_name", "left").na.fill(0).na.fill("")
+    write_all([lambda: write_csv(rows.repartition("file_name"), f"{output_dir}/cleaned_csv", by=["file_name"]),
+               lambda: log.write.parquet(f"{output_dir}/log")])
+    return spark.read.schema(log.schema).parquet(f"{output_dir}/log")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,16 +24,16 @@ _CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, replace: bool = False, by: Sequence[str] = ()) -> None:
     """Write ``df`` as a folder of CSV parts with a header.
 
     Parent folders are created. An existing ``path`` makes the write fail
     unless the caller asks to ``replace`` the earlier output there. A null
     field is written empty and an empty string as ``""``, so the two stay
-    apart.
+    apart. Each value of the columns ``by`` has a folder of its own.
     """
     (df.write.mode("overwrite" if replace else "errorifexists")
-       .options(**_CSV_OPTIONS).csv(path))
+       .options(**_CSV_OPTIONS).partitionBy(*by).csv(path))
 
 
 def read_csv_like(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:

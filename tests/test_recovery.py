@@ -1,12 +1,15 @@
-"""Reading dates and amounts in mixed shapes: hand-worked cases, and a plain Python version over the whole feed."""
+"""Raw exports row by row and file by file: hand-worked cases, and plain versions over the whole feed."""
 
 import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallykit.operators.recover import recover
-from tallykit.plans.cleaning import recover_sales_feed
+from tallykit.operators import clean as steps
+from tallykit.plans.cleaning import file_cleaning_log, recover_sales_feed
+from tallykit.sources.csv_files import parse_csv_files
 from tallykit.sources.tables import EXPORT_COLUMNS
 
 DAY = dt.datetime(2024, 3, 5)
@@ -59,3 +62,33 @@ def test_whole_feed(spark, folder, request):
     got = recover_sales_feed(spark, path)
     assert [kind for _, kind in got.dtypes] == ["string", "bigint", "timestamp_ntz", "double", "string"]
     assert sorted((r.source_file, r.line_no, repr(r.sold_at), repr(r.amount), repr(r.problem)) for r in got.collect()) == want
+
+
+@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
+def test_every_file_is_cleaned_as_if_alone(spark, folder, request, tmp_path_factory):
+    path, out = request.getfixturevalue(folder), str(tmp_path_factory.mktemp("log"))
+    files = spark.read.parquet(f"{path}/feed_files.parquet")
+    log = file_cleaning_log(spark, path, out)
+    assert log.dtypes == [("file_name", "string"), ("rows_before", "bigint"), ("duplicates_removed", "bigint"), ("rows_after", "bigint"), ("numeric_columns", "string")]
+    got, written = {r.file_name: r for r in log.collect()}, spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(f"{out}/cleaned_csv")
+    assert len(got) == files.count()
+    for name in got:
+        records = parse_csv_files(files.filter(files.file_name == name)).drop("_file", "_record")
+        alone = steps.clean(records)
+        numbers = sorted(c for c, kind in alone.table.dtypes if kind in ("bigint", "double"))
+        row = got[name]
+        assert (row.rows_before, row.duplicates_removed, row.rows_after) == (records.count(), alone.duplicates_removed, alone.rows_out)
+        assert row.numeric_columns == ",".join(numbers)
+        want = alone.table.select(*[F.nullif(F.col(c).cast("string"), F.lit("")) for c in alone.table.columns])
+        saved = written.filter(written.file_name == name).select(*alone.table.columns)
+        assert sorted(map(repr, map(tuple, saved.collect()))) == sorted(map(repr, map(tuple, want.collect())))
+
+
+def test_files_without_records_or_with_other_types(spark, tmp_path_factory):
+    root = str(tmp_path_factory.mktemp("files"))
+    # Made-up files: the second holds text where the first holds numbers, and the last two have no records or no values.
+    files = [("a", "Part No,Sale Date\n1,2024-03-05\n2,2024-03-06\n2,2024-03-06\n 2,2024-03-06\n"), ("b", "Part No,Sale Date\nx,5\ny,6\n"),
+             ("c", "Part No,Sale Date\n"), ("d", "Part No,Sale Date\nNA,\nNA,\n")]
+    spark.createDataFrame(files, "file_name string, content string").write.parquet(f"{root}/feed_files.parquet")
+    got = file_cleaning_log(spark, root, f"{root}/out").orderBy("file_name").collect()
+    assert [tuple(r) for r in got] == [("a", 4, 1, 3, "part_no"), ("b", 2, 0, 2, "sale_date"), ("c", 0, 0, 0, ""), ("d", 2, 0, 0, "")]
