@@ -140,7 +140,7 @@ def csv_record_counts(files: DataFrame, name_col: str = "file_name", content_col
             yield pd.DataFrame({"path": pdf[name_col],
                                 "records": [len(split_csv_text(t)[1]) for t in pdf[content_col]]})
     schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("records", T.LongType())])
-    return files.select(name_col, content_col).mapInPandas(count, schema)
+    return spread_files(files.select(name_col, content_col), name_col).mapInPandas(count, schema)
 
 
 def infer_types(df: DataFrame) -> DataFrame:

@@ -162,7 +162,7 @@ def workbook_headers(books: DataFrame, path_col: str, content_col: str) -> DataF
                                 "header": [_header(decode_first_sheet(b, max_rows=1)) for b in pdf[content_col]]})
     schema = T.StructType([T.StructField("path", T.StringType()),
                            T.StructField("header", T.ArrayType(T.StringType()))])
-    return books.select(path_col, content_col).mapInPandas(heads, schema)
+    return spread_files(books.select(path_col, content_col), path_col).mapInPandas(heads, schema)
 
 
 def canonical_header(headers: DataFrame) -> list[str]:
@@ -222,4 +222,4 @@ def workbook_record_counts(books: DataFrame, path_col: str = "path", content_col
                 counts.append(rows[-1][0] - rows[0][0] if rows else 0)
             yield pd.DataFrame({"path": pdf[path_col], "records": counts})
     schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("records", T.LongType())])
-    return books.select(path_col, content_col).mapInPandas(count, schema)
+    return spread_files(books.select(path_col, content_col), path_col).mapInPandas(count, schema)
