@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.feature import Imputer, IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, IndexToString, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -124,6 +124,26 @@ def predict_outlet_size(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return out.withColumn("confidence", confidence)
 
 
+def fit_surveyed_size(known: DataFrame, categories: Sequence[str], year: str, label: str = "outlet_size") -> PipelineModel:
+    """A forest that learns the size from categories and the founding year, as one pipeline from raw columns to ``predicted_size``.
+
+    Deep trees catch sizes that depend on several attributes together. A
+    missing category is one of its own, and a missing year counts as before all
+    others. Categories not met in training are taken like missing ones.
+    """
+    filled = ", ".join([f"coalesce(`{c}`, '{UNKNOWN}') AS `{c}__text`" for c in categories] + [f"coalesce(double(`{year}`), 0) AS `{year}__number`"])
+    label_indexer = StringIndexer(inputCol=label, outputCol="size_index", handleInvalid="skip").fit(known)
+    stages = [
+        SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__"),
+        StringIndexer(inputCols=[f"{c}__text" for c in categories], outputCols=[f"{c}__idx" for c in categories], handleInvalid="keep"),
+        VectorAssembler(inputCols=[*[f"{c}__idx" for c in categories], f"{year}__number"], outputCol="features"),
+        RandomForestClassifier(featuresCol="features", labelCol="size_index", numTrees=60, maxDepth=9, maxBins=64,
+                               featureSubsetStrategy="all", minInstancesPerNode=5, seed=7),
+        IndexToString(inputCol="prediction", outputCol="predicted_size", labels=label_indexer.labels),
+    ]
+    return Pipeline(stages=stages).fit(label_indexer.transform(known))
+
+
 def _group_majority(known: DataFrame, keys: list[str], label: str) -> DataFrame:
     """The most common ``label`` per group of ``keys`` (ties to the smaller label)."""
     counts = known.groupBy(*keys, label).agg(F.count(F.lit(1)).alias("n"))

@@ -57,6 +57,32 @@ def monthly_restatement(df: DataFrame, key: str, version: str, dated: str, amoun
     return sums.filter("records_now > 0").withColumn("restated", changed).orderBy("month")
 
 
+def version_history(df: DataFrame, key: str, version: str, ignored: Sequence[str] = ()) -> DataFrame:
+    """Every version of each record with its number, its period of validity and the columns that it changed.
+
+    A row that equals the one before it, but for ``version`` and the ``ignored``
+    columns, is no new version; copies drop out the same way. All windows share
+    one partitioning and order, so rows are shuffled and sorted once.
+    """
+    compared = [c for c in df.columns if c not in {version, *ignored}]
+    order = Window.partitionBy(key).orderBy(version)
+    state = F.struct(*[column(c) for c in compared])
+    rows = df.select(*compared, F.col(version).alias("valid_from"), F.lag(state).over(order).alias("__before"))
+    differs = [F.when(~column(c).eqNullSafe(F.col("__before").getField(c)), F.lit(c)) for c in compared]
+    first = F.col("__before").isNull()
+    rows = rows.withColumn("changed", F.when(first, F.lit("")).otherwise(F.concat_ws(",", *differs)))
+    kept = Window.partitionBy(key).orderBy("valid_from")
+    return rows.filter(first | (F.col("changed") != "")).select(
+        key, F.row_number().over(kept).alias("version"), "valid_from", F.lead("valid_from").over(kept).alias("valid_to"), "changed",
+        *[column(c) for c in compared if c != key])
+
+
+def known_at(history: DataFrame, moment) -> DataFrame:
+    """The rows of a version history that were valid at a moment: the records as known then."""
+    at = F.lit(moment).cast("timestamp_ntz")
+    return history.filter((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """One row per group of identical rows (nulls equal)."""
     return df.dropDuplicates()

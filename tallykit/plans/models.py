@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallykit.operators import models
 from tallykit.session import materialize, new_run_dir
-from tallykit.sources.tables import outlets, sales
+from tallykit.sources.tables import outlets, read_table, sales
 
 # Sale rows from this daily load on are held out and scored; earlier rows train.
 HOLDOUT_FROM_LOAD = 600
@@ -54,6 +54,17 @@ def outlet_size_imputation(spark: SparkSession, data_dir: str, as_of_year: int =
     ).orderBy("outlet_id")
 
 
+def surveyed_outlet_size_model(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                               surveyed_before: str = "2024-07-01") -> DataFrame:
+    """Learn outlet sizes from earlier surveys, save the model, and predict those surveyed later or never measured."""
+    path = f"{output_dir or new_run_dir(spark, 'surveyed_outlet_size_model')}/model"
+    survey = read_table(spark, data_dir, "outlet_survey")
+    measured = (F.col("surveyed_on") < F.lit(surveyed_before).cast("date")) & F.col("outlet_size").isNotNull()
+    models.fit_surveyed_size(survey.filter(measured), ["outlet_type", "outlet_location_type"], "establishment_year").write().save(path)
+    others = survey.filter(~measured).drop("outlet_size")
+    return PipelineModel.load(path).transform(others).select("survey_id", "predicted_size")
+
+
 def monthly_sales_forecast(spark: SparkSession, data_dir: str, horizon: int = 3) -> DataFrame:
     """Forecast the next ``horizon`` months of total sales per outlet type."""
     df = sales(spark, data_dir).filter(F.col("sold_at").isNotNull() & F.col("outlet_type").isNotNull())

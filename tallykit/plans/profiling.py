@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallykit.operators import profile
+from tallykit.operators.profile_history import ProfileHistory
+from tallykit.session import new_run_dir
 from tallykit.sources.tables import sales
 
 
@@ -66,3 +70,18 @@ def approx_distinct_items_per_outlet(spark: SparkSession, data_dir: str, rsd: fl
     df = sales(spark, data_dir).filter(F.col("outlet_id").isNotNull())
     return df.groupBy("outlet_id").agg(F.count(F.lit(1)).alias("rows"),
                                        F.approx_count_distinct("item_id", rsd).alias("approx_items"))
+
+
+def column_profile_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The column profile of the sales table after each daily load.
+
+    With the ``output_dir`` of an earlier run, only loads that have come since
+    are profiled. The history is saved under a name of its own for each run.
+    """
+    output_dir = output_dir or new_run_dir(spark, "column_profile_history")
+    stored = ProfileHistory(spark, output_dir)
+    stored.update(sales(spark, data_dir), "load_batch")
+    history = stored.history().withColumnRenamed("load", "load_batch")
+    path = f"{output_dir}/history/{uuid.uuid4().hex}"
+    history.write.parquet(path)
+    return spark.read.schema(history.schema).parquet(path)

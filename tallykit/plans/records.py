@@ -24,6 +24,14 @@ def monthly_sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.monthly_restatement(sales(spark, data_dir), "record_id", "ingested_at", "sold_at", "sales")
 
 
+def sales_record_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every version of each sale record with its period of validity, saved as a table for look-ups and audits."""
+    path = f"{output_dir or new_run_dir(spark, 'sales_record_history')}/history"
+    history = records.version_history(sales(spark, data_dir), "record_id", "ingested_at", ignored=["load_batch"])
+    history.write.parquet(path)
+    return spark.read.schema(history.schema).parquet(path)
+
+
 def catalog_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item catalogue with exact repeated rows removed."""
     return records.distinct_rows(products(spark, data_dir))

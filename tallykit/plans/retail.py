@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tallykit.functions.numeric import mean_rounded
 from tallykit.functions.text import harmonize_fat_content
 from tallykit.operators import analytics
-from tallykit.session import new_run_dir, write_all
+from tallykit.operators.cube import category_cube
+from tallykit.session import materialize, new_run_dir, write_all
 from tallykit.sources.tables import outlets, sales
 
 # Location tiers laid out as matrix columns: stored value and column name.
@@ -208,3 +209,12 @@ def retail_analysis_suite(spark: SparkSession, data_dir: str, output_dir: str |
         saved = spark.read.parquet(f"{output_dir}/{name}")
         result = saved if result is None else result.unionByName(saved)
     return result
+
+
+# The categories of the published breakdowns.
+CUBE_CATEGORIES = ["outlet_type", "outlet_location_type", "outlet_size", "item_type", "item_fat_content"]
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales for every combination of the published categories, saved as a table that answers any breakdown or filter."""
+    return materialize(category_cube(sales(spark, data_dir), CUBE_CATEGORIES, "item_id", "sales"), "sales_cube")

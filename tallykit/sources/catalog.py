@@ -53,6 +53,28 @@ def load_table(spark: SparkSession, df: DataFrame, name: str, location: str,
     return table_row_count(spark, name)
 
 
+def load_bucketed_table(spark: SparkSession, df: DataFrame, name: str, location: str, key: str, buckets: int | None = None) -> DataFrame:
+    """Save ``df`` as catalog table ``name``, hashed and sorted by ``key``, and return the table.
+
+    Joins and aggregates on the key then read each bucket in place, without
+    shuffling the table again. All rows of a key lie in one bucket, which is read as
+    a stream. Files are written before an existing table is replaced; as in
+    :func:`load_table`, a managed one is refused. By default there are as many
+    buckets as shuffle partitions.
+    """
+    exists = spark.catalog.tableExists(name)
+    if exists and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise TableExistsError(f"table {name} is a managed table; replacing it would delete its files")
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    version = uuid.uuid4().hex[:12]
+    (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).format("parquet")
+       .option("path", f"{location.rstrip('/')}/{name.replace('.', '/')}/v-{version}").saveAsTable(f"{name}_{version}"))
+    if exists:
+        spark.sql(f"DROP TABLE {_quote(name)}")
+    spark.sql(f"ALTER TABLE {_quote(f'{name}_{version}')} RENAME TO {_quote(name)}")
+    return spark.table(name)
+
+
 def load_csv(spark: SparkSession, path: str, name: str, location: str, replace: bool = True,
              sep: str | None = None) -> DataFrame:
     """Load CSV files into catalog table ``name``; returns (table_name, row_count).
