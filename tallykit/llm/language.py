@@ -2,7 +2,7 @@
 
 A Bloom filter per language holds the n-grams typical of it. The filters share
 their hash functions and lie bit-sliced in one table: a slot has one bit for each
-language, so ``and``-ing an n-gram's slots gives all languages that have it.
+language, in words of 64, so ``and``-ing an n-gram's slots gives all languages that have it.
 Counts of these bits over a text, less the hits expected from chance, decide.
 """
 
@@ -44,25 +44,31 @@ def slots(values: np.ndarray, bits: int) -> list[np.ndarray]:
     return [(values * np.uint64(odd)) >> np.uint64(64 - bits) for odd in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
 
+def bit(language: int) -> np.uint64:
+    """The bit of a language within its word."""
+    return np.uint64(1) << np.uint64(language % 64)
+
+
 @dataclass
 class LanguageModel:
-    """Bit-sliced filters: ``table[slot]`` has bit i set for language i."""
+    """Bit-sliced filters: bit i % 64 of ``table[i // 64, slot]`` is set for language i."""
 
     languages: list[str]
     table: np.ndarray
     bits: int
 
     def __post_init__(self) -> None:
-        each = [np.uint64(1) << np.uint64(i) for i in range(len(self.languages))]
-        self.chance = np.array([np.mean((self.table & bit) != 0) ** 2 for bit in each])
+        self.chance = np.array([np.mean((self.table[i // 64] & bit(i)) != 0) ** 2 for i in range(len(self.languages))])
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and its share of all hits; 0 if no n-gram is known."""
-        total, hits, masks = 0, np.zeros(len(self.languages)), np.arange(len(self.languages), dtype=np.uint64)
+        total, hits, places = 0, np.zeros(len(self.languages)), np.arange(64, dtype=np.uint64)
         for values in grams(text or ""):
             first, second = slots(values, self.bits)
-            found, often = np.unique(self.table[first] & self.table[second], return_counts=True)
-            hits += (((found[:, None] >> masks) & np.uint64(1)) * often[:, None].astype(np.uint64)).sum(axis=0)
+            for word, slot in enumerate(self.table):
+                found, often = np.unique(slot[first] & slot[second], return_counts=True)
+                own = hits[64 * word:64 * word + 64]
+                own += (((found[:, None] >> places[:len(own)]) & np.uint64(1)) * often[:, None].astype(np.uint64)).sum(axis=0)
             total += len(values)
         if not total or not self.languages:
             return UNKNOWN, 0.0
@@ -78,22 +84,20 @@ def train(examples: pd.DataFrame, bits: int = 20, typical: float = 0.3) -> Langu
     times as frequent as in the language that uses it most.
     """
     languages = sorted(examples["lang"].unique())
-    if len(languages) > 64:
-        raise ValueError("a slot has room for 64 languages")
     rates: list[pd.Series] = []
     for language in languages:
         values = [v for text in examples.loc[examples["lang"] == language, "text"] for v in grams(text)]
         found, often = np.unique(np.concatenate(values) if values else np.empty(0, np.uint64), return_counts=True)
         again = often > 2
         rates.append(pd.Series(often[again] / max(1, often.sum()), index=found[again]))
-    table = np.zeros(1 << bits, np.uint64)
+    table = np.zeros((-(-len(languages) // 64), 1 << bits), np.uint64)
     if languages:
         rate = pd.concat(rates, axis=1).fillna(0)
         most = rate.max(axis=1)
         for i, column in enumerate(rate):
             own = rate.index[(rate.iloc[:, i] >= typical * most)].to_numpy(np.uint64)
             for slot in slots(own, bits):
-                table[slot] |= np.uint64(1) << np.uint64(i)
+                table[i // 64, slot] |= bit(i)
     return LanguageModel(languages, table, bits)
 
 

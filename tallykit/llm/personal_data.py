@@ -1,11 +1,13 @@
 """Find personal data with patterns and a skip-chain conditional random field.
 
 Patterns find what has the full form of an e-mail address, IP address, payment
-card or phone number. The random field then looks at all tokens with a digit or
-an @ sign. Neighbouring tokens share a potential, and so do distant ones that
-repeat or resemble each other: a number that is given in full once is recognised
-where it returns without its prefix. The graph has loops, so labels come from
-loopy message passing over all texts of a batch at once.
+card or phone number. The random field then looks at these and at all other tokens
+with a digit or an @ sign. Neighbouring tokens share a potential, and so do distant
+ones that repeat or resemble each other: a number that is given in full once is
+recognised where it returns without its prefix or with other separators. The
+field learns this from such repetitions, written behind the texts it is trained on.
+The graph has loops, so labels come from loopy message passing over all texts of a
+batch at once.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _SIGN = re.compile(r"[0-9@]")
 _TOKEN = re.compile(r"(?<!\S)(?=[^\s0-9@]*[0-9@])\S+")
 _NOT_DIGIT = re.compile(r"[^0-9]")
+_NUMBER_PART = re.compile(r"[0-9().+-]+[,;:!?]*")
+TAIL = 7  # numbers with as many last digits in common are similar
 
 Span = tuple[int, int, int]  # kind as its place in KINDS, start, end
 
@@ -89,24 +93,54 @@ def features(token: str, digits: str) -> list[int]:
     return [number, 32 + min(letters, 20), 64 + signs, 128 + 8 * min(token.count("."), 7) + min(token.count("-"), 7)]
 
 
+def units(text: str, known: list[Span]) -> list[tuple[int, int, int]]:
+    """Start, end and label of the nodes of a text: known spans, and other tokens with a digit or @.
+
+    Number tokens side by side are one node if they repeat a known card or phone
+    number, whole or without its first digits.
+    """
+    known, at, found = sorted(known, key=lambda s: s[1]), 0, []
+    for m in _TOKEN.finditer(text):
+        while at < len(known) and known[at][2] <= m.start():
+            at += 1
+        inside = at < len(known) and known[at][1] < m.end()
+        unit = (known[at][1], known[at][2], known[at][0] + 1) if inside else (m.start(), m.end(), 0)
+        if not found or found[-1] != unit:
+            found.append(unit)
+    numbers = {_NOT_DIGIT.sub("", text[start:end]) for kind, start, end in known if kind >= 2}
+    endings = {digits[i:] for digits in numbers for i in range(len(digits) - TAIL + 1)}
+    if not endings:
+        return found
+    joined, i = [], 0
+    while i < len(found):
+        digits, last = "", i
+        for j in range(i, len(found)):
+            start, end, label = found[j]
+            if label or len(digits) > 20 or j > i and start - found[j - 1][1] != 1 or not _NUMBER_PART.fullmatch(text, start, end):
+                break
+            digits += _NOT_DIGIT.sub("", text[start:end])
+            if digits.lstrip("0") in endings:
+                last = j
+        joined.append((found[i][0], found[last][1], found[i][2]))
+        i = last + 1
+    return joined
+
+
 def graph(texts: list[str], spans: list[list[Span]]) -> Graph:
-    """Nodes for all tokens with a digit or @. Similar tokens have the same digits, five or more, or the same letters and digits."""
+    """Nodes and edges of some texts. Similar nodes end in the same digits, or have the same letters and digits."""
     nodes, chain, skip = [], [], []
     for number, (text, known) in enumerate(zip(texts, spans)):
         if not _SIGN.search(text):
             continue
-        known, at, last, seen = sorted(known, key=lambda s: s[1]), 0, None, {}
-        for m in _TOKEN.finditer(text):
-            token = m[0]
-            while at < len(known) and known[at][2] <= m.start():
-                at += 1
-            label = known[at][0] + 1 if at < len(known) and known[at][1] < m.end() else 0
+        last, seen = None, {}
+        for start, end, label in units(text, known):
+            token = text[start:end]
             digits = _NOT_DIGIT.sub("", token)
             node = len(nodes)
-            nodes.append((number, m.start(), m.end(), features(token, digits), label))
-            if last is not None and m.start() - nodes[last][2] <= 1:
+            nodes.append((number, start, end, features(token, digits), label))
+            if last is not None and start - nodes[last][2] <= 1:
                 chain.append((last, node))
-            key = digits if len(digits) >= 5 else "".join(filter(str.isalnum, token.lower()))
+            key = digits[-TAIL:] if len(digits) >= 5 else "".join(filter(str.isalnum, token.lower()))
             if key in seen:  # to the one before it, so that a frequent token has few edges
                 skip.append((seen[key], node))
             seen[key] = last = node
@@ -116,6 +150,28 @@ def graph(texts: list[str], spans: list[list[Span]]) -> Graph:
                  np.array(chain, np.int64).reshape(-1, 2), np.array(skip, np.int64).reshape(-1, 2))
 
 
+def with_repetitions(text: str) -> tuple[str, list[Span]]:
+    """A text and its spans, with each card and phone number repeated behind it in a form that no pattern finds.
+
+    Forms take turns by the number's last digits. The repetition has the label of its number. Beside it stands another number of
+    the same shape, which repeats nothing and has no label: so the link decides, not the shape.
+    """
+    more: list[Span] = []
+    for kind, start, end in patterns(text):
+        digits = _NOT_DIGIT.sub("", text[start:end])
+        if kind == 3:
+            forms = [digits, digits[1:], digits[2:], f"{digits[:-7]}-{digits[-7:-4]}-{digits[-4:]}"]
+        else:
+            forms = [".".join(digits[i:i + 4] for i in range(0, len(digits), 4))] if kind == 2 else []
+        for form in forms and [forms[int(digits[-2:]) % len(forms)]]:
+            if len(_NOT_DIGIT.sub("", form)) >= TAIL:
+                text += " and "
+                more.append((kind, len(text), len(text) + len(form)))
+                text += f"{form} and {form[::-1]}"
+    found = patterns(text)
+    return text, found + [s for s in more if all(s[2] <= start or end <= s[1] for _, start, end in found)]
+
+
 @dataclass
 class Field:
     """Potentials of the random field: of features, of neighbours and of similar tokens."""
@@ -147,8 +203,8 @@ class Field:
 
 
 def train(texts: list[str], steps: int = 300, rate: float = 0.3, decay: float = 1e-4) -> Field:
-    """Fit the potentials to the pattern labels by pseudo-likelihood: each label given those around it."""
-    g = graph(texts, [patterns(t) for t in texts])
+    """Fit the potentials to the labels of patterns and their repetitions by pseudo-likelihood: each label given those around it."""
+    g = graph(*zip(*map(with_repetitions, texts))) if texts else graph([], [])
     field = Field(np.zeros((FEATURES, LABELS)), np.zeros((LABELS, LABELS)), np.zeros((LABELS, LABELS)))
     if not len(g.label):
         field.shape[:, 0] = 1.0
@@ -179,11 +235,12 @@ def fit(docs: DataFrame, documents: int = 1000, longest: int = 20_000, text_col:
     """Train on at most ``documents`` texts with a digit or @, of at most ``longest`` characters.
 
     They come from a share of the corpus drawn by hash, ten times as many
-    documents as are wanted, so what reaches the driver does not grow with it.
+    documents as are wanted, and in its order, so what reaches the driver does not
+    grow with the corpus, nor depend on how it is partitioned.
     """
     share = 10 * documents / max(1, docs.count())
     drawn = pick(docs, text=text_col).filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * share)
-    texts = drawn.filter(F.col("text").rlike("[0-9@]") & (F.length("text") <= longest)).limit(documents)
+    texts = drawn.filter(F.col("text").rlike("[0-9@]") & (F.length("text") <= longest)).orderBy(F.xxhash64("text"), "text").limit(documents)
     return train(sorted(row.text for row in texts.collect()))
 
 

@@ -60,6 +60,12 @@ def record(headers: dict[str, str], block: bytes) -> bytes:
     return b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
+def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of a folder. ``s3a`` and ``s3n``, Hadoop's names for S3, are opened as ``s3``."""
+    scheme, sign, rest = uri.partition("://")
+    return fs.FileSystem.from_uri(f"s3://{rest}" if sign and scheme in ("s3a", "s3n") else uri)
+
+
 def read_record(stream: BinaryIO) -> tuple[dict[str, str], bytes] | None:
     """Headers and block of the next record, or None at the end."""
     if not stream.readline():
@@ -86,7 +92,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     source = pick(pages, id=id_col, url=url_col, html=html_col)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store_, root = fs.FileSystem.from_uri(folder)
+        store_, root = open_folder(folder)
         store_.create_dir(root)
         out, squeeze, size, rows = None, None, 0, []
         for batch in batches:
@@ -121,8 +127,8 @@ def normalise(archives: DataFrame, folder: str, target: str) -> DataFrame:
     offset and length. Returns archive (the new name) and records (their number).
     """
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        source, root = fs.FileSystem.from_uri(folder)
-        sink, into = fs.FileSystem.from_uri(target)
+        source, root = open_folder(folder)
+        sink, into = open_folder(target)
         sink.create_dir(into)
         for batch in batches:
             for archive, changes in zip(*(column.to_pylist() for column in batch.columns)):
@@ -148,7 +154,7 @@ def normalise(archives: DataFrame, folder: str, target: str) -> DataFrame:
 def read_archives(archives: DataFrame, folder: str) -> DataFrame:
     """Read archives (archive) through their indexes: page_id, payload_bytes, payload_digest, record_type, refers_to."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        source, root = fs.FileSystem.from_uri(folder)
+        source, root = open_folder(folder)
         for batch in batches:
             for archive in batch.column(0).to_pylist():
                 path, rows = posixpath.join(root, archive), []
@@ -176,6 +182,7 @@ def archived_pages(pages: DataFrame, folder: str | None = None, id_col: str = "p
     id are responses too, as are rows without an id. Returns a row per input row.
     """
     folder = folder or new_run_dir(pages.sparkSession, "archives")
+    open_folder(folder)  # fails before any work if it can't be opened
     records = store(write_archives(pages, f"{folder}/streams", id_col, url_col, html_col), "records")
     last = records.groupBy("digest").agg(F.max("id").alias("refers_to"))
     changes = records.join(last, "digest").filter("id < refers_to").groupBy("archive").agg(

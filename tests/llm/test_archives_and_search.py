@@ -7,10 +7,12 @@ import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from tallykit.llm.top_k import top_k
-from tallykit.llm.warc import archived_pages
+from tallykit.llm.warc import archived_pages, open_folder
 
 
 def test_archives_round_trip(spark, tmp_path):
@@ -28,6 +30,14 @@ def test_archives_round_trip(spark, tmp_path):
     assert archived_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_archive_folders_on_shared_storage(spark):
+    store, path = open_folder("s3a://bucket/archives?region=us-east-1")
+    assert store.type_name == "s3" and path == "bucket/archives"
+    pages = spark.createDataFrame([(1, "u", "x")], "page_id long, url string, html string")
+    with pytest.raises(pa.ArrowInvalid):
+        archived_pages(pages, "nosuch://bucket/archives")
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(7)
     vectors = np.round(rng.normal(size=(900, 6)), 2)

@@ -3,9 +3,10 @@
 import random
 import re
 
+import pandas as pd
 import pytest
 
-from tallykit.llm.language import languages
+from tallykit.llm.language import languages, train as fit_languages
 from tallykit.llm.personal_data import Field, find, patterns, personal_data, train
 from tallykit.llm.secrets import candidates, secrets
 
@@ -70,18 +71,43 @@ def test_ownership_separates_examples_from_live_keys(spark):
     assert secrets(spark.createDataFrame([], docs.schema)).count() == 0
 
 
-def test_repeated_number_is_found_without_its_prefix():
+@pytest.fixture(scope="module")
+def field() -> Field:
+    """Trained on texts in which every number has its full form."""
     rng = random.Random(6)
+    return train([f"call +{rng.randrange(10**10, 10**12)} or {rng.randrange(99)} items of {rng.randrange(10**7)} at 3 o'clock" for _ in range(200)]
+                 + [f"order {rng.randrange(10**11)} paid by {card(rng)}, see a{rng.randrange(99)}@mail.example.com" for _ in range(100)])
+
+
+def card(rng: random.Random) -> str:
+    """A made-up card number with a right check digit."""
+    number = f"4{rng.randrange(10**14):014}"
+    return next(number + str(d) for d in range(10) if check_digit(number + str(d)))
+
+
+@pytest.mark.parametrize("again", ["15550107788", "5550107788", "1 555 010 7788", "(555) 010-7788", "555.010.7788"])
+def test_repeated_number_is_found_without_its_prefix(field, again):
+    for number in ("+15550107788", "+1 (555) 010-7788"):
+        text = f"call {number} today, yes call {again} soon, not 42"
+        [(base, added)] = find([text], field)
+        assert [kind for kind, _, _ in base] == [3]
+        assert [(kind, text[start:end].strip("()")) for kind, start, end in added] == [(3, again.strip("()"))]
+        assert find([f"call {again} soon, not 42"], field) == [([], [])]  # nothing to be consistent with
 
-    def phone() -> str:
-        return f"+1{rng.randrange(10**9, 10**10)}"
 
-    field = train([f"call {phone()} or {rng.randrange(99)} items of {rng.randrange(10**7)} at 3 o'clock" for _ in range(300)]
-                  + [f"{p} was here and {p} again" for p in (phone() for _ in range(200))])
-    number = "+15550107788"
-    [(base, added)] = find([f"call {number} today, yes call {number[:1]}{number[1:]}x soon, not 42"], field)
-    assert [kind for kind, _, _ in base] == [3, 3] and not added
-    assert isinstance(train([]), Field)
+def test_hidden_repetitions_in_unseen_texts(field):
+    rng, right, wrong, hidden = random.Random(9), 0, 0, 0
+    for _ in range(300):
+        phone, paid, other = str(rng.randrange(10**9, 10**13)), card(rng), str(rng.randrange(10**9, 10**13))
+        shown = [(3, phone[rng.randrange(3):]), (2, "/".join(paid[i:i + 4] for i in range(0, 16, 4)))]
+        text = f"ring +{phone}, pay with {paid}; ticket {other}. Then {shown[0][1]} rang and {shown[1][1]} was charged"
+        found = {(kind, text[start:end]) for kind, start, end in find([text], field)[0][1]}
+        hidden, right, wrong = hidden + 2, right + len(found & set(shown)), wrong + len(found - set(shown))
+    assert right >= 0.95 * hidden and wrong <= 0.02 * hidden, (right, wrong, hidden)
+
+
+def test_field_without_texts():
+    assert find(["call 15550107788"], train([])) == [([], [])]
 
 
 def test_personal_data_of_odd_rows(spark):
@@ -104,3 +130,11 @@ def test_language_of_odd_rows(spark):
     got = {r.doc_id: r.lang_pred for r in languages(docs).filter("doc_id >= 90 or doc_id is null").collect()}
     assert got == {90: "und", 91: "und", 92: "und", None: "de"}
     assert languages(spark.createDataFrame([], docs.schema)).count() == 0
+
+
+def test_more_languages_than_a_word_has_bits():
+    rng = random.Random(2)
+    words = {f"l{i:03}": ["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(20)] for i in range(70)}
+    rows = [(name, " ".join(rng.choices(own, k=60))) for name, own in words.items() for _ in range(5)]
+    model = fit_languages(pd.DataFrame(rows, columns=["lang", "text"]))
+    assert all(model.predict(" ".join(own))[0] == name for name, own in words.items())
