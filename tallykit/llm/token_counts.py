@@ -38,15 +38,26 @@ class Transducer:
     def __init__(self, scores: dict[str, float], max_states: int = 300_000):
         self.scores, self.max_states = scores, max_states
         self.prefixes = {piece[:end] for piece in scores for end in range(1, len(piece))}
-        self.reaches: dict[str, tuple[list[int], int, list[bool]]] = {}
         self.adjacent: dict[tuple[str | None, str], bool] = {}
         self.reset()
 
-    def reset(self) -> None:
+    def reset(self, state: int = 0) -> int:
+        """Forget all states but the start and the given one; returns its new number."""
+        kept = self.states[state] if state else None
         # A state is the reachable suffix and, at each position from its start on,
         # the last token there and the token count relative to the current one.
         start = ("", ((None, 0),))
         self.states, self.numbers, self.moves = [start], {start: 0}, [{}]
+        self.reaches: dict[str, tuple[list[int], int, list[bool]]] = {}
+        return self.number(kept) if kept else 0
+
+    def number(self, key: tuple) -> int:
+        """The number of a state, new if it isn't known yet."""
+        if key not in self.numbers:
+            self.numbers[key] = len(self.states)
+            self.states.append(key)
+            self.moves.append({})
+        return self.numbers[key]
 
     def merged(self, text: str) -> list[str]:
         """Plain BPE: join the adjacent pair with the best score, leftmost first, until none is left."""
@@ -96,20 +107,19 @@ class Transducer:
             change = count + 1
             # Positions where no piece can start any more are the same for all that follows.
             after = [(at[0], at[1] - change) if m else None for at, m in zip(window[keep:], matter)]
-            key = (text[keep:], (*after, (text[start:], 0)))
-            if key not in self.numbers:
-                self.numbers[key] = len(self.states)
-                self.states.append(key)
-                self.moves.append({})
-            move = (self.numbers[key], change)
+            move = (self.number((text[keep:], (*after, (text[start:], 0)))), change)
         self.moves[state][char] = move
         return move
 
     def run(self, text: str, state: int = 0) -> tuple[int, int]:
-        """State after the text, and the number of tokens it adds."""
+        """State after the text, and the number of tokens it adds. Within a long word, too, states stay below their limit."""
         total, moves = 0, self.moves
         for char in text:
-            move = moves[state].get(char) or self.compile(state, char)
+            move = moves[state].get(char)
+            if move is None:
+                if len(self.states) >= self.max_states:
+                    state, moves = self.reset(state), self.moves
+                move = self.compile(state, char)
             state = move[0]
             total += move[1]
         return state, total
@@ -123,8 +133,6 @@ class WordCounts(Recent):
         self.transducer, self.prefix = transducer, prefix
 
     def compute(self, word: str) -> int:
-        if len(self.transducer.states) >= self.transducer.max_states:
-            self.transducer.reset()
         return self.transducer.run(self.prefix + word)[1]
 
 

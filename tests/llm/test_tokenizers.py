@@ -34,6 +34,18 @@ def test_transducer_counts_what_the_library_counts(texts, chunk_chars):
     assert [counter(t) for t in texts] == [len(library.encode(t)) for t in texts]
 
 
+def test_states_stay_bounded_within_one_word():
+    from sentencepiece import SentencePieceProcessor
+
+    model = tokenizer_file("piece_bpe_32k.model")
+    library, counter = SentencePieceProcessor(model_proto=model), TokenCounter(model)
+    transducer = counter.spaced.transducer
+    transducer.max_states = 5_000
+    word = base64.b64encode(random.Random(8).randbytes(1 << 18)).decode()  # like a file embedded in a text
+    assert counter(word) == len(library.encode(word))
+    assert len(transducer.states) <= 5_001 and len(transducer.reaches) <= 10_000
+
+
 def test_byte_bpe_equals_rank_merging(texts):
     import tiktoken
 
