@@ -86,6 +86,25 @@ def predict_sale_amount(model: PipelineModel, rows: DataFrame, keep: Sequence[st
     return scored.select(*keep, F.col("prediction").cast("double").alias("predicted_sales"))
 
 
+def sale_amount_errors(model: PipelineModel, train: DataFrame, judged: DataFrame, group: str = "outlet_type",
+                       category: str = "item_type", label: str = "sales") -> DataFrame:
+    """Mean absolute errors per group on unseen rows: of the model, and of always predicting the category's mean.
+
+    Means come from the training rows; a category without any takes their overall mean.
+    """
+    amount = F.col(label).cast("double")
+    sums = train.groupBy(F.col(category).alias("category")).agg(F.sum(amount).alias("total"), F.count(amount).alias("n"))
+    overall = sums.agg(F.sum("total") / F.sum("n")).first()[0]
+    means = sums.select("category", (F.col("total") / F.col("n")).alias("category_mean"))
+    # The features fill in missing categories, so what rows are grouped by is kept aside.
+    kept = judged.withColumns({"judged_group": F.col(group), "judged_category": F.col(category), "actual": amount})
+    scored = predict_sale_amount(model, kept, ["judged_group", "judged_category", "actual"])
+    guess = F.coalesce("category_mean", F.lit(overall))
+    return (scored.join(means, F.col("judged_category").eqNullSafe(F.col("category")), "left").groupBy(F.col("judged_group").alias(group))
+                  .agg(F.count(F.lit(1)).alias("judged_rows"), F.avg(F.abs(F.col("actual") - guess)).alias("baseline_mae"),
+                       F.avg(F.abs(F.col("actual") - F.col("predicted_sales"))).alias("model_mae")))
+
+
 # Outlet size features: type, tier and age, plus the outlet's sales volume.
 SIZE_CATEGORIES = ["outlet_type", "outlet_location_type"]
 SIZE_NUMBERS = ["age_years", "sale_rows", "avg_sale"]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallykit.operators import summaries
 from tallykit.session import new_run_dir, write_all
-from tallykit.sources.tables import sales
+from tallykit.sources.tables import products, sales
 
 
 def kpi_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +91,21 @@ def report_build(spark: SparkSession, data_dir: str, x: str = "outlet_type", y:
     writes.append(lambda: summary.preview.write.mode("errorifexists").parquet(f"{output_dir}/sample"))
     write_all(writes)
     return figures
+
+
+def catalogue_brand_report(spark: SparkSession, data_dir: str, x: str = "brand", y: str = "item_fat_content",
+                           output_dir: str | None = None) -> DataFrame:
+    """Dashboard and report figures of the item catalogue by brand for a text measure, counted instead of summed.
+
+    Both pages are saved under ``output_dir`` with a 10-row sample each, and
+    returned together as (page, section, label, value) rows.
+    """
+    output_dir = output_dir or new_run_dir(spark, "catalogue_brand_report")
+    items = products(spark, data_dir)
+    pages = {"dashboard": summaries.dashboard_dataset(items, x, y), "report": summaries.report_dataset(items, x, y)}
+    # A text measure's total and average are row counts here.
+    label = F.when(F.col("label") == "total", "total_y").when(F.col("label") == "average", "avg_y").otherwise(F.col("label"))
+    shown = [_deliver(spark, summary, f"{output_dir}/{page}", "sample").select(
+        F.lit(page).alias("page"), "section", F.when(F.col("section") == "kpi", label).otherwise(F.col("label")).alias("label"), "value")
+        for page, summary in pages.items()]
+    return shown[0].unionByName(shown[1])

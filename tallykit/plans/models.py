@@ -31,6 +31,13 @@ def sales_amount_model(spark: SparkSession, data_dir: str, output_dir: str | Non
     return models.predict_sale_amount(scorer, held_out, ["record_id", "ingested_at"])
 
 
+def sales_model_report(spark: SparkSession, data_dir: str, holdout_from: int = HOLDOUT_FROM_LOAD) -> DataFrame:
+    """How far the sale-amount model errs on later loads, per outlet type and against category means; saved as a table."""
+    df = sales(spark, data_dir).filter(F.col("sales").isNotNull())
+    train, judged = df.filter(F.col("load_batch") < holdout_from), df.filter(F.col("load_batch") >= holdout_from)
+    return materialize(models.sale_amount_errors(models.fit_sale_amount(train), train, judged), "sales_model_report")
+
+
 def outlet_size_imputation(spark: SparkSession, data_dir: str, as_of_year: int = 2025) -> DataFrame:
     """Fill unknown outlet sizes with the predictor that does best on held-out known outlets.
 

@@ -94,3 +94,16 @@ def test_learned_sizes_beat_the_most_common_one(spark, data_dir):
     common = survey[survey.learned].outlet_size.mode()[0]
     right, guessed = (known.predicted_size == known.outlet_size).mean(), (known.outlet_size == common).mean()
     assert right >= guessed + 0.25, (right, guessed)
+
+
+def test_model_report_against_category_means(spark, data_dir):
+    found = {r.outlet_type: r for r in models.sales_model_report(spark, data_dir).collect()}
+    want = duckdb.execute(f"""
+        WITH s AS (SELECT * FROM read_parquet('{data_dir}/item_outlet_sales.parquet') WHERE sales IS NOT NULL),
+        m AS (SELECT item_type, avg(sales) AS mean FROM s WHERE load_batch < 600 GROUP BY item_type)
+        SELECT outlet_type, count(*), avg(abs(sales - coalesce(mean, (SELECT avg(sales) FROM s WHERE load_batch < 600))))
+        FROM s LEFT JOIN m USING (item_type) WHERE load_batch >= 600 GROUP BY outlet_type""").fetchall()
+    assert len(found) == len(want)
+    for kind, rows, baseline in want:
+        assert found[kind].judged_rows == rows and abs(found[kind].baseline_mae - baseline) < 1e-6 * baseline
+    assert sum(r.model_mae * r.judged_rows for r in found.values()) <= 0.85 * sum(r.baseline_mae * r.judged_rows for r in found.values())
