@@ -7,6 +7,10 @@ share no list with a chance below one in a million, and small sets always share
 one; a passage that many documents quote seldom fills both places, so it makes no
 long lists of unrelated documents.
 
+Shingles that stand in no other set bound the similarity a set can reach. Sets that
+can't reach the threshold in a list leave it, such as those that only quote a common
+passage, and copies with too many changes of their own.
+
 Sets that meet are compared with each other: union sketches estimate every similarity,
 and pairs that may reach the threshold are checked on the full sets unless links
 already join them. Lists are cut into blocks of bounded size. At first each set meets
@@ -176,6 +180,22 @@ def joined(sets: list[np.ndarray], percent: int, sketch: int = 256) -> np.ndarra
     return np.array([find(i) for i in range(count)])
 
 
+def may_link(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Rows of ``lists`` (set, n_shingles, key) whose set may have a link there, with the length and total shingles of what is left of the list.
+
+    Two sets have at most those shingles in common that either shares with any
+    set, and the other set of a link is no smaller than the smallest in the list.
+    """
+    alone = (sets.select("set", F.explode("values").alias("value")).groupBy("value").agg(F.count("*").alias("n"), F.first("set").alias("set"))
+             .filter("n = 1").groupBy("set").agg(F.count("*").alias("alone")))
+    common = lists.select("set", "n_shingles", "key").join(alone, "set", "left").withColumn("common", F.expr("n_shingles - coalesce(alone, 0)"))
+    in_list = Window.partitionBy("key")
+    return (common.filter(f"100 * common >= {percent} * n_shingles")
+            .withColumn("least", F.min("n_shingles").over(in_list)).filter(f"{100 + percent} * common >= {percent} * (n_shingles + least)")
+            .select("set", "n_shingles", "key", F.count("*").over(in_list).alias("length"), F.sum("n_shingles").over(in_list).alias("total"))
+            .filter("length > 1"))
+
+
 def _blocks(count: Column, shingles: Column, block: int, block_shingles: int) -> Column:
     """Into how many blocks to cut so many sets with so many shingles."""
     return F.greatest(F.lit(1), F.ceil(F.greatest(count / block, F.least(count, shingles / block_shingles)))).cast("int")
@@ -217,10 +237,9 @@ def links(docs: DataFrame, sketched: DataFrame, percent: int = 85, block: int =
     distinct = sketched.filter("n_shingles > 0").groupBy("set").agg(F.min("id").alias("id"), F.first("keys").alias("keys"),
                                                                      F.first("n_shingles").alias("n_shingles"))
     postings = distinct.select("set", "id", "n_shingles", F.explode("keys").alias("key"))
-    in_list = Window.partitionBy("key")
-    shared = store(postings.withColumns({"length": F.count("*").over(in_list), "total": F.sum("n_shingles").over(in_list)})
-                   .filter("length > 1"), "lists")
+    shared = store(postings.withColumn("length", F.count("*").over(Window.partitionBy("key"))).filter("length > 1"), "lists")
     sets = store(full_sets(docs, shared.groupBy("set").agg(F.first("id").alias("id")), id_col, text_col, width), "sets")
+    lists = store(may_link(shared, sets, percent), "lists")
 
     def compare(table: pa.Table) -> pa.Table:
         names = table.column("set").to_numpy()
@@ -231,8 +250,8 @@ def links(docs: DataFrame, sketched: DataFrame, percent: int = 85, block: int =
     def compared(met: DataFrame) -> DataFrame:
         return met.join(sets, "set").groupBy("key", "i", "j").applyInArrow(compare, "a long, b long").filter("a != b").distinct()
 
-    found = components(compared(first_meetings(shared, block, block_shingles)))
-    rest = compared(open_meetings(shared, found, block, block_shingles))
+    found = components(compared(first_meetings(lists, block, block_shingles)))
+    rest = compared(open_meetings(lists, found, block, block_shingles))
     return rest.unionByName(found.select(F.col("root").alias("a"), F.col("node").alias("b")))
 
 

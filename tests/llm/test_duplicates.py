@@ -93,6 +93,29 @@ def test_meetings_are_in_proportion_to_a_family(spark):
         assert open_meetings(lists, found.selectExpr("node", "1L as root"), 400, 8_000_000).count() == 0
 
 
+def test_copies_with_many_changes_of_their_own_need_not_meet(spark, monkeypatch):
+    """Invented copies of one text, each with three words of its own: at most 73% of two are common, but for the last two."""
+    from tallykit.llm import near_dedup
+
+    documents = {}
+    for i in range(60):
+        words = [f"w{j}" for j in range(100)]
+        for at in (10 + i % 15, 40 + i % 15, 70 + i % 15):
+            words[at] = f"own{i}"
+        documents[i] = " ".join(words)
+    documents[60] = documents[59] + " end"
+    meetings, whole = [], near_dedup.open_meetings
+
+    def counted(*args):
+        meetings.append(whole(*args).count())
+        return whole(*args)
+
+    monkeypatch.setattr(near_dedup, "open_meetings", counted)
+    docs = spark.createDataFrame(list(documents.items()), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs).collect()} == linked(documents)
+    assert meetings == [0]
+
+
 def test_a_poor_estimate_does_not_hide_a_link():
     # Of the smallest numbers 217 of 294 are common (0.74), of all numbers 0.99.
     left, right = (np.r_[0:217, start:start + 78:2, 1000:9000] for start in (300, 301))
