@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallykit.functions.text import normalize_names
 from tallykit.operators import analytics, clean, profile, summaries
+from tallykit.operators.cube import category_cube
 
 
 def d(s):
@@ -316,3 +317,17 @@ def test_means_over_no_values_are_null(spark):
     assert profile.summary_stats(df, "y").first().mean is None
     figures = {(r.section, r.label): r.value for r in summaries.report_dataset(df, "x", "y").figures.collect()}
     assert figures[("kpi", "avg_y")] is None and figures[("kpi", "total_y")] == 0.0
+
+
+def test_category_cube_repeats_no_items(spark):
+    """Null items count as rows only; what is repeated for each subset of the categories holds no items."""
+    rows = [("a", "x", 1, 1.0), ("a", "x", 1, 2.0), ("a", None, 1, None), ("a", None, None, 4.0), ("b", "x", 1, None), (None, "x", 2, 8.0)]
+    got = category_cube(spark.createDataFrame(rows, "kind string, size string, thing int, paid double"), ["kind", "size"], "thing", "paid")
+    assert {tuple(r)[:5] + (r.total_sales and float(r.total_sales), r.avg_sales) for r in got.collect()} == {
+        ("", None, None, 6, 2, 15.0, 3.75),
+        ("kind", "a", None, 4, 1, 7.0, 7 / 3), ("kind", "b", None, 1, 1, None, None), ("kind", None, None, 1, 1, 8.0, 8.0),
+        ("size", None, "x", 4, 2, 11.0, 11 / 3), ("size", None, None, 2, 1, 4.0, 4.0),
+        ("kind,size", "a", "x", 2, 1, 3.0, 1.5), ("kind,size", "a", None, 2, 1, 4.0, 4.0),
+        ("kind,size", "b", "x", 1, 1, None, None), ("kind,size", None, "x", 1, 1, 8.0, 8.0)}
+    expands = [line for line in got._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand" in line]
+    assert expands and not any("thing" in line for line in expands)
